@@ -31,6 +31,7 @@ def collapse_by_key(
     label: str,
     features: Sequence[str] | None = None,
     count_name: str = "n_sales",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per non-null key: first non-null value of each feature, mean label.
 
@@ -39,7 +40,8 @@ def collapse_by_key(
     number. ``min_by`` aggregates partially, so a hot key is reduced on every
     partition before the shuffle.
     """
-    features = [c for c in (features if features is not None else df.columns) if c not in (key, order, label)]
+    skip = {key, order, label, *by}
+    features = [c for c in (features if features is not None else df.columns) if c not in skip]
     aggs = [
         F.min(order).alias(order),
         F.avg(label).alias(label),
@@ -47,7 +49,7 @@ def collapse_by_key(
     ]
     for c in features:
         aggs.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c))
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    return df.where(F.col(key).isNotNull()).groupBy(*by, key).agg(*aggs)
 
 
 def copy_groups(df: DataFrame, row_id: str, keep_name: str = "keep_id", count_name: str = "n_copies") -> DataFrame:

@@ -38,6 +38,9 @@ _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 # which absorbs rounding in the cell assignment ``floor(x / s)``.
 _SETTLE_MARGIN = 1e-6
 
+# Smallest start level: cells down to 2**-10 of the average-density side.
+_MIN_LEVEL = -10
+
 
 def _points(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.where(finite(x) & finite(y))
@@ -52,12 +55,20 @@ def knn_lists(
     y: str = "long",
     by: Sequence[str] = (),
     points_per_cell: float | None = None,
+    approx_share: float = 0.0,
 ) -> DataFrame:
     """For every distinct query point, its k nearest candidate rows.
 
     Output: ``by``, ``_qx``, ``_qy``, ``rank`` (1..k), ``neighbor_id``,
     ``distance``, ordered within a point by ``(distance, neighbor_id)``.
     Fails when a group has fewer than k candidates with finite coordinates.
+
+    With ``approx_share > 0`` a point whose block holds k candidates but whose
+    k-th distance ``d`` is between ``s`` and ``2 s`` may keep its list: every
+    point outside the block is at least ``s`` away, so the exact k-th
+    distance is at least ``s`` and ``d`` is within twice it. Such lists are
+    accepted while the query rows they cover stay within ``approx_share`` of
+    all query rows; the rest are searched exactly.
     """
     by = list(by)
     if k < 1:
@@ -68,7 +79,7 @@ def knn_lists(
     # Only the k lowest ids at one point can be chosen by any query.
     w_point = Window.partitionBy(*by, "_x", "_y").orderBy("_cid")
     cand = cand.withColumn("_n", F.row_number().over(w_point)).where(F.col("_n") <= k).drop("_n")
-    cand = cut_lineage(cand)
+    cand = cut_lineage(cand, "knn-candidates")
 
     stats = cand.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -84,39 +95,78 @@ def knn_lists(
     area = (F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0"))
     s0 = F.sqrt(F.greatest(area, extent * extent * 1e-6) * F.lit(target) / F.col("_rows"))
     groups = cut_lineage(
-        stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), extent.alias("_extent"))
+        stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), extent.alias("_extent")), "knn-groups"
     )
 
-    pending = (
+    # Density-adapted start: a point in a coarse cell holding c candidates
+    # starts at a cell side of about s0 * sqrt(target / c), a power of two
+    # times s0, so dense areas are searched with small cells and sparse ones
+    # with large cells, and the pairs per point stay near 9 * target.
+    coarse = (
+        cand.join(groups, by) if by else cand.crossJoin(groups)
+    ).select(
+        *by,
+        F.floor(F.col("_x") / F.col("_s0")).alias("_gx"),
+        F.floor(F.col("_y") / F.col("_s0")).alias("_gy"),
+    ).groupBy(*by, "_gx", "_gy").agg(F.count(F.lit(1)).alias("_density"))
+    points = (
         _points(queries, x, y)
         .select(*by, F.col(x).cast("double").alias("_qx"), F.col(y).cast("double").alias("_qy"))
-        .distinct()
+        .groupBy(*by, "_qx", "_qy")
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
+    points = (points.join(groups, by) if by else points.crossJoin(groups)).withColumns(
+        {
+            "_gx": F.floor(F.col("_qx") / F.col("_s0")),
+            "_gy": F.floor(F.col("_qy") / F.col("_s0")),
+        }
+    )
+    start_level = F.least(
+        F.lit(0),
+        F.greatest(
+            F.lit(_MIN_LEVEL),
+            F.round(F.log2(F.sqrt(F.lit(target) / F.greatest(F.col("_density"), F.lit(1))))).cast("int"),
+        ),
     )
-    pending = cut_lineage(pending.join(groups, by) if by else pending.crossJoin(groups))
+    pending = cut_lineage(
+        points.join(coarse, [*by, "_gx", "_gy"], "left")
+        .withColumn("_density", F.coalesce("_density", F.lit(0)))
+        .select(*by, "_qx", "_qy", "_w", "_s0", "_extent", start_level.alias("_lvl")),
+        "knn-pending",
+    )
+    budget = 0.0
+    if approx_share > 0:
+        budget = approx_share * float(pending.agg(F.sum("_w")).first()[0] or 0)
 
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
+    cand_groups = cut_lineage(cand.join(groups, by) if by else cand.crossJoin(groups), "knn-candidates")
     settled = []
-    rnd = 0
+    rounds = 0
     while True:
-        scale = float(2 ** rnd)
+        levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
+        side = F.col("_s0") * F.pow(F.lit(2.0), F.col("_lvl").cast("double"))
         q = (
-            pending.withColumn("_s", F.col("_s0") * scale)
+            pending.withColumn("_s", side)
             .withColumn("_o", F.explode(offsets))
             .select(
                 *by,
                 "_qx",
                 "_qy",
+                "_w",
+                "_lvl",
                 "_s",
                 "_extent",
                 (F.floor(F.col("_qx") / F.col("_s")) + F.col("_o.dx")).alias("_cx"),
                 (F.floor(F.col("_qy") / F.col("_s")) + F.col("_o.dy")).alias("_cy"),
             )
         )
+        # Candidates are bucketed only at the cell sides in use this round.
         c = (
-            (cand.join(groups, by) if by else cand.crossJoin(groups))
-            .withColumn("_s", F.col("_s0") * scale)
+            cand_groups.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels])))
+            .withColumn("_s", side)
             .select(
                 *by,
+                "_lvl",
                 "_cid",
                 "_x",
                 "_y",
@@ -124,7 +174,7 @@ def knn_lists(
                 F.floor(F.col("_y") / F.col("_s")).alias("_cy"),
             )
         )
-        pairs = q.join(c, [*by, "_cx", "_cy"]).withColumn(
+        pairs = q.join(c, [*by, "_lvl", "_cx", "_cy"]).withColumn(
             "distance",
             F.sqrt(
                 (F.col("_qx") - F.col("_x")) * (F.col("_qx") - F.col("_x"))
@@ -144,8 +194,15 @@ def knn_lists(
                 "_ok",
                 ((F.col("_cnt") == k) & (F.col("_far") < F.col("_s") * (1 - _SETTLE_MARGIN)))
                 | (F.col("_s") > F.col("_extent")),
-            )
+            ),
+            "knn-round",
         )
+        if budget > 0:
+            near = (~F.col("_ok")) & (F.col("_cnt") == k) & (F.col("_far") <= 2 * F.col("_s") * (1 - _SETTLE_MARGIN))
+            near_rows = judged.where(near & (F.col("rank") == 1)).agg(F.sum("_w")).first()[0] or 0
+            if 0 < near_rows <= budget:
+                budget -= near_rows
+                judged = cut_lineage(judged.withColumn("_ok", F.col("_ok") | near), "knn-round")
         settled.append(
             judged.where("_ok").select(
                 *by, "_qx", "_qy", F.col("rank").cast("int").alias("rank"), F.col("_cid").alias("neighbor_id"), "distance"
@@ -153,11 +210,14 @@ def knn_lists(
         )
         # Points with no candidate in their block do not appear in ``judged``.
         done = judged.where("_ok").select(*by, "_qx", "_qy").distinct()
-        pending = cut_lineage(pending.join(done, [*by, "_qx", "_qy"], "left_anti"))
+        pending = cut_lineage(
+            pending.join(done, [*by, "_qx", "_qy"], "left_anti").withColumn("_lvl", F.col("_lvl") + 1),
+            "knn-pending",
+        )
         if pending.isEmpty():
             break
-        rnd += 1
-        if rnd > 64:
+        rounds += 1
+        if rounds > 80:
             raise RuntimeError("neighbour search did not settle")
     out = settled[0]
     for extra in settled[1:]:
@@ -174,6 +234,7 @@ def knn_join(
     x: str = "lat",
     y: str = "long",
     by: Sequence[str] = (),
+    approx_share: float = 0.0,
 ) -> DataFrame:
     """One row per (query row, rank): ``by``, ``query_id``, ``rank``, ``neighbor_id``, ``distance``.
 
@@ -181,7 +242,7 @@ def knn_join(
     shared by more than k candidates may not be in its own list.
     """
     by = list(by)
-    lists = knn_lists(queries, candidates, k, candidate_id, x, y, by)
+    lists = knn_lists(queries, candidates, k, candidate_id, x, y, by, approx_share=approx_share)
     rows = _points(queries, x, y).select(
         *by, F.col(query_id), F.col(x).cast("double").alias("_qx"), F.col(y).cast("double").alias("_qy")
     )

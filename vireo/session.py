@@ -14,7 +14,7 @@ def shared_dir(spark: SparkSession) -> str:
     there. A machine-local fallback would not survive the loss of an executor,
     so an unset setting is an error rather than a silent default.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every node can reach"
@@ -36,7 +36,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/vireo-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (not ``localCheckpoint``) and return it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet under the shared folder and read it back.
+
+    The plan runs once (a reliable ``checkpoint`` of an unpersisted plan runs
+    it twice), the files outlive any executor, and later stages read only the
+    columns they need. Iterative jobs call this once per round so lineage
+    stays short.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
