@@ -136,16 +136,20 @@ def _partial_state(records: DataFrame) -> DataFrame:
         F.col("price").isNotNull() & (F.col("source") == "sale"),
         F.struct(F.col("day"), F.col("record_id"), F.col("price")),
     )
+    # A null ordering key is skipped, so only priced sales compete for "priced".
+    priced_key = F.when(priced.isNotNull(), F.struct(F.col("day"), F.col("record_id")))
     return records.groupBy("id").agg(
         F.max_by(winner, priority).alias("winner"),
-        F.max_by(priced, F.struct(F.col("day"), F.col("record_id"))).alias("priced"),
+        F.max_by(priced, priced_key).alias("priced"),
     )
 
 
 def _merge_partial(states: DataFrame) -> DataFrame:
     return states.groupBy("id").agg(
         F.max_by("winner", F.col("winner.key")).alias("winner"),
-        F.max_by("priced", F.struct(F.col("priced.day"), F.col("priced.record_id"))).alias("priced"),
+        F.max_by(
+            "priced", F.when(F.col("priced").isNotNull(), F.struct(F.col("priced.day"), F.col("priced.record_id")))
+        ).alias("priced"),
     )
 
 
