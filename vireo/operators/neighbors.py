@@ -94,9 +94,8 @@ def knn_lists(
     extent = F.greatest(F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0"))
     area = (F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0"))
     s0 = F.sqrt(F.greatest(area, extent * extent * 1e-6) * F.lit(target) / F.col("_rows"))
-    groups = cut_lineage(
-        stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), extent.alias("_extent")), "knn-groups"
-    )
+    # One row per group: recomputed from the materialised candidates when used.
+    groups = stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), extent.alias("_extent"))
 
     # Density-adapted start: a point in a coarse cell holding c candidates
     # starts at a cell side of about s0 * sqrt(target / c), a power of two
@@ -139,11 +138,12 @@ def knn_lists(
         budget = approx_share * float(pending.agg(F.sum("_w")).first()[0] or 0)
 
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
-    cand_groups = cut_lineage(cand.join(groups, by) if by else cand.crossJoin(groups), "knn-candidates")
+    cand_groups = cand.join(groups, by) if by else cand.crossJoin(groups)
     settled = []
+    cached = []
     rounds = 0
-    while True:
-        levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
+    levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
+    while levels:
         side = F.col("_s0") * F.pow(F.lit(2.0), F.col("_lvl").cast("double"))
         q = (
             pending.withColumn("_s", side)
@@ -184,7 +184,9 @@ def knn_lists(
         w_best = Window.partitionBy(*by, "_qx", "_qy").orderBy("distance", "_cid")
         best = pairs.withColumn("rank", F.row_number().over(w_best)).where(F.col("rank") <= k)
         w_point_all = Window.partitionBy(*by, "_qx", "_qy")
-        judged = cut_lineage(
+        # Kept for this round's two uses; its lineage starts at the pending
+        # points written last round, so a lost block is cheap to recompute.
+        judged = (
             best.withColumns(
                 {
                     "_cnt": F.count(F.lit(1)).over(w_point_all),
@@ -194,15 +196,17 @@ def knn_lists(
                 "_ok",
                 ((F.col("_cnt") == k) & (F.col("_far") < F.col("_s") * (1 - _SETTLE_MARGIN)))
                 | (F.col("_s") > F.col("_extent")),
-            ),
-            "knn-round",
+            )
+            .persist()
         )
+        cached.append(judged)
         if budget > 0:
             near = (~F.col("_ok")) & (F.col("_cnt") == k) & (F.col("_far") <= 2 * F.col("_s") * (1 - _SETTLE_MARGIN))
             near_rows = judged.where(near & (F.col("rank") == 1)).agg(F.sum("_w")).first()[0] or 0
             if 0 < near_rows <= budget:
                 budget -= near_rows
-                judged = cut_lineage(judged.withColumn("_ok", F.col("_ok") | near), "knn-round")
+                judged = judged.withColumn("_ok", F.col("_ok") | near).persist()
+                cached.append(judged)
         settled.append(
             judged.where("_ok").select(
                 *by, "_qx", "_qy", F.col("rank").cast("int").alias("rank"), F.col("_cid").alias("neighbor_id"), "distance"
@@ -214,14 +218,16 @@ def knn_lists(
             pending.join(done, [*by, "_qx", "_qy"], "left_anti").withColumn("_lvl", F.col("_lvl") + 1),
             "knn-pending",
         )
-        if pending.isEmpty():
-            break
+        levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
         rounds += 1
         if rounds > 80:
             raise RuntimeError("neighbour search did not settle")
     out = settled[0]
     for extra in settled[1:]:
         out = out.unionByName(extra)
+    out = cut_lineage(out, "knn-lists")
+    for df in cached:
+        df.unpersist()
     return out
 
 
