@@ -174,13 +174,23 @@ def knn_lists(
                 F.floor(F.col("_y") / F.col("_s")).alias("_cy"),
             )
         )
-        pairs = q.join(c, [*by, "_lvl", "_cx", "_cy"]).withColumn(
+        # Hash the candidate side instead of sorting both sides: the pairs
+        # are re-partitioned by query point for ranking anyway.
+        pairs = q.join(c.hint("shuffle_hash"), [*by, "_lvl", "_cx", "_cy"]).withColumn(
             "distance",
             F.sqrt(
                 (F.col("_qx") - F.col("_x")) * (F.col("_qx") - F.col("_x"))
                 + (F.col("_qy") - F.col("_y")) * (F.col("_qy") - F.col("_y"))
             ),
         )
+        # A list settles only if its k-th distance is below s (or the block
+        # covers the whole group), so farther candidates cannot be part of
+        # a settled list: drop them before ranking. About a third of the
+        # block's area lies within s.
+        reach = 2.0 if budget > 0 else 1.0
+        pairs = pairs.where(
+            (F.col("distance") < F.col("_s") * (reach * (1 - _SETTLE_MARGIN))) | (F.col("_s") > F.col("_extent"))
+        )
         w_best = Window.partitionBy(*by, "_qx", "_qy").orderBy("distance", "_cid")
         best = pairs.withColumn("rank", F.row_number().over(w_best)).where(F.col("rank") <= k)
         w_point_all = Window.partitionBy(*by, "_qx", "_qy")
