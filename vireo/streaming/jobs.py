@@ -203,14 +203,18 @@ WATERMARK_COLUMNS = ["Country", "month_start", "n", "TempMean", "TempStd"]
 def run_watermark_stats(
     spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
     files_per_batch: int | None = None, allowance_days: int = 7, limit: float = 50.0,
+    disorder_hours: int = 24,
 ) -> None:
     """Country statistics per calendar month of the reading day, closed by a watermark.
 
-    Event time is arrival (``recorded_at``). A month closes when the
-    watermark passes the month's end plus ``allowance_days``; its row is then
-    emitted once and its state dropped. A reading arriving after its month
-    closed is dropped, by a rule on its own timestamps, so the result does
-    not depend on how arrivals are batched. State holds only open months.
+    Event time is arrival (``recorded_at``); the watermark trails the latest
+    arrival by ``disorder_hours`` to absorb arrivals that are slightly out of
+    order. A month closes when the watermark passes the month's end plus
+    ``allowance_days``; its row is then emitted once and its state dropped.
+    A reading that arrived after that point is dropped, by a rule on its own
+    timestamps, so the result does not depend on how arrivals are batched as
+    long as arrivals are out of order by less than ``disorder_hours``. State
+    holds only open months.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -221,7 +225,7 @@ def run_watermark_stats(
         clean.withColumn("_close", F.to_timestamp(closes))
         .withColumn("_arrival", F.col("recorded_at").cast("timestamp"))
         .select("Country", "month_start", "Temp", "_arrival", "_close")
-        .withWatermark("_arrival", "0 seconds")
+        .withWatermark("_arrival", f"{int(disorder_hours)} hours")
     )
     schema = T.StructType(
         [
@@ -247,11 +251,15 @@ def run_watermark_stats(
             return
         n, mean, m2 = state.get if state.exists else (0, 0.0, 0.0)
         close_ms = None
+        watermark = state.getCurrentWatermarkMs()
         for pdf in batches:
             if pdf.empty:
                 continue
             close = pdf["_close"].iloc[0]
             close_ms = int(pd.Timestamp(close).value // 1_000_000)
+            if close_ms <= watermark:
+                # The month is already closed: these readings are too late.
+                continue
             on_time = pdf[pd.to_datetime(pdf["_arrival"]) <= pd.Timestamp(close)]
             if on_time.empty:
                 continue
@@ -263,10 +271,9 @@ def run_watermark_stats(
             mean = mean + delta * nb / total
             m2 = m2 + qb + delta * delta * n * nb / total
             n = total
-        if n:
+        if n and close_ms is not None and close_ms > watermark:
             state.update((int(n), float(mean), float(m2)))
-            if close_ms is not None:
-                state.setTimeoutTimestamp(close_ms)
+            state.setTimeoutTimestamp(close_ms)
         return
         yield
 
