@@ -15,13 +15,13 @@ QUERIES = {
         "seasonal_series", "monthly_std", "group_mean_std", "pivot_stats", "distinct_groups",
         "ingest_readings", "readings_quarantine", "save_group_stats", "temperature_anomalies",
         "hottest_days", "city_climatology", "resent_readings", "late_readings", "city_coverage",
-        "missing_day_runs", "train_test_split", "polynomial_features",
+        "missing_day_runs", "train_test_split", "polynomial_features", "csv_scan_dates", "result_sink",
     ]},
     **{n: getattr(sales, n) for n in [
         "ingest_house_sales", "select_features", "drop_incomplete", "filter_rules", "filter_room_area",
         "repair_invalid", "duplicate_rows", "collapse_duplicates", "sort_by_key", "validate_house_sales",
         "rekeyed_sales", "split_forced_train", "sample_exact", "zipcode_price_stats", "resale_price_changes",
-        "knn_self_join", "neighbor_mean",
+        "knn_self_join", "neighbor_mean", "csv_scan",
     ]},
     **{n: getattr(listings, n) for n in ["listings_previously_sold", "house_latest_state", "listing_comparables"]},
     **{n: getattr(jobs, n) for n in [

@@ -440,3 +440,25 @@ def cross_group_loss_matrix(spark: SparkSession, data_dir: str, k: int = 5) -> D
         ["test_country"],
         k,
     )
+
+
+def csv_scan_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings exported to CSV with dates as text and read back, dates parsed.
+
+    Unparseable date text becomes null rather than failing the read.
+    """
+    from vireo.session import scratch_path
+    from vireo.sources import CSV_TEXT_AS_IS, READINGS_SCHEMA, csv_scan
+
+    path = scratch_path(spark, "readings-csv")
+    readings(spark, data_dir).write.options(**CSV_TEXT_AS_IS).csv(path)
+    return csv_scan(spark, path, READINGS_SCHEMA, required=["Day", "Month", "Temp"], what="city readings")
+
+
+def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the country-month statistics, one output folder per country, and read them back."""
+    from vireo.session import scratch_path
+
+    out = scratch_path(spark, "group-stats")
+    write_group_stats(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/stats").select("Country", "Month", "n", "TempMean", "TempStd")

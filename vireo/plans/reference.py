@@ -19,6 +19,9 @@ SAME_RESULT = {
     "stream_clean_readings": "clean_readings",
     "stream_group_stats": "save_group_stats",
     "incremental_group_stats": "save_group_stats",
+    "result_sink": "save_group_stats",
+    "csv_scan": "ingest_house_sales",
+    "csv_scan_dates": "ingest_readings",
 }
 
 # SQL files that are building blocks rather than queries of their own.

@@ -424,3 +424,19 @@ def resale_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("price") - F.col("_prev_price")).alias("change"),
         F.try_divide(F.col("price"), F.col("_prev_price")).alias("ratio"),
     )
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales exported to CSV and read back with the declared schema.
+
+    The export goes to a fresh folder under the shared checkpoint folder;
+    the result equals the sales table (NaN and null survive the trip).
+    """
+    from vireo.session import scratch_path
+    from vireo.sources import CSV_TEXT_AS_IS
+    from vireo.sources import csv_scan as read_csv
+    from vireo.sources.schemas import ATTRIBUTE_NAMES, SALES_SCHEMA
+
+    path = scratch_path(spark, "sales-csv")
+    sales(spark, data_dir).write.options(**CSV_TEXT_AS_IS).csv(path)
+    return read_csv(spark, path, SALES_SCHEMA, required=["price", *ATTRIBUTE_NAMES], what="house sales")

@@ -1,6 +1,7 @@
 """Declared schemas, readers and writers for the readings, sales and listings tables."""
 
 from vireo.sources.readers import (
+    CSV_TEXT_AS_IS,
     csv_scan,
     csv_scan_dates,
     read_listings,
@@ -13,6 +14,7 @@ from vireo.sources.schemas import LISTINGS_SCHEMA, READINGS_SCHEMA, SALES_SCHEMA
 from vireo.sources.sinks import read_latest, write_partitioned, write_table, write_version
 
 __all__ = [
+    "CSV_TEXT_AS_IS",
     "LISTINGS_SCHEMA",
     "READINGS_SCHEMA",
     "SALES_SCHEMA",

@@ -16,6 +16,15 @@ from vireo.sources.schemas import (
 )
 
 
+# CSV options that keep text exactly as stored: no trimming, NaN spelled out.
+CSV_TEXT_AS_IS = {
+    "header": True,
+    "nanValue": "NaN",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -76,7 +85,7 @@ def csv_scan(
     Declared date columns are read as text and parsed with ``try_to_date`` so
     an unparseable value becomes null instead of failing the job.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_TEXT_AS_IS)
     header = reader.csv(path).columns
     require_columns(header, required, what)
     if schema is None:
@@ -87,7 +96,7 @@ def csv_scan(
             for f in schema.fields
         ]
     )
-    df = reader.option("nanValue", "NaN").schema(as_text).csv(path)
+    df = reader.schema(as_text).csv(path)
     dates = [f.name for f in schema.fields if isinstance(f.dataType, T.DateType)]
     if dates:
         df = df.withColumns({d: F.try_to_date(F.col(d)) for d in dates})
