@@ -224,8 +224,19 @@ def knn_lists(
         )
         # Points with no candidate in their block do not appear in ``judged``.
         done = judged.where("_ok").select(*by, "_qx", "_qy").distinct()
+        # An unsettled point saw ``_cnt`` candidates within s; about
+        # sqrt(k / _cnt) times that radius holds k, so it jumps straight to
+        # that cell side (at least doubling) instead of doubling each round.
+        seen = judged.where(~F.col("_ok") & (F.col("rank") == 1)).select(*by, "_qx", "_qy", "_cnt")
+        step = F.greatest(
+            F.lit(1),
+            F.ceil(F.log2(F.lit(1.25) * F.sqrt(F.lit(float(k)) / F.greatest(F.coalesce("_cnt", F.lit(0)).cast("double"), F.lit(0.5))))),
+        ).cast("int")
         pending = cut_lineage(
-            pending.join(done, [*by, "_qx", "_qy"], "left_anti").withColumn("_lvl", F.col("_lvl") + 1),
+            pending.join(done, [*by, "_qx", "_qy"], "left_anti")
+            .join(seen, [*by, "_qx", "_qy"], "left")
+            .withColumn("_lvl", F.col("_lvl") + step)
+            .drop("_cnt"),
             "knn-pending",
         )
         levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())

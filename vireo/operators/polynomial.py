@@ -165,9 +165,19 @@ def sweep_losses(
         check_degree(k)
     top = max(degrees)
     width = top + 2
-    ftrain = poly_factors(train, x, y, top, by, domain).withColumnsRenamed({"r": "r_train", "n_rows": "n_train"})
-    ftest = poly_factors(test, x, y, top, by, domain).withColumnsRenamed({"r": "r_test", "n_rows": "n_test"})
-    pairs = ftrain.join(ftest, by, "full") if by else ftrain.crossJoin(ftest)
+    # One pass factors both sides: the side is one more grouping key.
+    both = train.select(*by, x, y).withColumn("_side", F.lit(0)).unionByName(
+        test.select(*by, x, y).withColumn("_side", F.lit(1))
+    )
+    factors = poly_factors(both, x, y, top, [*by, "_side"], domain)
+    ftrain = factors.where("_side = 0").drop("_side").withColumnsRenamed({"r": "r_train", "n_rows": "n_train"})
+    ftest = factors.where("_side = 1").drop("_side").withColumnsRenamed({"r": "r_test", "n_rows": "n_test"})
+    if by:
+        pairs = ftrain.join(ftest, by, "full")
+    else:
+        # Each side is one row (or none): pair them through a constant key.
+        key = F.lit(1).alias("_k")
+        pairs = ftrain.select(key, "*").join(ftest.select(key, "*"), "_k", "full").drop("_k")
     solve, score = _solve_and_score(width, rcond)
 
     def run(it):
