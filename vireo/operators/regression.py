@@ -153,16 +153,6 @@ def qr_factor(
     partial = values.mapInArrow(_fold_partitions(by, width, chunk_rows), part_schema)
     merge = _merge_groups(width)
     final_schema = T.StructType(by_fields + [T.StructField("r", T.ArrayType(T.DoubleType())), T.StructField("n_rows", T.LongType())])
-    if values.rdd.getNumPartitions() <= MERGE_FAN_IN:
-        # Few partitions: one merge per model is already small.
-        merged = partial.drop("_part")
-        if by:
-            return merged.groupBy(*by).applyInPandas(merge, final_schema)
-
-        def merge_one(pdf):
-            return merge(pdf).drop(columns=["_one"])
-
-        return merged.withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(merge_one, final_schema)
     # First merge within buckets of partitions, so no model ever gathers one
     # factor per partition of a very wide job in a single task.
     bucketed = partial.withColumn("_bucket", F.col("_part") % MERGE_FAN_IN)
