@@ -96,14 +96,19 @@ def knn_lists(
     s0 = F.sqrt(F.greatest(area, extent * extent * 1e-6) * F.lit(target) / F.col("_rows"))
     # One row per group: recomputed from the materialised candidates when used.
     groups = stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), extent.alias("_extent"))
+    if not by:
+        # A single group: its two numbers become literals instead of a join.
+        row = groups.first()
+        single = {"_s0": F.lit(float(row["_s0"])), "_extent": F.lit(float(row["_extent"]))}
+
+    def with_group(df: DataFrame) -> DataFrame:
+        return df.join(groups, by) if by else df.withColumns(single)
 
     # Density-adapted start: a point in a coarse cell holding c candidates
     # starts at a cell side of about s0 * sqrt(target / c), a power of two
     # times s0, so dense areas are searched with small cells and sparse ones
     # with large cells, and the pairs per point stay near 9 * target.
-    coarse = (
-        cand.join(groups, by) if by else cand.crossJoin(groups)
-    ).select(
+    coarse = with_group(cand).select(
         *by,
         F.floor(F.col("_x") / F.col("_s0")).alias("_gx"),
         F.floor(F.col("_y") / F.col("_s0")).alias("_gy"),
@@ -114,7 +119,7 @@ def knn_lists(
         .groupBy(*by, "_qx", "_qy")
         .agg(F.count(F.lit(1)).alias("_w"))
     )
-    points = (points.join(groups, by) if by else points.crossJoin(groups)).withColumns(
+    points = with_group(points).withColumns(
         {
             "_gx": F.floor(F.col("_qx") / F.col("_s0")),
             "_gy": F.floor(F.col("_qy") / F.col("_s0")),
@@ -138,7 +143,7 @@ def knn_lists(
         budget = approx_share * float(pending.agg(F.sum("_w")).first()[0] or 0)
 
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
-    cand_groups = cand.join(groups, by) if by else cand.crossJoin(groups)
+    cand_groups = with_group(cand)
     settled = []
     cached = []
     rounds = 0

@@ -20,6 +20,10 @@ from vireo.functions.poly import DAY_DOMAIN, horner, powers, scaled_day
 from vireo.operators.regression import DEFAULT_RCOND, qr_factor
 
 
+# Models that may be scored against every data set in one pass.
+MAX_PAIRED_MODELS = 100_000
+
+
 def check_degree(degree: int) -> None:
     if int(degree) != degree or degree < 1:
         raise ValueError("polynomial degree must be a positive integer")
@@ -214,30 +218,36 @@ def sweep_losses(
 def model_scores(models: DataFrame, factors: DataFrame, model_by: Sequence[str], data_by: Sequence[str], degree: int) -> DataFrame:
     """Mean squared error of every model on every factored data set.
 
-    ``models`` has ``coefficients``; ``factors`` has ``r`` and ``n_rows``.
-    Both are one row per group, so their pairing grows with the number of
-    groups squared, never with rows; the smaller side is broadcast after a
-    size check.
+    ``models`` has ``coefficients``; ``factors`` has ``r`` and ``n_rows``;
+    both are one row per group. The models (``degree + 1`` numbers each, at
+    most ``MAX_PAIRED_MODELS`` of them) travel with the scoring function, and
+    each factor row is scored against all of them: the work grows with the
+    number of groups squared, never with rows, and there is no join.
     """
     width = degree + 2
     _, score = _solve_and_score(width, DEFAULT_RCOND)
     m = models.select(*[F.col(c) for c in model_by], "coefficients")
+    if m.count() > MAX_PAIRED_MODELS:
+        raise ValueError(f"at most {MAX_PAIRED_MODELS} models can be scored against every data set")
+    shipped = [([r[c] for c in model_by], list(r["coefficients"])) for r in m.collect()]
     f = factors.select(*[F.col(c) for c in data_by], "r", "n_rows")
-    n_models = m.count()
-    if n_models > 100_000:
-        raise ValueError("too many models to pair with every data set")
-    pairs = f.crossJoin(F.broadcast(m))
 
     def run(it):
         import pandas as pd
 
         for pdf in it:
-            losses = [
-                score(r, c)[0] / n if n else None for r, c, n in zip(pdf["r"], pdf["coefficients"], pdf["n_rows"])
-            ]
-            yield pd.DataFrame({**{c: pdf[c] for c in [*model_by, *data_by]}, "loss": losses})
+            rows = []
+            for rec in pdf.to_dict("records"):
+                for keys, coefs in shipped:
+                    n = rec["n_rows"]
+                    loss = score(rec["r"], coefs)[0] / n if n else None
+                    row = dict(zip(model_by, keys))
+                    row.update({c: rec[c] for c in data_by})
+                    row["loss"] = loss
+                    rows.append(row)
+            yield pd.DataFrame(rows, columns=[*model_by, *data_by, "loss"])
 
     schema = T.StructType(
         [models.schema[c] for c in model_by] + [factors.schema[c] for c in data_by] + [T.StructField("loss", T.DoubleType())]
     )
-    return pairs.mapInPandas(run, schema)
+    return f.mapInPandas(run, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.functions.columns import sale_day
@@ -65,7 +65,8 @@ def listings_previously_sold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An as-of join without pairs: sales and listings of a house are merged in
     (day, sales first, record) order and each listing carries the last sale
-    seen so far, a running ``last(..., ignorenulls)`` over the house's rows.
+    seen so far, searched per house and month so a house with very many rows
+    is not one task.
     """
     sold = (
         S.sales(spark, data_dir)
@@ -91,8 +92,11 @@ def listings_previously_sold(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("_day").isNotNull())
     )
-    w = Window.partitionBy("id").orderBy("_day", "_kind", "_record").rowsBetween(Window.unboundedPreceding, 0)
-    merged = sold.unionByName(listed).withColumn("_last", F.last("_sale", ignorenulls=True).over(w))
+    from vireo.operators.sequence import last_marked_before
+
+    merged = last_marked_before(
+        sold.unionByName(listed), "id", ["_day", "_kind", "_record"], F.trunc("_day", "month"), "_sale"
+    )
     return merged.where((F.col("_kind") == 1) & F.col("_last").isNotNull()).select(
         F.col("_record").alias("listing_id"),
         "id",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.functions.columns import is_missing, sale_day, sale_year
@@ -402,27 +402,23 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 def resale_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive sale pairs of each house sold more than once, with the change in price.
 
-    ``lag`` over each house's sales in (day, sale_id) order.
+    Each sale is paired with the one before it in (day, sale_id) order; the
+    predecessor search runs per house and month, so a house with very many
+    sales does not become one task.
     """
+    from vireo.operators.sequence import previous_in_key
+
     df = sales(spark, data_dir).where(F.col("id").isNotNull() & F.col("date").isNotNull() & F.col("price").isNotNull())
-    df = df.withColumn("_day", sale_day("date"))
-    w = Window.partitionBy("id").orderBy("_day", "sale_id")
-    paired = df.select(
-        "id",
-        "sale_id",
-        "_day",
-        "price",
-        F.lag("sale_id").over(w).alias("prev_sale_id"),
-        F.lag("_day").over(w).alias("_prev_day"),
-        F.lag("price").over(w).alias("_prev_price"),
-    ).where(F.col("prev_sale_id").isNotNull())
+    df = df.select("id", "sale_id", sale_day("date").alias("_day"), "price")
+    paired = previous_in_key(df, "id", ["_day", "sale_id"], F.trunc("_day", "month"), ["sale_id", "_day", "price"])
+    paired = paired.where(F.col("_prev").isNotNull())
     return paired.select(
         "id",
         "sale_id",
-        "prev_sale_id",
-        F.datediff("_day", "_prev_day").cast("int").alias("days"),
-        (F.col("price") - F.col("_prev_price")).alias("change"),
-        F.try_divide(F.col("price"), F.col("_prev_price")).alias("ratio"),
+        F.col("_prev.sale_id").alias("prev_sale_id"),
+        F.datediff("_day", "_prev._day").cast("int").alias("days"),
+        (F.col("price") - F.col("_prev.price")).alias("change"),
+        F.try_divide(F.col("price"), F.col("_prev.price")).alias("ratio"),
     )
 
 

@@ -9,8 +9,6 @@ checkpoint folder and return the final table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +16,6 @@ from pyspark.sql import types as T
 from vireo.operators import cleaning, ranking
 from vireo.session import scratch_path
 from vireo.sources import READINGS_SCHEMA, read_latest, read_readings, table_path
-from vireo.sources.sinks import write_version
 from vireo.streaming import tables
 
 READINGS_FILES = "city_readings.parquet"
@@ -369,7 +366,7 @@ def stored_stats(spark: SparkSession, path: str) -> DataFrame:
     return tables.present_moments(tables.read_moments(spark, path), GROUP)
 
 
-__all__: Sequence[str] = [
+__all__ = [
     "arrivals_by_day",
     "incremental_group_stats",
     "merge_readings",
@@ -378,4 +375,3 @@ __all__: Sequence[str] = [
     "stream_group_stats",
     "stream_watermark_stats",
 ]
-_ = write_version
