@@ -33,10 +33,6 @@ def land_files(raw, folder, parts, which):
         raw.where(cond).coalesce(1).write.parquet(os.path.join(folder, f"part-{i:03d}"))
 
 
-def stream_folder(folder):
-    return folder
-
-
 def test_clean_stream_resumes_without_loss_or_repeats(spark, raw, scratch):
     src = os.path.join(scratch, "landing")
     out = os.path.join(scratch, "out")

@@ -22,7 +22,6 @@ at one point, and one point may hold a large share of the rows):
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -338,10 +337,3 @@ def neighbor_summary(
         query_id, F.col(x).cast("double").alias("_qx"), F.col(y).cast("double").alias("_qy")
     )
     return rows.join(per_point, ["_qx", "_qy"]).select(query_id, "mean_value", "max_distance")
-
-
-def grid_rounds_needed(extent: float, s0: float) -> int:
-    """Upper bound on widening rounds for a group of the given extent."""
-    if extent <= 0:
-        return 1
-    return max(1, math.ceil(math.log2(extent / s0)) + 1)

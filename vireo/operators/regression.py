@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,35 +166,6 @@ def qr_factor(
     return level1.drop("_bucket").withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(merge_all, final_schema)
 
 
-def min_norm_solve(r_flat, width: int, terms: Sequence[int] | None = None, rcond: float = DEFAULT_RCOND) -> np.ndarray:
-    """Minimum-norm coefficients from a flattened factor.
-
-    ``terms`` picks design columns (0 is the constant); the label is the last
-    column. Picking a subset re-triangularises ``R[:, terms + label]``, which
-    is the factor of that sub-design, so one factor serves every sub-model.
-    """
-    r = np.asarray(r_flat, dtype=np.float64).reshape(width, width)
-    if terms is not None:
-        sub = r[:, list(terms) + [width - 1]]
-        r = np.linalg.qr(sub, mode="r")
-    a, b = r[:, :-1], r[:, -1]
-    if not np.any(a):
-        return np.zeros(a.shape[1])
-    return np.linalg.pinv(a, rcond=rcond) @ b
-
-
-def factor_scores(r_flat, width: int, coefs: np.ndarray, terms: Sequence[int] | None = None) -> tuple[float, float]:
-    """Residual sum of squares and residual sum of a model on a factored data set.
-
-    ``terms`` lists the design columns the model's coefficients belong to;
-    column 0 must be the constant so the residual sum is available.
-    """
-    r = np.asarray(r_flat, dtype=np.float64).reshape(width, width)
-    cols = list(range(width - 1)) if terms is None else list(terms)
-    resid = r[:, -1] - r[:, cols] @ np.asarray(coefs, dtype=np.float64)
-    return float(resid @ resid), float(r[:, 0] @ resid)
-
-
 def fit_linear(
     df: DataFrame,
     features: Sequence[str],
@@ -255,17 +225,6 @@ def linear_prediction(coefs: Sequence[float], features: Sequence[str], intercept
     return F.when(~missing, acc)
 
 
-def array_prediction(coefs: Column, features: Sequence[str]) -> Column:
-    """Prediction from an array column ``[intercept, c1..cp]`` (one model per row)."""
-    acc = coefs.getItem(0)
-    missing = F.lit(False)
-    for i, f in enumerate(features, start=1):
-        x = F.col(f).cast("double")
-        acc = acc + coefs.getItem(i) * x
-        missing = missing | x.isNull() | F.isnan(x)
-    return F.when(~missing, acc)
-
-
 def error_metrics(df: DataFrame, label: str = "price", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
     """Row counts, mean squared error and population residual variance per group.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut lineage there and streaming jobs keep their progress
-    there. A machine-local fallback would not survive the loss of an executor,
-    so an unset setting is an error rather than a silent default.
+    there. On a cluster a machine-local fallback would not survive the loss
+    of an executor, so an unset setting is an error; in local mode a fresh
+    temporary folder is used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # One machine runs every task in local mode, so its own temporary
+        # folder is shared by all of them.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vireo-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every node can reach"
@@ -22,15 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under :func:`shared_dir`."""
-    base = shared_dir(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
-    return base
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job's outputs."""
     return f"{shared_dir(spark)}/vireo-{name}-{uuid.uuid4().hex[:12]}"
