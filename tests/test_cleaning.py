@@ -16,6 +16,7 @@ def readings(spark, rows):
 
 
 def reading(i, temp=10.0, date=dt.date(2020, 5, 1), month=5, day=1):
+    # A made-up reading for the test.
     return (i, "C", "X", date, 2020, month, day, temp, dt.datetime(2020, 5, 2, 8))
 
 
@@ -45,6 +46,7 @@ def test_missing_required_column_fails(spark):
 
 
 def sale(i, **kw):
+    # A made-up sale for the test; keyword arguments plant the fault under test.
     base = dict(
         sale_id=i, id=100 + i, date="20200101T000000", price=100.0, bedrooms=1, bathrooms=1.0, sqft_living=40,
         sqft_lot=100, floors=1.0, waterfront=0, view=0, condition=3, grade=7, sqft_above=40, sqft_basement=0,
