@@ -87,7 +87,12 @@ def knn_lists(
         F.min("_y").alias("_y0"),
         F.max("_y").alias("_y1"),
     )
-    if stats.where(F.col("_rows") < k).limit(1).count():
+    if by:
+        too_few = stats.where(F.col("_rows") < k).limit(1).count() > 0
+    else:
+        first = stats.first()
+        too_few = first is None or first["_rows"] < k
+    if too_few:
         raise ValueError(f"fewer than {k} rows with coordinates to choose neighbours from")
     target = points_per_cell if points_per_cell is not None else max(1.0, k / 2.0)
     extent = F.greatest(F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0"))
