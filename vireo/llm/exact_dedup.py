@@ -61,8 +61,10 @@ def exact_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     groups = again.groupBy("text_sha256").agg(
         F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "row")).alias("stays")
     )
+    # Dealing the groups out on their own lets Spark split the rows of a very
+    # large group over several tasks of the join.
     return alone.unionByName(
-        again.join(groups, "text_sha256").select(
+        again.join(groups.hint("rebalance"), "text_sha256").select(
             "doc_id",
             F.col("stays.doc_id").alias("keep_id"),
             "group_size",

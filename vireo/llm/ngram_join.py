@@ -204,7 +204,9 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     )
     postings = classes.select("set_key", "n_shingles", F.explode("shared").alias("shingle"))
     blocks = postings.groupBy("shingle").agg(F.min("set_key").alias("block"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = postings.join(blocks, "shingle").select("block", "set_key", "n_shingles").distinct()
+    # Dealt out on their own, the small sides of these joins let Spark split a
+    # very common shingle or a very large group over several tasks.
+    members = postings.join(blocks.hint("rebalance"), "shingle").select("block", "set_key", "n_shingles").distinct()
     shards = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("shards"))
     cells = (
         members.join(shards, "block")
@@ -224,7 +226,7 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     return (
         described.where("set_key is null")
         .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-        .unionByName(grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id"))
+        .unionByName(grouped.join(smallest.hint("rebalance"), "component").select("doc_id", "n_shingles", "component_id"))
     )
 
 
