@@ -110,22 +110,23 @@ class InvertedLists:
         return found
 
 
-def linked_groups(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
+def linked_groups(sets: list[np.ndarray], labels: np.ndarray | None = None) -> np.ndarray:
     """A label per set; equal for sets that a chain of links connects.
 
-    A pair needs a search only from one side, and none once both are
-    connected, so the members of the largest group are not searched. The
-    first search is for the set with the most common content, which in a
-    group of near copies usually links most of them at once.
+    ``labels`` holds what is known to be connected. A pair needs a search only
+    from one side, and none once both are connected, so the members of the
+    largest group are not searched. The first search is for the set with the
+    most common content, which in a group of near copies usually links most of
+    them at once.
     """
     index = InvertedLists(sets)
-    labels = np.arange(len(sets))
+    labels = np.arange(len(sets)) if labels is None else labels.copy()
     waiting = np.ones(len(sets), dtype=bool)
     common = np.bincount(index.documents, np.repeat(index.lengths, index.lengths)) / index.sizes
     query = int(np.argmax(common))
     while True:
         waiting[query] = False
-        for other in index.search(sets[query], percent):
+        for other in index.search(sets[query]):
             if labels[other] != labels[query]:
                 labels[labels == labels[other]] = labels[query]
         rest = labels[waiting]
@@ -139,10 +140,64 @@ def linked_groups(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndar
 
 def _links(table: pa.Table) -> pa.Table:
     keys = table.column("set_key").to_pylist()
-    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
-    labels = linked_groups(sets) if len(sets) > 1 else np.zeros(1, dtype=int)
-    pairs = [(keys[i], keys[label]) for i, label in enumerate(labels) if i != label]
-    return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
+    pairs = []
+    if len(keys) > 1:
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
+        known = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        first: dict[int, bytes] = {}
+        for key, label in zip(keys, linked_groups(sets, known).tolist()):
+            if first.setdefault(label, key) != key:
+                pairs.append((key, first[label]))
+    return pa.table({n: pa.array([p[i] for p in pairs], pa.binary()) for i, n in enumerate("ab")})
+
+
+def _search(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links within blocks: pairs ``a``, ``b`` that connect what similar sets connect.
+
+    ``members`` has ``block``, ``set_key``, ``n_shingles`` and ``component``.
+    A block too large for one task is searched as pairs of shards.
+    """
+    shards = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("shards"))
+    cells = (
+        members.join(shards.where("shards > 1").hint("rebalance"), "block", "left")
+        .fillna(1, "shards")
+        .withColumn("own", F.pmod(F.xxhash64("set_key"), "shards").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .select("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "component")
+    )
+    return (
+        cells.join(classes.select("set_key", "shingles"), "set_key")
+        .groupBy("block", "i", "j")
+        .applyInArrow(_links, "a binary, b binary")
+    )
+
+
+def class_components(classes: DataFrame) -> DataFrame:
+    """Connect similar sets: ``node`` and ``component`` for each set that has a link.
+
+    ``classes`` has ``set_key``, ``n_shingles``, ``shared`` (the shingles to
+    look up) and ``shingles``. Sets that look up the same shingle are a block,
+    named by its smallest member. Each set is first searched in one block
+    only; that connects most groups, and blocks whose members are all
+    connected need no more searching.
+    """
+    postings = classes.select("set_key", "n_shingles", F.explode("shared").alias("shingle"))
+    blocks = postings.groupBy("shingle").agg(F.min("set_key").alias("block"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Dealt out on their own, the small sides of joins let Spark split a very
+    # common shingle or a very large group over several tasks.
+    members = cut_lineage(
+        postings.join(blocks.hint("rebalance"), "shingle").select("block", "set_key", "n_shingles").distinct(), "members"
+    )
+    primary = members.groupBy("set_key", "n_shingles").agg(F.min("block").alias("block"))
+    links = cut_lineage(_search(primary.withColumn("component", F.col("set_key")), classes), "links")
+    known = connected_components(links)
+    labelled = (
+        members.join(known, F.col("set_key") == F.col("node"), "left")
+        .select("block", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+    )
+    open_blocks = labelled.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    more = _search(labelled.join(open_blocks.select("block").hint("rebalance"), "block"), classes)
+    return connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
@@ -202,24 +257,7 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
         ),
         "classes",
     )
-    postings = classes.select("set_key", "n_shingles", F.explode("shared").alias("shingle"))
-    blocks = postings.groupBy("shingle").agg(F.min("set_key").alias("block"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Dealt out on their own, the small sides of these joins let Spark split a
-    # very common shingle or a very large group over several tasks.
-    members = postings.join(blocks.hint("rebalance"), "shingle").select("block", "set_key", "n_shingles").distinct()
-    shards = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("shards"))
-    cells = (
-        members.join(shards, "block")
-        .withColumn("own", F.pmod(F.xxhash64("set_key"), "shards").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key")
-    )
-    links = (
-        cells.join(classes.select("set_key", "shingles"), "set_key")
-        .groupBy("block", "i", "j")
-        .applyInArrow(_links, "a binary, b binary")
-    )
-    component = connected_components(links)
+    component = class_components(classes)
     grouped = described.where("set_key is not null").join(component, F.col("set_key") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
