@@ -8,6 +8,7 @@ temporary arrays stay small whatever the length of the documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +40,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
-    out = np.full(max(n, 1), base, dtype=np.uint64)
+@lru_cache(maxsize=8)
+def _power_table(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
+    return _power_table(int(base), 1 << max(4, (n - 1).bit_length()))[:n]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column and the ``n + 1`` offsets of its rows; null is empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -107,13 +113,13 @@ class Words:
         return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every run of ``width`` consecutive values: ``len(values) - width + 1`` of them."""
-    n = len(values) - width + 1
+def window_hashes(values: np.ndarray, width: int, step: int = 1) -> np.ndarray:
+    """A hash of every run of ``width`` values that are ``step`` apart, as far as ``width * step`` fit."""
+    n = len(values) - width * step + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
     total = np.zeros(n, dtype=np.uint64)
-    for factor, i in zip(powers(_WORD_BASE, width + 1)[1:], range(width)):
+    for factor, i in zip(powers(_WORD_BASE, width + 1)[1:], range(0, width * step, step)):
         total += values[i : i + n] * factor
     return mix(total)
 
@@ -127,3 +133,30 @@ def runs(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(counts)), counts)
     first = np.cumsum(counts) - counts
     return np.arange(int(counts.sum())) - first[owner] + rows[:-1][owner], owner
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range ``data[start:end]``, the same wherever the range lies."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers(_WORD_BASE, len(data)), out=total[1:])
+    back = powers(np.uint64(pow(int(_WORD_BASE), -1, 1 << 64)), len(data) + 1)
+    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reach = 1
+    while reach * 2 <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return values if reach == width else np.minimum(values[: len(values) - (width - reach)], values[width - reach :])
+
+
+def take_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte ranges as a binary column, copied into one buffer."""
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    return pa.Array.from_buffers(
+        pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])]
+    )
