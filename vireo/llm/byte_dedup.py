@@ -25,7 +25,7 @@ from vireo.sources import table_path
 
 #: Repeated strings of this many bytes are removed; anchors are 32 bytes long.
 STRING_BYTES = 100
-BYTES = Units(window=STRING_BYTES, gram=32, words=False)
+BYTES = Units(window=STRING_BYTES, gram=32, words=False, every=False)
 
 
 def shares_prefix(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:

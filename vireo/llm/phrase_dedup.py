@@ -25,7 +25,7 @@ from vireo.sources import table_path
 
 #: Passages of this many words are removed; anchors are 5 words long.
 PASSAGE_WORDS = 35
-WORDS = Units(window=PASSAGE_WORDS, gram=5, words=True)
+WORDS = Units(window=PASSAGE_WORDS, gram=5, words=True, every=True)
 
 
 def longest_elsewhere(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -82,7 +82,7 @@ def repeated_passages_in(units: Units, rows: Rows) -> np.ndarray:
     repeated = factor(begins, ends, longest_elsewhere(symbols, units.window), units.window)
     first = np.cumsum(rows.windows) - rows.windows
     at = np.arange(int(rows.windows.sum())) + np.repeat(begins - first, rows.windows)
-    return repeated[at] | np.repeat(rows.again, rows.windows)
+    return repeated[at]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

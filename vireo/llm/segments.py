@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
-from vireo.llm.textscan import Words, range_hashes, runs, sliding_minimum, slices, take_ranges, text_bytes, window_hashes
+from vireo.llm.textscan import Words, mix, range_hashes, sliding_minimum, slices, take_ranges, text_bytes, window_sums
 from vireo.session import cut_lineage
 
 #: Text that one search works on, and the most that one anchor may bring to it.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 ANCHOR_BYTES = 1 << 24
 
 _ROW = "key long, doc long, text_key long, start long, windows long, again boolean, body binary"
@@ -37,21 +37,25 @@ _NAMES = [part.split()[0] for part in _ROW.split(", ")]
 
 @dataclass(frozen=True)
 class Units:
-    """What windows consist of: ``window`` items each, anchored by grams of ``gram`` items."""
+    """What windows consist of: ``window`` items each, anchored by grams of ``gram`` items.
+
+    ``every`` says that the first copy of a window counts as a repeat too.
+    """
 
     window: int
     gram: int
     words: bool
+    every: bool
 
     def items(self, data: np.ndarray, offsets: np.ndarray):
-        """Hashes of the grams, offsets of each row's items, and the items' first and last byte."""
+        """Sums of the grams, offsets of each row's items, and the items' first and last byte."""
         if self.words:
             words = Words(data, offsets)
-            return window_hashes(words.hashes(), self.gram), words.rows, words.starts, words.ends
+            return window_sums(words.hashes(), self.gram), words.rows, words.starts, words.ends
         at = np.arange(len(data))
         packed = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
         eights = np.ndarray(len(data), dtype="<u8", buffer=packed, strides=(1,)).astype(np.uint64)
-        return window_hashes(eights, self.gram // 8, step=8), offsets, at, at + 1
+        return window_sums(eights, self.gram // 8, step=8), offsets, at, at + 1
 
 
 @dataclass
@@ -110,19 +114,28 @@ def _decided(rows: Rows) -> pa.RecordBatch:
 def _scan(units: Units, data: np.ndarray, offsets: np.ndarray):
     """Segments of a slice of rows: anchor, row, first item, number of windows, first and last byte."""
     grams, rows, begins, ends = units.items(data, offsets)
-    starts, owner = runs(rows, units.window)
-    if not len(starts):
+    if len(begins) < units.window:
+        return None
+    # The least sum wins, then the first place: the choice depends on the window alone.
+    grams_at = np.arange(len(grams), dtype=np.uint64)
+    placed = (grams & np.uint64(0xFFFFFFFF00000000)) | grams_at
+    anchor = sliding_minimum(placed, units.window - units.gram + 1).astype(np.uint32)
+    new = np.ones(len(anchor) + 1, dtype=bool)
+    np.not_equal(anchor[1:], anchor[:-1], out=new[1:-1])
+    new[rows[rows < len(anchor)]] = True
+    start = np.flatnonzero(new)
+    owner = np.searchsorted(rows, start[:-1], side="right") - 1
+    # Windows that would run into the next row are none.
+    windows = np.minimum(start[1:], rows[owner + 1] - units.window + 1) - start[:-1]
+    real = windows > 0
+    start, owner, windows = start[:-1][real], owner[real], windows[real]
+    if not len(start):
         return None
-    # The least hash wins, then the first place: the choice depends on the window alone.
-    placed = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    anchor = (sliding_minimum(placed, units.window - units.gram + 1)[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
-    windows = np.diff(np.append(first, len(anchor)))
-    start = starts[first]
-    return grams[anchor[first]], owner[first], start - rows[owner[first]], windows, begins[start], ends[start + windows + units.window - 2]
+    key = mix(grams[anchor[start]])
+    return key, owner, start - rows[owner], windows, begins[start], ends[start + windows + units.window - 2]
 
 
-#: Marks the windows of a block that repeat: (units, rows) -> one flag per window.
+#: Marks the windows of a block that repeat elsewhere in it: (units, rows) -> one flag per window.
 Search = Callable[[Units, Rows], np.ndarray]
 
 
@@ -130,9 +143,17 @@ def _search_block(units: Units, search: Search, rows: Rows) -> Iterator[pa.Recor
     rows, copies = rows.fold()
     if len(copies.key):
         yield _decided(copies)
+    _, anchor, different = np.unique(rows.key, return_inverse=True, return_counts=True)
+    alone = different[anchor] == 1
+    if units.every:
+        yield _decided(rows.take(alone & rows.again))
+    # Nothing is left to compare where all segments of an anchor were equal.
+    rows = rows.take(~alone)
     if not len(rows.key):
         return
     flags = search(units, rows)
+    if units.every:
+        flags |= np.repeat(rows.again, rows.windows)
     edges = np.concatenate(([0], np.cumsum(rows.windows)))
     change = np.ones(len(flags), dtype=bool)
     change[1:] = flags[1:] != flags[:-1]
@@ -247,8 +268,8 @@ def document_key() -> tuple[Column, Column]:
 def repeated_windows(docs: DataFrame, units: Units, search: Search, log2_bits: int = LOG2_BITS) -> DataFrame:
     """Runs of repeated windows: ``doc``, ``text_key``, ``start`` and ``windows`` (their number).
 
-    ``search`` decides which windows of a block count. A segment equal to an
-    earlier one is a repeat as a whole; the earliest carries ``again``.
+    ``search`` compares the different segments of a block. A segment equal to
+    an earlier one is a repeat as a whole; the earliest carries ``again``.
     """
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

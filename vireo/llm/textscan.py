@@ -1,8 +1,9 @@
 """Vectorised scans over Arrow text columns: words, their hashes and rolling hashes.
 
 Everything works on the UTF-8 bytes of a column. Batches are cut into slices
-of about a megabyte of text (a longer document is a slice of its own), so the
-temporary arrays stay small whatever the length of the documents.
+of 256 KB of text (a longer document is a slice of its own), so the
+temporary arrays stay in the processor's cache whatever the length of the
+documents.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD1342543DE82EF95)
@@ -113,15 +114,23 @@ class Words:
         return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
 
 
-def window_hashes(values: np.ndarray, width: int, step: int = 1) -> np.ndarray:
-    """A hash of every run of ``width`` values that are ``step`` apart, as far as ``width * step`` fit."""
+def window_sums(values: np.ndarray, width: int, step: int = 1) -> np.ndarray:
+    """A weighted sum of every run of ``width`` values that are ``step`` apart, as far as ``width * step`` fit.
+
+    Its high bits depend on all values; scrambled by ``mix`` it is a hash.
+    """
     n = len(values) - width * step + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
     total = np.zeros(n, dtype=np.uint64)
     for factor, i in zip(powers(_WORD_BASE, width + 1)[1:], range(0, width * step, step)):
         total += values[i : i + n] * factor
-    return mix(total)
+    return total
+
+
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` consecutive values: ``len(values) - width + 1`` of them."""
+    return mix(window_sums(values, width))
 
 
 def runs(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
