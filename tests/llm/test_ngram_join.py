@@ -10,7 +10,7 @@ import numpy as np
 
 from tests.llm.rows import ODD_TEXTS, documents, edited, prose
 from vireo.llm import ngram_join
-from vireo.llm.ngram_join import InvertedLists, linked_groups, near_duplicates, similar_documents
+from vireo.llm.ngram_join import InvertedLists, linked_groups, near_duplicates, one_of_each, similar_documents
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -51,14 +51,14 @@ def near_copies(seed=3):
 def test_components_equal_all_pairs(spark):
     texts = near_copies() + ODD_TEXTS * 2
     got = near_duplicates(documents(spark, texts), log2_bits=18)
-    assert sorted(map(tuple, got.collect())) == expected(list(enumerate(texts)))
+    assert sorted(tuple(r)[:3] for r in got.collect()) == expected(list(enumerate(texts)))
 
 
 def test_a_full_filter_and_small_shards_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 500)
     texts = near_copies(4)
     got = near_duplicates(documents(spark, texts), log2_bits=16)
-    assert sorted(map(tuple, got.collect())) == expected(list(enumerate(texts)))
+    assert sorted(tuple(r)[:3] for r in got.collect()) == expected(list(enumerate(texts)))
 
 
 def test_search_finds_every_partner():
@@ -78,6 +78,14 @@ def test_chains_connect():
     assert len(set(linked_groups(sets))) == 1
 
 
+def test_one_of_each_group_stays(spark):
+    rng = random.Random(8)
+    base = prose(rng, 200)
+    docs = documents(spark, [base, edited(rng, base, 2), base, base, None, "", "x"], [5, 3, 3, 3, None, 1, 2])
+    kept = [(r.doc_id, r.text) for r in one_of_each(docs).collect()]
+    assert len(kept) == 4 and {i for i, _ in kept} == {3, None, 1, 2}
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 

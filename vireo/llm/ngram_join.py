@@ -203,13 +203,15 @@ def class_components(classes: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     """Link documents whose 5-word shingles have a similarity of 0.75 or more.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` that a chain of links reaches.
+    Returns one row per input row: ``doc_id``, ``n_shingles``,
+    ``component_id`` (the smallest ``doc_id`` that a chain of links reaches),
+    ``text_key`` (a hash of the text) and ``stays``, true for the document of
+    each group with the smallest ``doc_id``, then ``text_key``.
     Words are runs of bytes other than white space, A-Z lower-cased. A null
     or blank text has no shingles and links with nothing. Rows that repeat a
     ``doc_id`` are documents of their own. Other columns are not read.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
     def every_shingle(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield from shingle_sets(batch.column(0))
@@ -236,13 +238,14 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
                     pa.array(keys, pa.binary()),
                     pa.array(shared, pa.list_(pa.int64())),
                     pa.array(bodies, pa.binary()),
+                    batch.column(2),
                 ],
-                ["doc_id", "n_shingles", "set_key", "shared", "shingles"],
+                ["doc_id", "n_shingles", "set_key", "shared", "shingles", "text_key"],
             )
 
     described = cut_lineage(
         texts.mapInArrow(
-            describe, "doc_id long, n_shingles long, set_key binary, shared array<long>, shingles binary"
+            describe, "doc_id long, n_shingles long, set_key binary, shared array<long>, shingles binary, text_key long",
         ),
         "shingles",
     )
@@ -259,15 +262,35 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     )
     component = class_components(classes)
     grouped = described.where("set_key is not null").join(component, F.col("set_key") == F.col("node"), "left")
-    grouped = grouped.select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (
-        described.where("set_key is null")
-        .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-        .unionByName(grouped.join(smallest.hint("rebalance"), "component").select("doc_id", "n_shingles", "component_id"))
+    grouped = grouped.select("doc_id", "n_shingles", "text_key", F.coalesce("component", "set_key").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("least"))
+    alone = described.where("set_key is null").select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key", F.lit(True).alias("stays")
+    )
+    return alone.unionByName(
+        grouped.join(smallest.hint("rebalance"), "component").select(
+            "doc_id",
+            "n_shingles",
+            F.col("least.doc_id").alias("component_id"),
+            "text_key",
+            F.struct("doc_id", "text_key").eqNullSafe(F.col("least")).alias("stays"),
+        )
     )
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the first document of every group of near duplicates.
+
+    Rows that are equal in ``doc_id`` and ``text`` are one document. Blank
+    texts have no near duplicates and stay.
+    """
+    stays = near_duplicates(docs).where("stays").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(stays["_id"]) & (keyed["_text_key"] == stays["_key"])
+    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+
+
 def similar_documents(spark, data_dir: str) -> DataFrame:
     """Near duplicates among all ``documents``."""
-    return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
+    found = near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
+    return found.select("doc_id", "n_shingles", "component_id")
