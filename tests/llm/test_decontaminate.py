@@ -70,5 +70,7 @@ def test_empty_tables(spark):
 def test_whole_table_has_every_exact_copy(spark, data_dir):
     read = lambda name: [tuple(r) for r in spark.read.parquet(f"{data_dir}/{name}.parquet").collect()]
     found = {(r.doc_id, r.item_id) for r in leaked_passages(spark, data_dir).collect()}
-    exact = {(d[0], i) for d in read("documents") for i, item in read("benchmark") if d[1] and plain(item) in plain(d[1])}
+    items = [(i, plain(item)) for i, item in read("benchmark")]
+    texts = [(row[0], plain(row[1])) for row in read("documents")]
+    exact = {(doc, i) for doc, text in texts for i, item in items if item in text}
     assert exact and exact <= found
