@@ -50,6 +50,19 @@ def test_equals_brute_force_on_clustered_points(spark):
         assert np.allclose([d for d, _ in got[q]], [d for d, _ in exp[q]])
 
 
+def test_query_points_far_outside_the_candidates(spark):
+    rng = np.random.default_rng(6)
+    cand = [(i, float(x), float(y), 1.0) for i, (x, y) in enumerate(rng.uniform(0, 1, (23, 2)).round(4))]
+    far = [(x, y) for x in (-40.0, -2.0, 0.5, 3.0, 30.0) for y in (-25.0, 0.5, 4.0, 60.0)]
+    queries = points(spark, [(100 + i, x, y, 1.0) for i, (x, y) in enumerate(far)])
+    got = {}
+    for r in neighbors.knn_join(queries, points(spark, cand), 15).collect():
+        got.setdefault(r["sale_id"], {})[r["rank"]] = r["neighbor_id"]
+    for i, (x, y) in enumerate(far):
+        nearest = sorted((float(np.sqrt((x - a) * (x - a) + (y - b) * (y - b))), cid) for cid, a, b, _ in cand)[:15]
+        assert [got[100 + i][k] for k in range(1, 16)] == [cid for _, cid in nearest]
+
+
 def test_exactly_k_points_give_the_global_mean(spark):
     rows = [(i, 46.0 + i * 0.001, -120.0, float(i)) for i in range(15)]
     df = points(spark, rows)

@@ -77,3 +77,19 @@ def test_deduplicated_sales_keep_smallest_record(spark, data_dir, scratch):
     assert kept.count() == S.sales(spark, data_dir).count() - removed
     keep_ids = {r["keep_sale_id"] for r in groups.collect()}
     assert keep_ids <= {r["sale_id"] for r in kept.select("sale_id").collect()}
+
+
+def test_loss_tables_are_stored_and_replaced(spark, data_dir, scratch):
+    for write, query in ((R.write_degree_sweep, R.degree_sweep), (R.write_cross_group_loss, R.cross_group_loss)):
+        path = f"{scratch}/{query.__name__}"
+        write(spark, data_dir, path)
+        write(spark, data_dir, path)
+        assert sorted(spark.read.parquet(path).collect()) == sorted(query(spark, data_dir).collect())
+
+
+def test_csv_keeps_microseconds(spark, scratch):
+    from vireo.sources import CSV_TEXT_AS_IS, csv_scan
+
+    rows = spark.sql("select timestamp_ntz'2020-01-02 08:00:00.123456' as at")
+    rows.write.options(**CSV_TEXT_AS_IS).csv(f"{scratch}/csv")
+    assert csv_scan(spark, f"{scratch}/csv", rows.schema).collect() == rows.collect()

@@ -99,11 +99,12 @@ def knn_lists(
     area = (F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0"))
     s0 = F.sqrt(F.greatest(area, extent * extent * 1e-6) * F.lit(target) / F.col("_rows"))
     # One row per group: recomputed from the materialised candidates when used.
-    groups = stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), extent.alias("_extent"))
+    box = ["_x0", "_x1", "_y0", "_y1"]
+    groups = stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), *box)
     if not by:
-        # A single group: its two numbers become literals instead of a join.
+        # A single group: its few numbers become literals instead of a join.
         row = groups.first()
-        single = {"_s0": F.lit(float(row["_s0"])), "_extent": F.lit(float(row["_extent"]))}
+        single = {c: F.lit(float(row[c])) for c in ["_s0", *box]}
 
     def with_group(df: DataFrame) -> DataFrame:
         return df.join(groups, by) if by else df.withColumns(single)
@@ -129,6 +130,15 @@ def knn_lists(
             "_gy": F.floor(F.col("_qy") / F.col("_s0")),
         }
     )
+    # Once the cell side exceeds the way from a point to the farthest edge of
+    # the candidates' box, the cells around the point hold every candidate.
+    # That also holds for points outside the box.
+    farthest = F.greatest(
+        F.abs(F.col("_qx") - F.col("_x0")),
+        F.abs(F.col("_qx") - F.col("_x1")),
+        F.abs(F.col("_qy") - F.col("_y0")),
+        F.abs(F.col("_qy") - F.col("_y1")),
+    )
     start_level = F.least(
         F.lit(0),
         F.greatest(
@@ -139,7 +149,7 @@ def knn_lists(
     pending = cut_lineage(
         points.join(coarse, [*by, "_gx", "_gy"], "left")
         .withColumn("_density", F.coalesce("_density", F.lit(0)))
-        .select(*by, "_qx", "_qy", "_w", "_s0", "_extent", start_level.alias("_lvl")),
+        .select(*by, "_qx", "_qy", "_w", "_s0", farthest.alias("_extent"), start_level.alias("_lvl")),
         "knn-pending",
     )
     budget = 0.0
@@ -150,7 +160,6 @@ def knn_lists(
     cand_groups = with_group(cand)
     settled = []
     cached = []
-    rounds = 0
     levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
     while levels:
         side = F.col("_s0") * F.pow(F.lit(2.0), F.col("_lvl").cast("double"))
@@ -183,9 +192,7 @@ def knn_lists(
                 F.floor(F.col("_y") / F.col("_s")).alias("_cy"),
             )
         )
-        # Hash the candidate side instead of sorting both sides: the pairs
-        # are re-partitioned by query point for ranking anyway.
-        pairs = q.join(c.hint("shuffle_hash"), [*by, "_lvl", "_cx", "_cy"]).withColumn(
+        pairs = q.join(c, [*by, "_lvl", "_cx", "_cy"]).withColumn(
             "distance",
             F.sqrt(
                 (F.col("_qx") - F.col("_x")) * (F.col("_qx") - F.col("_x"))
@@ -193,7 +200,7 @@ def knn_lists(
             ),
         )
         # A list settles only if its k-th distance is below s (or the block
-        # covers the whole group), so farther candidates cannot be part of
+        # holds every candidate), so farther candidates cannot be part of
         # a settled list: drop them before ranking. About a third of the
         # block's area lies within s.
         reach = 2.0 if budget > 0 else 1.0
@@ -249,9 +256,6 @@ def knn_lists(
             "knn-pending",
         )
         levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
-        rounds += 1
-        if rounds > 80:
-            raise RuntimeError("neighbour search did not settle")
     out = settled[0]
     for extra in settled[1:]:
         out = out.unionByName(extra)

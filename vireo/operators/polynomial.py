@@ -20,8 +20,8 @@ from vireo.functions.poly import DAY_DOMAIN, horner, powers, scaled_day
 from vireo.operators.regression import DEFAULT_RCOND, qr_factor
 
 
-# Models that may be scored against every data set in one pass.
-MAX_PAIRED_MODELS = 100_000
+# Parts over which models are dealt when each meets every data set.
+MODEL_PARTS = 32
 
 
 def check_degree(degree: int) -> None:
@@ -219,35 +219,24 @@ def model_scores(models: DataFrame, factors: DataFrame, model_by: Sequence[str],
     """Mean squared error of every model on every factored data set.
 
     ``models`` has ``coefficients``; ``factors`` has ``r`` and ``n_rows``;
-    both are one row per group. The models (``degree + 1`` numbers each, at
-    most ``MAX_PAIRED_MODELS`` of them) travel with the scoring function, and
-    each factor row is scored against all of them: the work grows with the
-    number of groups squared, never with rows, and there is no join.
+    both are one small row per group. The models are dealt over a fixed number
+    of parts and every data set is sent to each part, so the work grows with
+    the number of groups squared, never with rows, and is spread evenly.
     """
-    width = degree + 2
-    _, score = _solve_and_score(width, DEFAULT_RCOND)
-    m = models.select(*[F.col(c) for c in model_by], "coefficients")
-    if m.count() > MAX_PAIRED_MODELS:
-        raise ValueError(f"at most {MAX_PAIRED_MODELS} models can be scored against every data set")
-    shipped = [([r[c] for c in model_by], list(r["coefficients"])) for r in m.collect()]
-    f = factors.select(*[F.col(c) for c in data_by], "r", "n_rows")
+    _, score = _solve_and_score(degree + 2, DEFAULT_RCOND)
+    part = F.pmod(F.xxhash64(*model_by), F.lit(MODEL_PARTS)).cast("int")
+    m = models.select(*model_by, "coefficients", part.alias("_part"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(MODEL_PARTS - 1)))
+    pairs = factors.select(*data_by, "r", "n_rows", parts.alias("_part")).join(m, "_part")
 
     def run(it):
-        import pandas as pd
-
         for pdf in it:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                for keys, coefs in shipped:
-                    n = rec["n_rows"]
-                    loss = score(rec["r"], coefs)[0] / n if n else None
-                    row = dict(zip(model_by, keys))
-                    row.update({c: rec[c] for c in data_by})
-                    row["loss"] = loss
-                    rows.append(row)
-            yield pd.DataFrame(rows, columns=[*model_by, *data_by, "loss"])
+            pdf["loss"] = [
+                score(r, c)[0] / n if n else None for r, c, n in zip(pdf["r"], pdf["coefficients"], pdf["n_rows"])
+            ]
+            yield pdf[[*model_by, *data_by, "loss"]]
 
     schema = T.StructType(
         [models.schema[c] for c in model_by] + [factors.schema[c] for c in data_by] + [T.StructField("loss", T.DoubleType())]
     )
-    return f.mapInPandas(run, schema)
+    return pairs.mapInPandas(run, schema)

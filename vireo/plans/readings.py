@@ -362,6 +362,11 @@ def degree_sweep(
     return losses.select("degree", F.bround("loss", 2).alias("loss"))
 
 
+def write_degree_sweep(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Store the table of degrees and losses, replacing an earlier one."""
+    return write_table(degree_sweep(spark, data_dir), out)
+
+
 def degree_sweep_by_country(
     spark: SparkSession, data_dir: str, p: float = 75.0, seed: int = 42, max_degree: int = 10
 ) -> DataFrame:
@@ -399,6 +404,11 @@ def cross_group_loss(
     return others.groupBy("Country").agg(F.bround(F.avg(err * err), 2).alias("Loss"))
 
 
+def write_cross_group_loss(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Store the table of countries and losses, replacing an earlier one."""
+    return write_table(cross_group_loss(spark, data_dir), out)
+
+
 def _distinct_days(rows: DataFrame) -> DataFrame:
     return rows.select("Country", "DayOfYear").distinct().groupBy("Country").agg(F.count(F.lit(1)).alias("n_days"))
 

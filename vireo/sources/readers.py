@@ -16,12 +16,14 @@ from vireo.sources.schemas import (
 )
 
 
-# CSV options that keep text exactly as stored: no trimming, NaN spelled out.
+# CSV options that keep values exactly as stored: no trimming, NaN spelled out,
+# timestamps to the microsecond.
 CSV_TEXT_AS_IS = {
     "header": True,
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from vireo.operators import cleaning, ranking
 from vireo.session import scratch_path
 from vireo.sources import READINGS_SCHEMA, read_latest, read_readings, table_path
+from vireo.sources.sinks import path_exists
 from vireo.streaming import tables
 
 READINGS_FILES = "city_readings.parquet"
@@ -69,11 +70,9 @@ def run_clean_readings(
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batch folders of a streamed table (empty with ``schema`` if none yet)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.drop("batch")
+    return spark.read.parquet(path).drop("batch")
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,15 +170,16 @@ def run_dedupe_readings(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()
         dated = batch.where(F.col("Date").isNotNull())
         firsts = first_by_key(dated, keys, ["reading_id"], pick="min")
-        try:
+        fresh = firsts
+        if path_exists(session, out):
             seen = session.read.parquet(out).where(F.col("batch") < batch_id).select(*keys)
             fresh = firsts.join(seen, keys, "left_anti")
-        except Exception:
-            fresh = firsts
         kept = fresh.unionByName(batch.where(F.col("Date").isNull()))
         kept.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 

@@ -35,8 +35,11 @@ def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     current = read_latest(spark, path)
     if current is None:
         return write_version(updates, path)
+    updates = updates.persist()
     kept = current.join(updates.select(*keys), list(keys), "left_anti")
-    return write_version(kept.unionByName(updates.select(*current.columns)), path)
+    version = write_version(kept.unionByName(updates.select(*current.columns)), path)
+    updates.unpersist()
+    return version
 
 
 # ---------------------------------------------------------------- mergeable moments
