@@ -8,6 +8,11 @@ nothing to look up. Documents that do share such a shingle meet in a block,
 where inverted lists over their whole sets are searched: short lists are
 merged with a heap, long ones are probed by binary search, and documents that
 reach the required number of common shingles are kept.
+
+Shingles are 64-bit hashes. The search itself compares their upper halves,
+which halves what is shuffled; by chance alone, two sets of 500 then seem to
+have one more shingle in common in one of 17,000 pairs, which matters only for
+a pair that is one shingle short of the threshold.
 """
 
 from __future__ import annotations
@@ -142,7 +147,7 @@ def _links(table: pa.Table) -> pa.Table:
     keys = table.column("set_key").to_pylist()
     pairs = []
     if len(keys) > 1:
-        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint32) for s in table.column("shingles")]
         known = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
         first: dict[int, bytes] = {}
         for key, label in zip(keys, linked_groups(sets, known).tolist()):
@@ -151,11 +156,11 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({n: pa.array([p[i] for p in pairs], pa.binary()) for i, n in enumerate("ab")})
 
 
-def _search(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _search(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links within blocks: pairs ``a``, ``b`` that connect what similar sets connect.
 
-    ``members`` has ``block``, ``set_key``, ``n_shingles`` and ``component``.
-    A block too large for one task is searched as pairs of shards.
+    ``members`` has ``block``, ``set_key``, ``n_shingles`` and ``component``;
+    ``sets`` has ``set_key`` and ``shingles``, a few times for some. A block too large for one task is searched as pairs of shards.
     """
     shards = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("shards"))
     cells = (
@@ -166,37 +171,43 @@ def _search(members: DataFrame, classes: DataFrame) -> DataFrame:
         .select("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "component")
     )
     return (
-        cells.join(classes.select("set_key", "shingles"), "set_key")
+        cells.join(sets.where("shingles is not null").select("set_key", "shingles"), "set_key")
+        .dropDuplicates(["set_key", "block", "i", "j"])
         .groupBy("block", "i", "j")
         .applyInArrow(_links, "a binary, b binary")
     )
 
 
-def class_components(classes: DataFrame) -> DataFrame:
+def set_components(sets: DataFrame) -> DataFrame:
     """Connect similar sets: ``node`` and ``component`` for each set that has a link.
 
-    ``classes`` has ``set_key``, ``n_shingles``, ``shared`` (the shingles to
-    look up) and ``shingles``. Sets that look up the same shingle are a block,
+    ``sets`` has ``set_key``, ``n_shingles``, ``shared`` (the shingles to look
+    up) and ``shingles``. Sets that look up the same shingle are a block,
     named by its smallest member. Each set is first searched in one block
     only; that connects most groups, and blocks whose members are all
     connected need no more searching.
     """
-    postings = classes.select("set_key", "n_shingles", F.explode("shared").alias("shingle"))
-    blocks = postings.groupBy("shingle").agg(F.min("set_key").alias("block"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    postings = sets.select("set_key", "n_shingles", F.explode("shared").alias("shingle"))
+    blocks = (
+        postings.groupBy("shingle")
+        .agg(F.min("set_key").alias("block"), F.max("set_key").alias("last"))
+        .where("block <> last")
+        .drop("last")
+    )
     # Dealt out on their own, the small sides of joins let Spark split a very
     # common shingle or a very large group over several tasks.
     members = cut_lineage(
         postings.join(blocks.hint("rebalance"), "shingle").select("block", "set_key", "n_shingles").distinct(), "members"
     )
     primary = members.groupBy("set_key", "n_shingles").agg(F.min("block").alias("block"))
-    links = cut_lineage(_search(primary.withColumn("component", F.col("set_key")), classes), "links")
+    links = cut_lineage(_search(primary.withColumn("component", F.col("set_key")), sets), "links")
     known = connected_components(links)
     labelled = (
         members.join(known, F.col("set_key") == F.col("node"), "left")
         .select("block", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
     )
     open_blocks = labelled.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    more = _search(labelled.join(open_blocks.select("block").hint("rebalance"), "block"), classes)
+    more = _search(labelled.join(open_blocks.select("block").hint("rebalance"), "block"), sets)
     return connected_components(links.union(more))
 
 
@@ -219,6 +230,7 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     seen = repeat_filter(docs.select("text"), every_shingle, log2_bits)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
             sizes, keys, shared, bodies = [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
@@ -227,10 +239,13 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
                 first = len(shingles) - least_overlap(len(shingles)) + 1 if len(shingles) else 0
                 sizes.append(len(shingles))
                 look_up = again[: max(0, first - once)]
-                shared.append(look_up.view(np.int64) if len(look_up) else None)
-                body = shingles.tobytes() if len(look_up) else None
-                bodies.append(body)
-                keys.append(body and hashlib.blake2b(body, digest_size=16).digest())
+                key = hashlib.blake2b(shingles, digest_size=16).digest() if len(look_up) else None
+                keys.append(key)
+                # A task sends a set once, however many copies it reads.
+                new = key is not None and key not in sent
+                sent.add(key)
+                shared.append(look_up.view(np.int64) if new else None)
+                bodies.append((shingles >> np.uint64(32)).astype(np.uint32).tobytes() if new else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -249,18 +264,8 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
         ),
         "shingles",
     )
-    # Equal sets are one class from here on; only classes are compared.
-    classes = cut_lineage(
-        described.where("set_key is not null")
-        .groupBy("set_key")
-        .agg(
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("shared").alias("shared"),
-            F.first("shingles").alias("shingles"),
-        ),
-        "classes",
-    )
-    component = class_components(classes)
+    # Equal sets are one from here on; only different ones are compared.
+    component = set_components(described.where("set_key is not null"))
     grouped = described.where("set_key is not null").join(component, F.col("set_key") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "n_shingles", "text_key", F.coalesce("component", "set_key").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("least"))
