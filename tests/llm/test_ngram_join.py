@@ -67,10 +67,14 @@ def test_search_finds_every_partner():
     sets = [np.unique(np.concatenate([rng.choice(base, int(n), replace=False), rng.integers(0, 2**63, int(m)).astype(np.uint64)]))
             for n, m in zip(rng.integers(150, 300, 60), rng.integers(0, 60, 60))]
     index = InvertedLists(sets)
-    for s in sets:
+    found = 0
+    for i, s in enumerate(sets):
         common = np.array([len(np.intersect1d(s, o)) for o in sets])
         union = np.array([len(s) + len(o) for o in sets]) - common
-        assert index.search(s) == np.flatnonzero(100 * common >= 75 * union).tolist()
+        partners = [j for j in np.flatnonzero(100 * common >= 75 * union).tolist() if j != i]
+        assert index.search(i) == partners
+        found += len(partners)
+    assert found
 
 
 def test_chains_connect():

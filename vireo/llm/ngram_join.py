@@ -73,46 +73,79 @@ def least_overlap(size: int, percent: int = MIN_PERCENT) -> int:
 
 
 class InvertedLists:
-    """For each shingle of a block, the ordered list of the documents that have it."""
+    """For each shingle of a block, the list of the documents that have it, in order of their sizes.
+
+    The partners of a document are close to it in size, so they are one
+    stretch of every list, and only that stretch is looked at.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
-        shingles = np.concatenate(sets)
+        sizes = np.array([len(s) for s in sets])
+        self.by_size = np.argsort(sizes, kind="stable")
+        self.rank = np.argsort(self.by_size)
+        self.sizes = sizes[self.by_size]
+        self.starts = np.concatenate(([0], np.cumsum(self.sizes)))
+        shingles = np.concatenate([sets[i] for i in self.by_size])
         order = np.argsort(shingles, kind="stable")
-        self.documents = np.repeat(np.arange(len(sets)), self.sizes)[order]
         shingles = shingles[order]
-        self.first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
-        self.shingles = shingles[self.first]
-        self.lengths = np.diff(np.append(self.first, len(shingles)))
-
-    def search(self, query: np.ndarray, percent: int = MIN_PERCENT) -> list[int]:
-        """Documents of the block whose similarity with ``query`` reaches ``percent``."""
-        lists = np.searchsorted(self.shingles, query)
-        lists = lists[np.argsort(self.lengths[lists], kind="stable")]
-        need = least_overlap(len(query), percent)
-        aside = min(need - 1, int(need / (_PROBE_WEIGHT * log2(max(2, self.lengths[lists[-1]])) + 1)))
-        cut = len(lists) - aside
-        of = lambda i: self.documents[self.first[i] : self.first[i] + self.lengths[i]].tolist()
+        number = np.cumsum(np.concatenate(([0], shingles[1:] != shingles[:-1])))
+        #: The list of every shingle of every document, then all lists in a row, with their numbers.
+        self.lists = np.empty_like(number)
+        self.lists[order] = number
+        self.lengths = np.bincount(number)
+        self.postings = number * len(sets) + np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def most_common(self) -> int:
+        """The document whose shingles are in the longest lists on average."""
+        return int(self.by_size[np.argmax(np.add.reduceat(self.lengths[self.lists], self.starts[:-1]) / self.sizes)])
+
+    def _documents(self, begin: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
+        ends = np.cumsum(lengths)
+        at = np.arange(lengths.sum()) + np.repeat(begin - ends + lengths, lengths)
+        flat = (self.postings[at] % len(self.sizes)).tolist()
+        return [flat[end - length : end] for end, length in zip(ends.tolist(), lengths.tolist())]
+
+    def search(self, document: int, percent: int = MIN_PERCENT) -> list[int]:
+        """The other documents of the block whose similarity with ``document`` reaches ``percent``."""
+        own = int(self.rank[document])
+        n = int(self.sizes[own])
+        need = least_overlap(n, percent)
+        least, most = np.searchsorted(self.sizes, [need, n * 100 // percent + 1])
+        if most - least < 2:
+            return []
+        # A list or stretch of one holds only the document itself.
+        lists = self.lists[self.starts[own] : self.starts[own + 1]]
+        lists = lists[self.lengths[lists] > 1] * len(self.sizes)
+        if len(lists) < need:
+            return []
+        begin = np.searchsorted(self.postings, lists + least)
+        lengths = np.searchsorted(self.postings, lists + most) - begin
+        order = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths == 1) :]
+        if len(order) < need:
+            return []
+        begin, lengths = begin[order], lengths[order]
+        aside = min(need - 1, int(need / (_PROBE_WEIGHT * log2(lengths[-1]) + 1)))
+        cut = len(order) - aside
         found = []
         long = None
-        for document, same in groupby(heapq.merge(*map(of, lists[:cut]))):
+        for document, same in groupby(heapq.merge(*self._documents(begin[:cut], lengths[:cut]))):
             common = sum(1 for _ in same)
-            if common < need - aside:
+            if common < need - aside or document == own:
                 continue
             # A partner of another size may need more than the least.
             size = int(self.sizes[document])
-            wanted = -(-percent * (len(query) + size) // (100 + percent))
-            if common + aside < wanted or size < need:
+            wanted = -(-percent * (n + size) // (100 + percent))
+            if common + aside < wanted:
                 continue
-            long = [of(i) for i in lists[cut:]] if long is None else long
+            long = self._documents(begin[cut:], lengths[cut:]) if long is None else long
             for left, members in zip(range(aside, 0, -1), long):
                 if common >= wanted or common + left < wanted:
                     break
                 at = bisect_left(members, document)
                 common += at < len(members) and members[at] == document
             if common >= wanted:
-                found.append(document)
-        return found
+                found.append(int(self.by_size[document]))
+        return sorted(found)
 
 
 def linked_groups(sets: list[np.ndarray], labels: np.ndarray | None = None) -> np.ndarray:
@@ -127,20 +160,17 @@ def linked_groups(sets: list[np.ndarray], labels: np.ndarray | None = None) -> n
     index = InvertedLists(sets)
     labels = np.arange(len(sets)) if labels is None else labels.copy()
     waiting = np.ones(len(sets), dtype=bool)
-    common = np.bincount(index.documents, np.repeat(index.lengths, index.lengths)) / index.sizes
-    query = int(np.argmax(common))
-    while True:
-        waiting[query] = False
-        for other in index.search(sets[query]):
-            if labels[other] != labels[query]:
-                labels[labels == labels[other]] = labels[query]
+    outside = [index.most_common()]
+    while len(outside):
+        for query in outside:
+            waiting[query] = False
+            others = set(labels[index.search(query)].tolist()) - {labels[query]}
+            if others:
+                labels[np.isin(labels, list(others))] = labels[query]
+                break
         rest = labels[waiting]
-        if not len(rest):
-            return labels
-        outside = np.flatnonzero(waiting & (labels != np.argmax(np.bincount(rest))))
-        if not len(outside):
-            return labels
-        query = int(outside[0])
+        outside = np.flatnonzero(waiting & (labels != np.argmax(np.bincount(rest)))) if len(rest) else []
+    return labels
 
 
 def _links(table: pa.Table) -> pa.Table:
