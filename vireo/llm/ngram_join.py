@@ -4,7 +4,8 @@ Two documents link when their sets of 5-word shingles have a Jaccard
 similarity of 0.75 or more. A linked pair shares at least one of the first
 quarter of each set, in any order that holds for all documents. The order here
 puts shingles that occur once first, so a document without a near copy has
-nothing to look up. Documents that do share such a shingle meet in a block,
+nothing to look up, and common ones last, so documents that only share a
+well-known passage seldom meet. Documents that do share such a shingle meet in a block,
 where inverted lists over their whole sets are searched: short lists are
 merged with a heap, long ones are probed by binary search, and documents that
 reach the required number of common shingles are kept.
@@ -42,6 +43,9 @@ MIN_PERCENT = 75
 #: Shingles of the documents that one task holds for a search; larger blocks are cut into pairs of shards.
 BLOCK_SHINGLES = 2_000_000
 
+#: Shingles that occur so many times are looked up last.
+COMMON_TIMES = 5
+
 #: Weight of a long list's binary search against a step of the heap.
 _PROBE_WEIGHT = 0.01
 
@@ -257,7 +261,7 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     def every_shingle(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield from shingle_sets(batch.column(0))
 
-    seen = repeat_filter(docs.select("text"), every_shingle, log2_bits)
+    seen = repeat_filter(docs.select("text"), every_shingle, log2_bits, (2, COMMON_TIMES))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
@@ -268,6 +272,8 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
                 once = len(shingles) - len(again)
                 first = len(shingles) - least_overlap(len(shingles)) + 1 if len(shingles) else 0
                 sizes.append(len(shingles))
+                common = maybe_repeated(seen.value, again, 1)
+                again = np.concatenate((again[~common], again[common]))
                 look_up = again[: max(0, first - once)]
                 key = hashlib.blake2b(shingles, digest_size=16).digest() if len(look_up) else None
                 keys.append(key)

@@ -1,8 +1,8 @@
-"""A filter that tells which 64-bit hashes may occur more than once in a data set.
+"""Filters that tell which 64-bit hashes may occur several times in a data set.
 
-The filter is a fixed number of bits, set where two or more hashes fell. A
-hash that repeats is always reported; one that does not is reported only when
-another fell on its bit. Its size is a parameter, never a function of the
+A filter is a fixed number of bits, set where two or more hashes fell (or as
+many as asked for). A hash that repeats is always reported; one that does not
+is reported only when another fell on its bit. Its size is a parameter, never a function of the
 data, so it can be broadcast. With many more hashes than bits it reports more
 of them; callers treat a report as "look closer", so results do not change.
 
@@ -13,7 +13,7 @@ they stream in.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,9 @@ def _positions(hashes: np.ndarray, log2_bits: int) -> np.ndarray:
     return hashes >> np.uint64(64 - log2_bits)
 
 
-def maybe_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash may occur more than once, by the filter ``bits``."""
+def maybe_repeated(filters: np.ndarray, hashes: np.ndarray, number: int = 0) -> np.ndarray:
+    """Whether each hash may occur as often as the filter with that number asks for."""
+    bits = filters[number]
     at = _positions(hashes, len(bits).bit_length() + 2)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
@@ -48,27 +49,32 @@ def _packed(hashes: list[np.ndarray], log2_bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(block[first].astype(np.int32)), offsets], ["block", "offsets"])
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once: dict[int, np.ndarray] = {}
-    twice: dict[int, np.ndarray] = {}
+def _merge(batches: Iterator[pa.RecordBatch], times: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    most = max(times)
+    counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, offsets in zip(batch.column(0).to_pylist(), batch.column(1)):
-            at = np.frombuffer(offsets.as_buffer(), dtype=np.uint16)
-            if block not in once:
-                once[block] = np.zeros(_BLOCK, dtype=bool)
-                twice[block] = np.zeros(_BLOCK, dtype=bool)
-            twice[block][at[once[block][at]]] = True
-            twice[block][at[1:][at[1:] == at[:-1]]] = True
-            once[block][at] = True
-    blocks = list(twice)
-    bits = [np.packbits(twice[b], bitorder="little").tobytes() for b in blocks]
-    yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(bits, pa.binary())], ["block", "bits"])
+            at, new = np.unique(np.frombuffer(offsets.as_buffer(), dtype=np.uint16), return_counts=True)
+            count = counts.setdefault(block, np.zeros(_BLOCK, dtype=np.uint8))
+            count[at] = np.minimum(count[at] + new, most)
+    for number, least in enumerate(times):
+        bits = [np.packbits(count >= least, bitorder="little").tobytes() for count in counts.values()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([number] * len(bits), pa.int32()), pa.array(list(counts), pa.int32()), pa.array(bits, pa.binary())],
+            ["number", "block", "bits"],
+        )
 
 
 def repeat_filter(
-    rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], log2_bits: int = LOG2_BITS
+    rows: DataFrame,
+    hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+    log2_bits: int = LOG2_BITS,
+    times: Sequence[int] = (2,),
 ) -> Broadcast:
-    """Build the filter over every hash that ``hashes`` yields for the batches of ``rows``."""
+    """Build a filter for each of ``times`` over every hash that ``hashes`` yields for the batches of ``rows``.
+
+    A filter reports what may occur at least so many times, up to 255.
+    """
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -84,10 +90,10 @@ def repeat_filter(
     merged = (
         rows.mapInArrow(positions, "block int, offsets binary")
         .repartition("block")
-        .mapInArrow(_merge, "block int, bits binary")
+        .mapInArrow(lambda batches: _merge(batches, times), "number int, block int, bits binary")
         .toArrow()
     )
-    bits = np.zeros((1 << log2_bits) // 8, dtype=np.uint8)
-    for block, packed in zip(merged.column(0).to_pylist(), merged.column(1)):
-        bits[block * _BLOCK // 8 : (block + 1) * _BLOCK // 8] = np.frombuffer(packed.as_buffer(), dtype=np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(bits)
+    filters = np.zeros((len(times), (1 << log2_bits) // 8), dtype=np.uint8)
+    for number, block, packed in zip(*(merged.column(i).to_pylist() for i in range(2)), merged.column(2)):
+        filters[number, block * _BLOCK // 8 : (block + 1) * _BLOCK // 8] = np.frombuffer(packed.as_buffer(), dtype=np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(filters)
