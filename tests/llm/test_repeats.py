@@ -13,6 +13,7 @@ from tests.llm.rows import ODD_TEXTS, documents, prose
 from vireo.llm import segments
 from vireo.llm.byte_dedup import repeated_strings, shares_prefix, without_repeated_bytes
 from vireo.llm.phrase_dedup import repeated_passages, without_repeated_passages
+from vireo.llm.repeats import maybe_repeated, repeat_filter
 from vireo.llm.suffixes import sorted_byte_rotations
 
 
@@ -101,3 +102,19 @@ def test_whole_table(spark, data_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, repeated_strings(spark, data_dir).collect())) == strings_expected(rows)
     assert sorted(map(tuple, repeated_passages(spark, data_dir).collect())) == passages_expected(rows)
+
+
+def test_filters_report_what_occurs_often_enough(spark):
+    rng = np.random.default_rng(5)
+    hashes = rng.integers(-(2**63), 2**63 - 1, 300)
+    counts = np.arange(300) % 7 + 1
+    rows = spark.createDataFrame([(int(h),) for h in np.repeat(hashes, counts)], "hash long").repartition(3)
+
+    def column(batch):
+        yield batch.column(0).to_numpy().view(np.uint64)
+
+    filters = repeat_filter(rows, column, 20, (2, 5)).value
+    for number, least in enumerate((2, 5)):
+        reported = maybe_repeated(filters, hashes.view(np.uint64), number)
+        assert reported[counts >= least].all()
+        assert reported[counts < least].mean() < 0.05

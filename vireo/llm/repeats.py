@@ -26,12 +26,15 @@ LOG2_BITS = 28
 _BLOCK = 1 << 16
 _FLUSH = 1 << 21
 
+#: Positions that share a bit in the filters after the first; few hashes are that frequent.
+_COARSE = 8
+
 
 def _positions(hashes: np.ndarray, log2_bits: int) -> np.ndarray:
     return hashes >> np.uint64(64 - log2_bits)
 
 
-def maybe_repeated(filters: np.ndarray, hashes: np.ndarray, number: int = 0) -> np.ndarray:
+def maybe_repeated(filters: list[np.ndarray], hashes: np.ndarray, number: int = 0) -> np.ndarray:
     """Whether each hash may occur as often as the filter with that number asks for."""
     bits = filters[number]
     at = _positions(hashes, len(bits).bit_length() + 2)
@@ -58,7 +61,10 @@ def _merge(batches: Iterator[pa.RecordBatch], times: Sequence[int]) -> Iterator[
             count = counts.setdefault(block, np.zeros(_BLOCK, dtype=np.uint8))
             count[at] = np.minimum(count[at] + new, most)
     for number, least in enumerate(times):
-        bits = [np.packbits(count >= least, bitorder="little").tobytes() for count in counts.values()]
+        often = [count >= least for count in counts.values()]
+        if number:
+            often = [x.reshape(-1, _COARSE).any(axis=1) for x in often]
+        bits = [np.packbits(x, bitorder="little").tobytes() for x in often]
         yield pa.RecordBatch.from_arrays(
             [pa.array([number] * len(bits), pa.int32()), pa.array(list(counts), pa.int32()), pa.array(bits, pa.binary())],
             ["number", "block", "bits"],
@@ -73,7 +79,8 @@ def repeat_filter(
 ) -> Broadcast:
     """Build a filter for each of ``times`` over every hash that ``hashes`` yields for the batches of ``rows``.
 
-    A filter reports what may occur at least so many times, up to 255.
+    A filter reports what may occur at least so many times, up to 255. Those
+    after the first have an eighth of its size.
     """
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +100,9 @@ def repeat_filter(
         .mapInArrow(lambda batches: _merge(batches, times), "number int, block int, bits binary")
         .toArrow()
     )
-    filters = np.zeros((len(times), (1 << log2_bits) // 8), dtype=np.uint8)
-    for number, block, packed in zip(*(merged.column(i).to_pylist() for i in range(2)), merged.column(2)):
-        filters[number, block * _BLOCK // 8 : (block + 1) * _BLOCK // 8] = np.frombuffer(packed.as_buffer(), dtype=np.uint8)
+    sizes = [(1 << log2_bits) // 8 // (_COARSE if number else 1) for number in range(len(times))]
+    filters = [np.zeros(size, dtype=np.uint8) for size in sizes]
+    for number, block, packed in zip(merged.column(0).to_pylist(), merged.column(1).to_pylist(), merged.column(2)):
+        part = np.frombuffer(packed.as_buffer(), dtype=np.uint8)
+        filters[number][block * len(part) : (block + 1) * len(part)] = part
     return rows.sparkSession.sparkContext.broadcast(filters)
