@@ -60,11 +60,14 @@ def _merge(batches: Iterator[pa.RecordBatch], times: Sequence[int]) -> Iterator[
             at, new = np.unique(np.frombuffer(offsets.as_buffer(), dtype=np.uint16), return_counts=True)
             count = counts.setdefault(block, np.zeros(_BLOCK, dtype=np.uint8))
             count[at] = np.minimum(count[at] + new, most)
-    for number, least in enumerate(times):
-        often = [count >= least for count in counts.values()]
-        if number:
-            often = [x.reshape(-1, _COARSE).any(axis=1) for x in often]
-        bits = [np.packbits(x, bitorder="little").tobytes() for x in often]
+
+    # Packed one by one: a task of a small input holds the counts of all blocks.
+    def packed(count: np.ndarray, number: int) -> bytes:
+        often = count >= times[number]
+        return np.packbits(often.reshape(-1, _COARSE).any(axis=1) if number else often, bitorder="little").tobytes()
+
+    for number in range(len(times)):
+        bits = [packed(count, number) for count in counts.values()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([number] * len(bits), pa.int32()), pa.array(list(counts), pa.int32()), pa.array(bits, pa.binary())],
             ["number", "block", "bits"],
