@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from vireo.llm.line_templates import documents_without_boilerplate, without_recurring_lines
 
@@ -38,6 +40,26 @@ def test_copies_are_left_for_the_duplicate_search(spark):
     assert [(r.text, r.n_dropped) for r in rows] == [(text, 0)] * 8
 
 
+def test_short_texts_lose_boilerplate_that_outweighs_them(spark):
+    rng = random.Random(6)
+    header, footer = body(rng), [body(rng) for _ in range(3)]
+    own = [" ".join(rng.choices("abcdefgh", k=9)) for _ in range(12)]
+    texts = ["\n".join([header, line, "", *footer]) for line in own]
+    assert texts_by_id(without_recurring_lines(documents(spark, texts))) == {i: f"{line}\n" for i, line in enumerate(own)}
+
+
+@pytest.mark.parametrize("copies", [5, 40])
+def test_edited_copies_keep_their_lines(spark, copies):
+    rng = random.Random(7)
+    lines = [body(rng) for _ in range(20)]
+    texts = []
+    for i in range(copies):
+        changed = list(lines)
+        changed[(i * 7 + 3) % 20] = body(rng)
+        texts.append("\n".join(changed))
+    assert texts_by_id(without_recurring_lines(documents(spark, texts))) == dict(enumerate(texts))
+
+
 def test_odd_rows_keep_their_columns(spark):
     texts = ODD_TEXTS * 6 + [prose(random.Random(3), 40)]
     docs = documents(spark, texts).selectExpr("*", "1 as place", "2 as flags", "3 as doc", "4 as `a.b`")

@@ -8,7 +8,7 @@ vary. A template that enough documents have is boilerplate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vireo.llm.segments import document_key
@@ -39,15 +39,62 @@ def _templates(line: Column) -> Column:
     )
 
 
+def _lines_of_copies(hits: DataFrame, min_documents: int) -> DataFrame:
+    """Places of recurring lines that recur as part of a whole text: ``doc``, ``text_key``, ``place``.
+
+    Looks at texts that are ``mostly`` recurring lines. Two lines hold together
+    if enough documents, or half of those with the one, have them next to each
+    other. Boilerplate, of one line or several, ends where its last line is
+    followed by something else in most documents; a copy goes on to the ends of
+    the text, or to an edit, where the other copies go on.
+    """
+    near = lambda solid, i: F.get(solid, i)["line"]
+    solid = F.col("solid")
+    sides = hits.select(
+        "doc", "text_key", "mostly",
+        F.explode(
+            F.transform(solid, lambda x, i: F.struct(x["place"], x["drop"], x["line"], near(solid, i - 1).alias("before"), near(solid, i + 1).alias("after")))
+        ).alias("x"),
+    ).where("x.drop").select(
+        "doc", "text_key", "mostly", "x.place", "x.line",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.col(f"x.{c}").alias("next")) for i, c in enumerate(("before", "after"))])).alias("y"),
+    ).select("doc", "text_key", "mostly", "place", "line", "y.side", "y.next")
+    pairs = (
+        sides.where("next is not null").select("doc", "text_key", "line", "side", "next").distinct()
+        .groupBy("line", "side", "next").agg(F.count("*").alias("n"))
+    )
+    usual = pairs.groupBy("line", "side").agg(
+        F.sum("n").alias("total"),
+        (
+            (2 * F.sum(F.when(F.col("n") < min_documents, F.col("n")).otherwise(0)) > F.sum("n")) & (2 * F.max("n") < F.sum("n"))
+        ).alias("ends"),
+    )
+    breaks = (
+        pairs.where(F.col("n") < min_documents).join(usual.hint("rebalance"), ["line", "side"])
+        .where("2 * n < total").select("line", "side", "next", "ends")
+    )
+    text = Window.partitionBy("doc", "text_key")
+    broken = F.col("ends").isNotNull()
+    return (
+        sides.where("mostly").join(breaks, ["line", "side", "next"], "left")
+        # A break before a line starts a stretch with it, a break after it the next one.
+        .withColumn("stretch", F.sum(broken.cast("int")).over(text.orderBy("place", "side")) - (broken & (F.col("side") == 1)).cast("int"))
+        .withColumn("alone", F.max(broken).over(text) & ~F.max(F.col("next").isNotNull() & ~broken).over(text))
+        .withColumn("framed", F.max(F.coalesce("ends", F.lit(False))).over(Window.partitionBy("doc", "text_key", "stretch")))
+        .where("side = 0 and not alone and not framed")
+        .select("doc", "text_key", "place")
+    )
+
+
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Drop lines whose template at least ``min_documents`` documents have.
 
     Returns the columns of ``docs`` with the new ``text``, followed by
     ``n_lines`` and ``n_dropped``. Lines end at line feeds. Lines of fewer
-    than three tokens always stay, and so does every line of a document that
-    would lose more than half of its characters: that is a copy of other
-    documents, not a text with boilerplate, and is for the duplicate search
-    to settle.
+    than three tokens always stay. So do lines that recur only because the
+    text around them does, in a document that is mostly recurring lines: that
+    is a copy of other documents, also an edited one, and is for the duplicate
+    search to settle.
 
     A null text stays null and has no lines. Rows that repeat a ``doc_id``
     with another text are documents of their own; rows equal in both count
@@ -67,18 +114,35 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS)
     # Dealt out on their own, the templates let Spark split the lines of a very
     # common one over several tasks.
     found = under.join(recurring.select("template").hint("rebalance"), "template").select("doc", "text_key", "place").distinct()
-    flags = (
-        lines.select("doc", "text_key", "place", "chars").distinct()
+    hits = cut_lineage(
+        lines.select("doc", "text_key", "place", "chars", F.when(F.size("templates") > 0, F.xxhash64("templates")).alias("line"))
+        .distinct()
         .join(found.withColumn("drop", F.lit(True)), ["doc", "text_key", "place"], "left")
         .groupBy("doc", "text_key")
         .agg(
-            F.array_sort(F.collect_list(F.struct("place", F.col("drop").isNotNull().alias("drop")))).alias("flags"),
+            F.array_sort(F.collect_list(F.struct("place", F.col("drop").isNotNull().alias("drop"), "line"))).alias("lines"),
             F.count("drop").alias("n_dropped"),
-            F.sum(F.when(F.col("drop"), F.col("chars"))).alias("dropped_chars"),
-            F.sum("chars").alias("all_chars"),
+            (2 * F.sum(F.when(F.col("drop"), F.col("chars"))) > F.sum("chars")).alias("mostly"),
         )
-        .where("n_dropped > 0 and 2 * dropped_chars <= all_chars")
-        .select("doc", "text_key", F.col("flags.drop").alias("flags"), "n_dropped")
+        .where("n_dropped > 0")
+        .select(
+            "doc", "text_key", "mostly", F.col("lines.drop").alias("flags"),
+            F.filter("lines", lambda x: x["line"].isNotNull()).alias("solid"),
+        ),
+        "recurring-lines",
+    )
+    spared = _lines_of_copies(hits, min_documents)
+    weighed = (
+        hits.where("mostly").select("doc", "text_key", F.posexplode("flags").alias("place", "drop"))
+        .join(spared.withColumn("spared", F.lit(True)), ["doc", "text_key", "place"], "left")
+        .groupBy("doc", "text_key")
+        .agg(F.array_sort(F.collect_list(F.struct("place", (F.col("drop") & F.col("spared").isNull()).alias("drop")))).alias("lines"))
+        .select("doc", "text_key", F.col("lines.drop").alias("flags"))
+    )
+    flags = (
+        hits.where("not mostly").select("doc", "text_key", "flags").union(weighed)
+        .withColumn("n_dropped", F.size(F.filter("flags", lambda drop: drop)))
+        .where("n_dropped > 0")
     )
     row, found_flags = docs.alias("row"), flags.alias("found")
     doc, text_key = (F.coalesce("row.doc_id", F.lit(-(2**63))), F.xxhash64("row.text"))
