@@ -28,12 +28,20 @@ def test_templates_with_variable_fields(spark):
     assert got == {i: f"{b}\n" if i >= 6 else b for i, b in enumerate(bodies)}
 
 
-def test_rare_and_short_lines_stay(spark):
+def test_rare_and_blank_lines_stay(spark):
     rng = random.Random(2)
-    texts = [f"The end.\n{body(rng)}\n" + ("only four times seen" if i < 4 else "") for i in range(9)]
+    rare = ["only four times seen\nRare.", ""]
+    texts = [f" \t\r\n{body(rng)}\n\u3000\n" + rare[i >= 4] for i in range(9)]
     assert texts_by_id(without_recurring_lines(documents(spark, texts))) == dict(enumerate(texts))
 
 
+def test_short_lines_and_lines_without_blanks_go(spark):
+    rng = random.Random(8)
+    bodies = [body(rng) for _ in range(9)]
+    texts = [f"The end.\n{b}\n版权所有，未经许可不得转载。\nTop" for b in bodies]
+    assert texts_by_id(without_recurring_lines(documents(spark, texts))) == dict(enumerate(bodies))
+
+
 def test_copies_are_left_for_the_duplicate_search(spark):
     text = "\n".join(body(random.Random(i)) for i in range(4))
     rows = without_recurring_lines(documents(spark, [text] * 8)).collect()

@@ -17,7 +17,7 @@ from vireo.sources import table_path
 
 #: Documents that make a template recurring.
 MIN_DOCUMENTS = 5
-#: Leading tokens that lead to a leaf; shorter lines name no template.
+#: Leading tokens that lead to a leaf; a shorter line has a leaf of its own.
 LEADING_TOKENS = 3
 #: Tokens after the leading ones from which a line stands under both halves.
 HALVED_TOKENS = 12
@@ -33,7 +33,7 @@ def _templates(line: Column) -> Column:
     rest = n - LEADING_TOKENS
     half = F.floor(rest / 2).cast("int")
     return (
-        F.when(n < LEADING_TOKENS, F.array().cast("array<bigint>"))
+        F.when((n < LEADING_TOKENS) & ~line.rlike(r"[^\s\p{Z}]"), F.array().cast("array<bigint>"))
         .when(rest < HALVED_TOKENS, F.array(leaf(0, F.lit(LEADING_TOKENS + 1), F.greatest(rest, F.lit(0)))))
         .otherwise(F.array(leaf(1, F.lit(LEADING_TOKENS + 1), half), leaf(2, half + LEADING_TOKENS + 1, rest - half)))
     )
@@ -90,11 +90,11 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS)
     """Drop lines whose template at least ``min_documents`` documents have.
 
     Returns the columns of ``docs`` with the new ``text``, followed by
-    ``n_lines`` and ``n_dropped``. Lines end at line feeds. Lines of fewer
-    than three tokens always stay. So do lines that recur only because the
-    text around them does, in a document that is mostly recurring lines: that
-    is a copy of other documents, also an edited one, and is for the duplicate
-    search to settle.
+    ``n_lines`` and ``n_dropped``. Lines end at line feeds. Blank
+    lines always stay. So do lines that recur only because the text around
+    them does, in a document that is mostly recurring lines: that is a copy of
+    other documents, also an edited one, and is for the duplicate search to
+    settle.
 
     A null text stays null and has no lines. Rows that repeat a ``doc_id``
     with another text are documents of their own; rows equal in both count
