@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.llm.decontaminate import benchmark_passages
-from vireo.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from vireo.llm.language_id import UNKNOWN, has_letter, identify_languages, learn_languages
 from vireo.llm.line_templates import without_recurring_lines
 from vireo.llm.ngram_join import one_of_each
 from vireo.llm.piece_tokens import encode_pieces
@@ -19,9 +19,15 @@ from vireo.sources import table_path
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents that are in no language: null texts and texts without a letter.
+
+    That needs no name for the language, so all others stay even where no
+    labelled document teaches one.
+    """
+    tagger = learn_languages(docs)
+    if not tagger.languages:
+        return docs.where(has_letter())
+    return identify_languages(docs, tagger).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

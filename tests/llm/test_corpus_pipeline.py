@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, in_a_language, run
+from tests.llm.rows import documents
 from vireo.session import cut_lineage
 
 
@@ -17,3 +18,8 @@ def test_each_stage_keeps_the_columns(spark, data_dir):
 
 def test_odd_rows_pass_through_every_stage(spark, odd_dir):
     assert run(spark, odd_dir).count() > 0
+
+
+def test_unlabelled_documents_stay(spark, data_dir):
+    docs = documents(spark, ["some words", None, "12 + 3", "", "漢字"])
+    assert sorted(r.doc_id for r in in_a_language(spark, docs, data_dir).collect()) == [0, 4]

@@ -178,6 +178,11 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int =
     return tagger
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has any letter; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, tagger: ByteTagger) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from the whole ``text`` alone.
 
@@ -203,7 +208,7 @@ def identify_languages(docs: DataFrame, tagger: ByteTagger) -> DataFrame:
                 )
 
     schema = docs.schema.add("lang_pred", "string").add("score", "double")
-    return docs.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(predict, schema)
+    return docs.withColumn("has_letter", has_letter()).mapInArrow(predict, schema)
 
 
 def document_languages(spark, data_dir: str) -> DataFrame:
