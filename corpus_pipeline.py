@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vireo.llm.decontaminate import benchmark_passages
+from vireo.llm.decontaminate import keyed_passages
 from vireo.llm.language_id import UNKNOWN, has_letter, identify_languages, learn_languages
 from vireo.llm.line_templates import without_recurring_lines
 from vireo.llm.ngram_join import one_of_each
@@ -43,9 +43,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a whole benchmark item, exact or slightly edited."""
-    leaks = benchmark_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    leaks = keyed_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    leaked = leaks.select(F.col("doc_id").alias("leaked_id"), F.col("text_key").alias("leaked_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_key"])
+    return docs.join(leaked, same, "left_anti")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

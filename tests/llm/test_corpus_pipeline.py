@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, in_a_language, run
+from corpus_pipeline import STAGES, in_a_language, run, without_benchmark
 from tests.llm.rows import documents
 from vireo.session import cut_lineage
 
@@ -23,3 +23,10 @@ def test_odd_rows_pass_through_every_stage(spark, odd_dir):
 def test_unlabelled_documents_stay(spark, data_dir):
     docs = documents(spark, ["some words", None, "12 + 3", "", "漢字"])
     assert sorted(r.doc_id for r in in_a_language(spark, docs, data_dir).collect()) == [0, 4]
+
+
+def test_only_the_leaking_rows_of_an_id_go(spark, data_dir):
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").where("length(text) >= 20")
+    leak = f"before {items.first().text} after"
+    docs = documents(spark, [leak, "clean", "also clean", leak, "clean too"], [None, None, 1, 1, 2])
+    assert sorted(r.text for r in without_benchmark(spark, docs, data_dir).collect()) == ["also clean", "clean", "clean too"]

@@ -92,7 +92,7 @@ class PassageFinder:
             yield (self.items[number][0], *found)
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
+def keyed_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     Returns a row for each document and item where the whole item occurs with
@@ -105,12 +105,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDI
     are too short to name a leak and are not looked for. Repeated rows of
     either table give repeated rows. Items are looked for in blocks of a fixed
     size, one pass over the documents for each.
+
+    A last column, ``text_key``, is a hash of the document's text, which tells
+    apart rows whose ``doc_id`` is null or repeats.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.length("text") >= MIN_CHARS).select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_CHARS))
-    schema = "doc_id long, item_id long, edits int, start int, end int"
+    schema = "doc_id long, item_id long, edits int, start int, end int, text_key long"
     passes = []
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().to_pylist()
@@ -121,19 +124,25 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDI
             finder = PassageFinder(wanted.value, percent) if wanted.value else None
             for batch in batches:
                 rows = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)) if finder else ():
-                    rows += [(doc_id, *found) for found in finder.find(plain(text.as_py()))]
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                keys = (batch.column(i).to_pylist() for i in (0, 2))
+                for doc_id, text_key, text in zip(*keys, batch.column(1)) if finder else ():
+                    rows += [(doc_id, *found, text_key) for found in finder.find(plain(text.as_py()))]
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
                 columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits", "start", "end"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits", "start", "end", "text_key"])
 
-        passes.append(docs.select("doc_id", "text").mapInArrow(find, schema))
+        passes.append(docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(find, schema))
     found = passes[0]
     for more in passes[1:]:
         found = found.unionByName(more)
     return found
 
 
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
+    """``keyed_passages`` without the hash of the text."""
+    return keyed_passages(docs, benchmark, percent).drop("text_key")
+
+
 def leaked_passages(spark, data_dir: str) -> DataFrame:
     """Every item of ``benchmark`` found in any of the ``documents``."""
     read = lambda name: spark.read.parquet(table_path(data_dir, name))
