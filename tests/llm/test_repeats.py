@@ -73,6 +73,22 @@ def test_strings_and_passages(spark, monkeypatch, anchor_bytes):
     assert sorted(map(tuple, got.collect())) == passages_expected(list(enumerate(texts)))
 
 
+def test_rewrapped_passages_repeat_around_a_frequent_phrase(spark, monkeypatch):
+    monkeypatch.setattr(segments, "ANCHOR_BYTES", 3000)
+    rng = random.Random(6)
+    phrase = " ".join(f"common{i}" for i in range(25))
+    texts = [f"{prose(rng, 5)} {phrase} {prose(rng, 5)}" for _ in range(60)]
+    texts += [re.sub(r"\s", lambda _: rng.choice([" ", "  ", "\n", "\r\n"]), t) for t in texts[:30]]
+    # Small batches, so that the segments of one anchor arrive in several.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        got = without_repeated_passages(documents(spark, texts), 18)
+        got = got.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256)").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got)) == passages_expected(list(enumerate(texts)))
+
+
 def test_common_prefixes_equal_a_comparison():
     rng = np.random.default_rng(2)
     text = np.concatenate([rng.integers(97, 100, 400), np.tile(rng.integers(97, 100, 50), 4)]).astype(np.uint8)

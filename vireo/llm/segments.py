@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
-from vireo.llm.textscan import Words, mix, range_hashes, sliding_minimum, slices, take_ranges, text_bytes, window_sums
+from vireo.llm.textscan import Words, mix, range_hashes, sliding_minimum, slices, take_ranges, text_bytes, window_hashes, window_sums
 from vireo.session import cut_lineage
 
 #: Text that one search works on, and the most that one anchor may bring to it.
@@ -169,7 +169,7 @@ def _search_block(units: Units, search: Search, rows: Rows) -> Iterator[pa.Recor
 
 
 def _single_windows(units: Units, rows: Rows) -> Rows:
-    """Every window as a segment of its own, keyed by its content."""
+    """Every window as a segment of its own, keyed by its items."""
     of = np.repeat(np.arange(len(rows.key)), rows.windows)
     within = np.arange(len(of)) - np.repeat(np.cumsum(rows.windows) - rows.windows, rows.windows)
     out = rows.take(of)
@@ -177,12 +177,14 @@ def _single_windows(units: Units, rows: Rows) -> Rows:
         words = Words(rows.data, np.unique(np.concatenate((rows.begins, rows.ends, [0, len(rows.data)]))))
         at = np.searchsorted(words.starts, rows.begins)[of] + within
         out.begins, out.ends = words.starts[at], words.ends[at + units.window - 1]
+        # Equal words meet whatever white space is between them.
+        out.key = window_hashes(words.hashes(), units.window)[at].view(np.int64)
     else:
         out.begins = out.begins + within
         out.ends = out.begins + units.window
+        out.key = range_hashes(out.data, out.begins, out.ends).view(np.int64)
     out.start = out.start + within
     out.windows = np.ones(len(of), dtype=np.int64)
-    out.key = range_hashes(out.data, out.begins, out.ends).view(np.int64)
     return out
 
 
@@ -199,6 +201,8 @@ def _resolve(units: Units, search: Search, anchor_bytes: int):
         waiting: list[pa.RecordBatch] = []
         spread = None
         for batch in batches:
+            # A column that Spark knows to have no nulls would give the output two schemas.
+            batch = pa.RecordBatch.from_arrays(batch.columns, _NAMES)
             decided = batch.column("body").is_null()
             yield batch.filter(decided)
             batch = batch.filter(pc.invert(decided))
