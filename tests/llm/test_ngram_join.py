@@ -9,7 +9,7 @@ import string
 import numpy as np
 
 from tests.llm.rows import ODD_TEXTS, documents, edited, prose
-from vireo.llm import ngram_join
+from vireo.llm import blocks
 from vireo.llm.ngram_join import InvertedLists, linked_groups, near_duplicates, one_of_each, similar_documents
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -55,7 +55,7 @@ def test_components_equal_all_pairs(spark):
 
 
 def test_a_full_filter_and_small_shards_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 500)
+    monkeypatch.setattr(blocks, "BLOCK_ITEMS", 500)
     texts = near_copies(4)
     got = near_duplicates(documents(spark, texts), log2_bits=16)
     assert sorted(tuple(r)[:3] for r in got.collect()) == expected(list(enumerate(texts)))
@@ -77,6 +77,17 @@ def test_search_finds_every_partner():
     assert found
 
 
+def test_sets_just_short_of_the_threshold_stay_apart():
+    """Large sets one shingle short of a link, where shorter hashes would collide."""
+    rng = np.random.default_rng(6)
+    for _ in range(20):
+        a, b = (np.unique(rng.integers(0, 2**64, 20_100, dtype=np.uint64))[:20_000] for _ in range(2))
+        # 17,142 of 20,000 in common are 74.99 % of the union, one more is enough.
+        for common, groups in ((17_142, 2), (17_143, 1)):
+            near = np.sort(np.concatenate([rng.permutation(a)[:common], b[common:]]))
+            assert len(set(linked_groups([a, near]))) == groups
+
+
 def test_chains_connect():
     sets = [np.arange(i * 10, i * 10 + 100, dtype=np.uint64) for i in range(20)]
     assert len(set(linked_groups(sets))) == 1

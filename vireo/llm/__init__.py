@@ -13,6 +13,9 @@ a whole table:
     byte_dedup       later copies of repeated byte strings
     exact_dedup      equal texts
     piece_tokens     subword pieces with their place in the original text
+    set_sketch       near duplicates by sketches of their word pairs
+    importance       documents drawn because they read like a target text set
+    vector_codes     vectors coded by small codebooks
 
-``textscan``, ``repeats``, ``segments``, ``suffixes`` and ``components`` are shared helpers.
+``textscan``, ``repeats``, ``blocks``, ``segments``, ``suffixes`` and ``components`` are shared helpers.
 """

@@ -10,10 +10,7 @@ where inverted lists over their whole sets are searched: short lists are
 merged with a heap, long ones are probed by binary search, and documents that
 reach the required number of common shingles are kept.
 
-Shingles are 64-bit hashes. The search itself compares their upper halves,
-which halves what is shuffled; by chance alone, two sets of 500 then seem to
-have one more shingle in common in one of 17,000 pairs, which matters only for
-a pair that is one shingle short of the threshold.
+Shingles are compared as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -30,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.components import connected_components
+from vireo.llm.blocks import documents_with_components, set_components
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
 from vireo.llm.textscan import Words, mix, powers, runs, slices, window_hashes
 from vireo.session import cut_lineage
@@ -40,9 +37,6 @@ from vireo.sources import table_path
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-#: Shingles of the documents that one task holds for a search; larger blocks are cut into pairs of shards.
-BLOCK_SHINGLES = 2_000_000
-
 #: Shingles that occur so many times are looked up last.
 COMMON_TIMES = 5
 
@@ -177,72 +171,8 @@ def linked_groups(sets: list[np.ndarray], labels: np.ndarray | None = None) -> n
     return labels
 
 
-def _links(table: pa.Table) -> pa.Table:
-    keys = table.column("set_key").to_pylist()
-    pairs = []
-    if len(keys) > 1:
-        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint32) for s in table.column("shingles")]
-        known = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
-        first: dict[int, bytes] = {}
-        for key, label in zip(keys, linked_groups(sets, known).tolist()):
-            if first.setdefault(label, key) != key:
-                pairs.append((key, first[label]))
-    return pa.table({n: pa.array([p[i] for p in pairs], pa.binary()) for i, n in enumerate("ab")})
-
-
-def _search(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links within blocks: pairs ``a``, ``b`` that connect what similar sets connect.
-
-    ``members`` has ``block``, ``set_key``, ``n_shingles`` and ``component``;
-    ``sets`` has ``set_key`` and ``shingles``, a few times for some. A block too large for one task is searched as pairs of shards.
-    """
-    shards = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("shards"))
-    cells = (
-        members.join(shards.where("shards > 1").hint("rebalance"), "block", "left")
-        .fillna(1, "shards")
-        .withColumn("own", F.pmod(F.xxhash64("set_key"), "shards").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "component")
-    )
-    return (
-        cells.join(sets.where("shingles is not null").select("set_key", "shingles"), "set_key")
-        .dropDuplicates(["set_key", "block", "i", "j"])
-        .groupBy("block", "i", "j")
-        .applyInArrow(_links, "a binary, b binary")
-    )
-
-
-def set_components(sets: DataFrame) -> DataFrame:
-    """Connect similar sets: ``node`` and ``component`` for each set that has a link.
-
-    ``sets`` has ``set_key``, ``n_shingles``, ``shared`` (the shingles to look
-    up) and ``shingles``. Sets that look up the same shingle are a block,
-    named by its smallest member. Each set is first searched in one block
-    only; that connects most groups, and blocks whose members are all
-    connected need no more searching.
-    """
-    postings = sets.select("set_key", "n_shingles", F.explode("shared").alias("shingle"))
-    blocks = (
-        postings.groupBy("shingle")
-        .agg(F.min("set_key").alias("block"), F.max("set_key").alias("last"))
-        .where("block <> last")
-        .drop("last")
-    )
-    # Dealt out on their own, the small sides of joins let Spark split a very
-    # common shingle or a very large group over several tasks.
-    members = cut_lineage(
-        postings.join(blocks.hint("rebalance"), "shingle").select("block", "set_key", "n_shingles").distinct(), "members"
-    )
-    primary = members.groupBy("set_key", "n_shingles").agg(F.min("block").alias("block"))
-    links = cut_lineage(_search(primary.withColumn("component", F.col("set_key")), sets), "links")
-    known = connected_components(links)
-    labelled = (
-        members.join(known, F.col("set_key") == F.col("node"), "left")
-        .select("block", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
-    )
-    open_blocks = labelled.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    more = _search(labelled.join(open_blocks.select("block").hint("rebalance"), "block"), sets)
-    return connected_components(links.union(more))
+def _link(bodies: list[pa.Buffer], known: np.ndarray) -> np.ndarray:
+    return linked_groups([np.frombuffer(body, dtype=np.uint64) for body in bodies], known)
 
 
 def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
@@ -281,7 +211,7 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
                 new = key is not None and key not in sent
                 sent.add(key)
                 shared.append(look_up.view(np.int64) if new else None)
-                bodies.append((shingles >> np.uint64(32)).astype(np.uint32).tobytes() if new else None)
+                bodies.append(shingles.tobytes() if new else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -291,32 +221,18 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
                     pa.array(bodies, pa.binary()),
                     batch.column(2),
                 ],
-                ["doc_id", "n_shingles", "set_key", "shared", "shingles", "text_key"],
+                ["doc_id", "n_items", "set_key", "shared", "body", "text_key"],
             )
 
     described = cut_lineage(
         texts.mapInArrow(
-            describe, "doc_id long, n_shingles long, set_key binary, shared array<long>, shingles binary, text_key long",
+            describe, "doc_id long, n_items long, set_key binary, shared array<long>, body binary, text_key long"
         ),
         "shingles",
     )
     # Equal sets are one from here on; only different ones are compared.
-    component = set_components(described.where("set_key is not null"))
-    grouped = described.where("set_key is not null").join(component, F.col("set_key") == F.col("node"), "left")
-    grouped = grouped.select("doc_id", "n_shingles", "text_key", F.coalesce("component", "set_key").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("least"))
-    alone = described.where("set_key is null").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key", F.lit(True).alias("stays")
-    )
-    return alone.unionByName(
-        grouped.join(smallest.hint("rebalance"), "component").select(
-            "doc_id",
-            "n_shingles",
-            F.col("least.doc_id").alias("component_id"),
-            "text_key",
-            F.struct("doc_id", "text_key").eqNullSafe(F.col("least")).alias("stays"),
-        )
-    )
+    component = set_components(described.where("set_key is not null"), _link)
+    return documents_with_components(described, component).withColumnRenamed("n_items", "n_shingles")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
