@@ -59,14 +59,12 @@ def _search(members: DataFrame, sets: DataFrame, link: Link) -> DataFrame:
     )
 
 
-def set_components(sets: DataFrame, link: Link) -> DataFrame:
-    """Connect similar sets: ``node`` and ``component`` for each set that has a link.
+def block_members(sets: DataFrame) -> DataFrame:
+    """The blocks of each set: ``block``, ``set_key`` and ``n_items``.
 
-    ``sets`` has ``set_key``, ``n_items``, ``shared`` (the keys to look up)
-    and ``body`` (what ``link`` compares); the last two may be null in all but
-    one row of a set. A block is named by its smallest member. Each set is
-    first searched in one block only; that connects most groups, and blocks
-    whose members are all connected need no more searching.
+    ``sets`` has ``set_key``, ``n_items`` and ``shared``, the keys to look up,
+    which may be null in all but one row of a set. A block is named by its
+    smallest member, and keys that lead to the same one share a block.
     """
     postings = sets.select("set_key", "n_items", F.explode("shared").alias("key"))
     blocks = (
@@ -77,9 +75,19 @@ def set_components(sets: DataFrame, link: Link) -> DataFrame:
     )
     # Dealt out on their own, the small sides of joins let Spark split a very
     # common key or a very large group over several tasks.
-    members = cut_lineage(
+    return cut_lineage(
         postings.join(blocks.hint("rebalance"), "key").select("block", "set_key", "n_items").distinct(), "members"
     )
+
+
+def set_components(members: DataFrame, sets: DataFrame, link: Link) -> DataFrame:
+    """Connect similar sets: ``node`` and ``component`` for each set that has a link.
+
+    ``sets`` has ``set_key`` and ``body``, what ``link`` compares; it may be
+    null in all but one row of a set. Each set is first searched in one block
+    only; that connects most groups, and blocks whose members are all
+    connected need no more searching.
+    """
     primary = members.groupBy("set_key", "n_items").agg(F.min("block").alias("block"))
     links = cut_lineage(_search(primary.withColumn("component", F.col("set_key")), sets, link), "links")
     known = connected_components(links)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.blocks import documents_with_components, set_components
+from vireo.llm.blocks import block_members, documents_with_components, set_components
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
 from vireo.llm.textscan import Words, mix, powers, runs, slices, window_hashes
 from vireo.session import cut_lineage
@@ -231,7 +231,8 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
         "shingles",
     )
     # Equal sets are one from here on; only different ones are compared.
-    component = set_components(described.where("set_key is not null"), _link)
+    sets = described.where("set_key is not null")
+    component = set_components(block_members(sets), sets, _link)
     return documents_with_components(described, component).withColumnRenamed("n_items", "n_shingles")
 
 

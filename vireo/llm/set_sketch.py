@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.blocks import documents_with_components, set_components
+from vireo.llm.blocks import block_members, documents_with_components, set_components
 from vireo.llm.ngram_join import shingle_sets
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
-from vireo.llm.textscan import mix
+from vireo.llm.textscan import mix, text_bytes
 from vireo.session import cut_lineage
 from vireo.sources import table_path
 
@@ -153,6 +153,15 @@ def _link(bodies: list[pa.Buffer], known: np.ndarray) -> np.ndarray:
     return similar_groups(sketches, [np.frombuffer(body, dtype=np.uint64, offset=_REGISTERS) for body in bodies], known)
 
 
+def _set_key(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
+def _key_hashes(keys: pa.Array) -> np.ndarray:
+    """The first half of each key as a number."""
+    return text_bytes(keys)[0].view(np.uint64)[::2]
+
+
 def _sketched(column: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
     """The shingle sets of a column and the registers of those that are not empty, some at a time."""
     waiting: list[np.ndarray] = []
@@ -193,35 +202,52 @@ def sketched_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFram
             for sets, sketches in _sketched(batch.column(1)):
                 bands = band_keys(sketches)
                 again = maybe_repeated(seen.value, bands.ravel()).reshape(bands.shape)
-                keys, shared, bodies = ([None] * len(sets) for _ in range(3))
+                keys, shared = [None] * len(sets), [None] * len(sets)
                 for at, i in enumerate(n for n, s in enumerate(sets) if len(s)):
                     if again[at].any():
-                        keys[i] = hashlib.blake2b(sets[i], digest_size=16).digest()
+                        keys[i] = _set_key(sets[i])
                         # A task sends a set once, however many copies it reads.
                         if keys[i] not in sent:
                             sent.add(keys[i])
                             shared[i] = bands[at][again[at]].view(np.int64)
-                            bodies[i] = sketches[at].tobytes() + sets[i].tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(sets)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(keys, pa.binary()),
                         pa.array(shared, pa.list_(pa.int64())),
-                        pa.array(bodies, pa.binary()),
                         batch.column(2).slice(row, len(sets)),
                     ],
-                    ["doc_id", "n_items", "set_key", "shared", "body", "text_key"],
+                    ["doc_id", "n_items", "set_key", "shared", "text_key"],
                 )
                 row += len(sets)
 
     described = cut_lineage(
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-            describe, "doc_id long, n_items long, set_key binary, shared array<long>, body binary, text_key long"
+            describe, "doc_id long, n_items long, set_key binary, shared array<long>, text_key long"
         ),
         "sketches",
     )
-    component = set_components(described.where("set_key is not null"), _link)
+    # The bands of many sets only seem to repeat. Whole sets are shuffled just
+    # for those that do share one.
+    members = block_members(described.where("set_key is not null"))
+    meeting = repeat_filter(members.select("set_key"), lambda batch: iter([_key_hashes(batch.column(0))]), log2_bits, (1,))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
+        for batch in batches:
+            sets = {}
+            for shingles in shingle_sets(batch.column(0), SHINGLE_WORDS):
+                key = _set_key(shingles)
+                if len(shingles) and key not in sent and maybe_repeated(meeting.value, _key_hashes(pa.array([key])))[0]:
+                    sent.add(key)
+                    sets[key] = shingles
+            if sets:
+                bodies = [sketch.tobytes() + s.tobytes() for sketch, s in zip(registers(list(sets.values())), sets.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(list(sets)), pa.array(bodies, pa.binary())], ["set_key", "body"])
+
+    bodies = cut_lineage(docs.select("text").mapInArrow(compared, "set_key binary, body binary"), "sets")
+    component = set_components(members, bodies, _link)
     return documents_with_components(described, component).withColumnRenamed("n_items", "n_shingles")
 
 
