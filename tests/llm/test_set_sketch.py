@@ -48,12 +48,12 @@ def near_copies(seed):
 
 def test_components_equal_all_pairs(spark, monkeypatch):
     texts = near_copies(1) + ODD_TEXTS * 2
-    got = sketched_duplicates(documents(spark, texts), log2_bits=18)
+    got = sketched_duplicates(documents(spark, texts), log2_bits=20)
     assert sorted(tuple(r)[:3] for r in got.collect()) == expected(list(enumerate(texts)))
     # A filter that reports everything, and blocks cut into many shards, change nothing.
     monkeypatch.setattr(blocks, "BLOCK_ITEMS", 300)
     texts = near_copies(2)
-    got = sketched_duplicates(documents(spark, texts), log2_bits=16)
+    got = sketched_duplicates(documents(spark, texts), log2_bits=19)
     assert sorted(tuple(r)[:3] for r in got.collect()) == expected(list(enumerate(texts)))
 
 

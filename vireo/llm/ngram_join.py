@@ -230,6 +230,7 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
         ),
         "shingles",
     )
+    seen.destroy()
     # Equal sets are one from here on; only different ones are compared.
     sets = described.where("set_key is not null")
     component = set_components(block_members(sets), sets, _link)

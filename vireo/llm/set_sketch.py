@@ -228,10 +228,11 @@ def sketched_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFram
         ),
         "sketches",
     )
+    seen.destroy()
     # The bands of many sets only seem to repeat. Whole sets are shuffled just
-    # for those that do share one.
+    # for those that do share one, which are few enough for a smaller filter.
     members = block_members(described.where("set_key is not null"))
-    meeting = repeat_filter(members.select("set_key"), lambda batch: iter([_key_hashes(batch.column(0))]), log2_bits, (1,))
+    meeting = repeat_filter(members.select("set_key"), lambda batch: iter([_key_hashes(batch.column(0))]), log2_bits - 3, (1,))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
@@ -247,6 +248,7 @@ def sketched_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(list(sets)), pa.array(bodies, pa.binary())], ["set_key", "body"])
 
     bodies = cut_lineage(docs.select("text").mapInArrow(compared, "set_key binary, body binary"), "sets")
+    meeting.destroy()
     component = set_components(members, bodies, _link)
     return documents_with_components(described, component).withColumnRenamed("n_items", "n_shingles")
 
