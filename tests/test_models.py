@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -96,3 +97,67 @@ def test_test_features_must_match_training(spark):
     b = spark.createDataFrame([(1, 2.0)], "id long, z double")
     with pytest.raises(ValueError):
         S.check_same_features(a, b)
+
+
+def test_short_neighbour_lists_are_searched_again(spark, data_dir, monkeypatch):
+    """With lists of 15 houses, most samples find too few of them at first."""
+    monkeypatch.setattr(E, "_listed", lambda pct, k: k)
+    monkeypatch.setattr(E, "TASK_HOUSES", 100)
+    monkeypatch.setattr(E, "_POINTS", 7)
+    curve = {(r["pct"], r["trial"]): r for r in E.learning_curve(spark, data_dir, pcts=[40, 12], trials=[3]).collect()}
+    single = E.single_experiment(spark, data_dir, pct=12, trial=3).first()
+    assert curve[12, 3]["n_train"] == single["n_train"]
+    assert curve[12, 3]["loss"] == pytest.approx(single["loss"], rel=1e-6)
+
+
+def test_trial_summary_matches_numpy(spark, data_dir, monkeypatch):
+    rows = [(10, t, 5, 5, 5, float(loss), var) for t, (loss, var) in enumerate([(4, 1.0), (8, None), (6, 3.0)])]
+    rows += [(20, 0, 5, 5, 5, None, None), (30, 0, 5, 5, 5, 7.0, 2.0)]
+    curve = spark.createDataFrame(
+        rows, "pct int, trial int, n_train long, n_test long, n_scored long, loss double, residual_variance double"
+    )
+    monkeypatch.setattr(E, "learning_curve", lambda *_: curve)
+    got = {r["pct"]: tuple(r)[1:] for r in E.trial_summary(spark, data_dir).collect()}
+    spread = np.std([4.0, 8.0, 6.0])
+    assert got[10] == pytest.approx((6.0, spread, 2.0, 1.0, 6.0 - 2 * spread, 6.0 + 2 * spread))
+    assert got[20] == (None,) * 6
+    assert got[30] == (7.0, 0.0, 2.0, 0.0, 7.0, 7.0)
+
+
+def resold_houses():
+    """Made-up sales of 60 houses: some sold up to four times, others twice at one place."""
+    rng = np.random.default_rng(12)
+    rows = []
+    for house in range(60):
+        lat, long = (float(v) for v in rng.uniform(0, 1, 2).round(2))
+        for _ in range(int(rng.integers(1, 5)) if house % 3 == 0 else 1):
+            row = {"id": house, "sale_id": len(rows), "price": float(rng.integers(100, 900)), "lat": lat, "long": long}
+            rows.append(row | {a: float(rng.integers(1, 9)) for a in S.ATTRIBUTES if a not in row})
+    return rows
+
+
+def test_every_setting_fits_the_houses_it_drew(spark, monkeypatch):
+    """Representatives, mean prices and neighbour means of resold houses, setting by setting."""
+    monkeypatch.setattr(E.cleaning, "training_rows", lambda df: df)
+    rows = resold_houses()
+    settings = [(40, 0), (70, 1), (100, 2)]
+    seeds = [f"42:{p}:{t}" for p, t in settings]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], list(rows[0]))
+    cuts = E.ranking.find_cuts(df, "sale_id", list(zip(seeds, [p for p, _ in settings])))
+    models = {r["setting"]: r for r in E.fit_settings(E._houses(df, seeds, cuts), [p for p, _ in settings], k=5).collect()}
+    for i, (p, _) in enumerate(settings):
+        order = sorted(rows, key=lambda r: hashlib.md5(f"{seeds[i]}:{r['sale_id']}".encode()).digest())
+        drawn = sorted(order[: int(p / 100 * len(rows))], key=lambda r: r["sale_id"])
+        houses = {}
+        for r in drawn:
+            houses.setdefault(r["id"], []).append(r)
+        kept = [sold[0] | {"price": np.mean([s["price"] for s in sold])} for sold in houses.values()]
+        kept.sort(key=lambda r: r["sale_id"])
+        place = np.array([[r["lat"], r["long"]] for r in kept])
+        near = [np.argsort(np.sqrt(((place - here) ** 2).sum(axis=1)), kind="stable")[:5] for here in place]
+        design = np.array([[1.0, *(r[a] for a in S.ATTRIBUTES), *(np.mean([kept[j][f] for j in n]) for f in S.NEIGHBOR_FEATURES)]
+                           for r, n in zip(kept, near)])
+        price = np.array([r["price"] for r in kept])
+        assert models[i]["n_rows"] == len(kept)
+        fitted = design @ np.array(models[i]["coefficients"])
+        assert np.allclose(fitted, design @ np.linalg.pinv(design, rcond=1e-12) @ price, rtol=1e-6)

@@ -50,6 +50,32 @@ def test_equals_brute_force_on_clustered_points(spark):
         assert np.allclose([d for d, _ in got[q]], [d for d, _ in exp[q]])
 
 
+def test_many_regions_and_a_dense_spot_equal_brute_force(spark, monkeypatch):
+    """Thousands of distinct points in a tiny spot, beside sparse ones, ties and a region of many queries."""
+    monkeypatch.setattr(neighbors, "REGION_ROWS", 130)
+    monkeypatch.setattr(neighbors, "TASK_POINTS", 60)
+    rng = np.random.default_rng(9)
+    spot = np.concatenate([rng.integers(0, 70, (2000, 2)) * 1e-7 + 46.5, rng.uniform(40, 50, (500, 2)).round(1), [[46.5, -0.0], [46.5, 0.0]]])
+    rows = [(int(i), float(x), float(y), 1.0) for i, (x, y) in enumerate(spot)]
+    got = lists(points(spark, rows))
+    ids, xy = np.arange(len(rows)), spot
+    for q in range(0, len(rows), 7):
+        d = np.sqrt((xy[q, 0] - xy[:, 0]) ** 2 + (xy[q, 1] - xy[:, 1]) ** 2)
+        order = np.lexsort((ids, d))[:15]
+        assert got[q] == list(zip(d[order].tolist(), order.tolist())), q
+
+
+def test_regions_stay_small_in_a_dense_spot():
+    rng = np.random.default_rng(3)
+    spot = np.concatenate([rng.normal(0, 1e-9, (30_000, 2)), rng.uniform(-90, 90, (2_000, 2))])
+    axis, place = neighbors._halving(spot[::10], 5)
+    regions = neighbors.Regions(axis, place, np.arange(32), np.zeros((32, 4)), np.ones(32, dtype=int))
+    counts = np.bincount(regions.of(spot[:, 0], spot[:, 1]), minlength=32)
+    assert counts.max() < 2_000
+    merged = neighbors._merged(np.array([5, 900, 3, 2, 50, 60, 70, 1]), 15)
+    assert merged.tolist() == [2, 2, 2, 2, 12, 13, 7, 7]
+
+
 def test_query_points_far_outside_the_candidates(spark):
     rng = np.random.default_rng(6)
     cand = [(i, float(x), float(y), 1.0) for i, (x, y) in enumerate(rng.uniform(0, 1, (23, 2)).round(4))]

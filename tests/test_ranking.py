@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +42,30 @@ def test_split_equals_global_md5_rank_and_survives_repartitioning(spark):
         )
         got = {r["row_id"] for r in flagged.where("taken").collect()}
         assert got == expected
+        split = ranking.split_exact(ids(spark, n, parts), "row_id")
+        assert {r["row_id"] for r in split.where("side = 'train'").collect()} == expected
+
+
+def test_cuts_are_exact_for_many_draws_and_any_search_range(spark):
+    n = 700
+    draws = [(f"7:{p}", p) for p in (0, 0.1, 1, 29, 50, 99.9, 100)]
+    for deviations in (6.0, 0.01):
+        for (seed, p), cut in zip(draws, ranking.find_cuts(ids(spark, n, 5), "row_id", draws, deviations)):
+            order = sorted((hashlib.md5(f"{seed}:{i}".encode()).digest(), i) for i in range(1, n + 1))
+            taken = [key for key in order if key <= (cut.digest, cut.row_id)]
+            assert len(taken) == int(p / 100 * n)
+
+
+def test_a_split_joins_nothing_and_shuffles_no_rows(spark):
+    plan = ranking.split_exact(ids(spark, 100), "row_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan and plan.count("Exchange") <= 1
+
+
+def test_repeated_ids_are_split_together_and_an_empty_table_stays_empty(spark):
+    twice = ids(spark, 50).unionByName(ids(spark, 50))
+    sides = ranking.split_exact(twice, "row_id", 50).groupBy("row_id").agg(F.count_distinct("side").alias("n"))
+    assert sides.where("n > 1").count() == 0
+    assert ranking.split_exact(ids(spark, 0), "row_id").count() == 0
 
 
 def test_grouped_samples_are_exact_per_group(spark):

@@ -125,3 +125,20 @@ def test_fitted_polynomial_predicts_like_numpy(spark):
     for r in got[:50]:
         assert r["p"] == pytest.approx(np.polynomial.polynomial.polyval(r["d"], raw), rel=1e-7)
     assert np.allclose(polynomial.raw_coefficients(coefs), raw, rtol=1e-5, atol=1e-9)
+
+
+def test_many_groups_with_null_keys_keep_their_own_fits(spark, monkeypatch):
+    """Few rows may wait and few factors be held, over two keys that may be null."""
+    monkeypatch.setattr(regression, "MAX_FACTORS", 3)
+    rng = np.random.default_rng(8)
+    rows = []
+    for a in ("x", "y", None):
+        for b in (1, None, 3, 4):
+            slope = float(rng.integers(1, 9))
+            rows += [(a, b, x, 2.0 + slope * x, slope) for x in rng.normal(size=9).tolist()]
+    df = spark.createDataFrame(rows, "a string, b int, x double, y double, slope double").repartition(3)
+    factors = regression.qr_factor(df, ["x", "y"], ["a", "b"], chunk_rows=5)
+    got = {(r["a"], r["b"]): (r["coefficients"], r["n_rows"]) for r in regression.solve_factors(factors, ["a", "b"], 3).collect()}
+    assert len(got) == 12
+    for a, b, _, _, slope in rows:
+        assert np.allclose(got[a, b][0], [2.0, slope]) and got[a, b][1] == 9

@@ -1,50 +1,312 @@
-"""Exact k-nearest neighbours on flat coordinates as a widening grid equi-join.
+"""Exact k-nearest neighbours on flat coordinates, region by region.
 
 A cross join is quadratic and locality-sensitive hashing is approximate. Here
-each query point is copied to the 3 x 3 block of grid cells around it and
-equi-joined with the candidates of those cells; the k best by
-``(distance, candidate id)`` are kept with a ``row_number`` filter, which Spark
-plans as ``WindowGroupLimit`` (a local top-k before the shuffle). A point's
-list is exact once its k-th distance is below the cell side ``s``: anything
-outside the block is at least ``s`` away. Unsettled points go to the next
-round with ``s`` doubled; each round is checkpointed to cut lineage. Once
-``s`` exceeds a group's extent the block holds the whole group, so the loop
-ends.
+space is halved again and again until every region holds a few thousand
+candidates, however dense a spot is, and each region is searched by one task:
+
+1. every query point finds its k nearest candidates of its own region; the
+   farthest of them is the most that its true neighbours can be away;
+2. where that reach crosses into other regions, the point visits them, and the
+   candidates found there become members of the point's own region too;
+3. every region is searched once more with all its members.
 
 Two exact reductions keep hot spots cheap (an apartment block puts many rows
 at one point, and one point may hold a large share of the rows):
 
 * candidates: of the rows sharing one point only the k with the lowest ids can
-  ever be chosen, so only those enter the join;
+  ever be chosen, so only those take part;
 * queries: rows sharing a point share the answer, so each distinct point is
   searched once and the lists are joined back to rows at the end.
+
+A region with very many query points is dealt out over several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vireo.functions.columns import finite
 from vireo.session import cut_lineage
 
-# Cells around a point's own cell that its 3 x 3 block covers.
-_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+#: Candidates of a region, or eight times k if that is more; query points that one task searches.
+REGION_ROWS = 1000
+TASK_POINTS = 20_000
+
+#: Most regions, which bounds the table of regions that every task gets (3 MB), and points sampled for each.
+MAX_REGIONS = 1 << 16
+_SAMPLED = 32
+
+#: Distances that a search holds at once.
+_DISTANCES = 1 << 21
+
+_CELL = ["region", "shard"]
+
+
+def _halving(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The axis and place of each cut; the halves of region ``n`` are ``2 n`` and ``2 n + 1``."""
+    axis, place = np.zeros(1 << depth, dtype=np.int8), np.zeros(1 << depth)
+    parts = {1: points}
+    for node in range(1, 1 << depth):
+        part = parts.pop(node)
+        if len(part):
+            axis[node] = np.argmax(np.ptp(part, axis=0))
+            values = np.sort(part[:, axis[node]])
+            place[node] = values[len(values) // 2]
+            if place[node] == values[-1] > values[0]:
+                # Both halves get points even where most share one coordinate.
+                place[node] = values[np.searchsorted(values, values[-1]) - 1]
+        right = part[:, axis[node]] > place[node]
+        parts[2 * node], parts[2 * node + 1] = part[~right], part[right]
+    return axis, place
+
+
+@dataclass
+class Regions:
+    """Regions of space: how to find a point's region, and what each one holds."""
+
+    axis: np.ndarray
+    place: np.ndarray
+    number: np.ndarray
+    boxes: np.ndarray
+    shards: np.ndarray
+
+    def of(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The region of each point."""
+        node = np.ones(len(x), dtype=np.int64)
+        while len(node) and node[0] < len(self.axis):
+            node = 2 * node + (np.where(self.axis[node] == 0, x, y) > self.place[node])
+        return self.number[node - len(self.axis)]
+
+    def shard(self, x: np.ndarray, y: np.ndarray, region: np.ndarray) -> np.ndarray:
+        """The task of a region that searches each point."""
+        spread = (x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (y.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+        return ((spread >> np.uint64(33)).astype(np.int64) % self.shards[region]).astype(np.int64)
+
+    def within(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every pair of a point and a region no farther away than its reach, and how far that is."""
+        x0, x1, y0, y1 = self.boxes.T
+        # Regions out of reach of all points are left out first.
+        far = reach.max()
+        near = np.flatnonzero((x0 <= x.max() + far) & (x1 >= x.min() - far) & (y0 <= y.max() + far) & (y1 >= y.min() - far))
+        found = []
+        step = max(1, _DISTANCES // max(1, len(near)))
+        for i in range(0, len(x), step):
+            px, py = x[i : i + step, None], y[i : i + step, None]
+            dx = np.maximum(np.maximum(x0[near] - px, px - x1[near]), 0)
+            dy = np.maximum(np.maximum(y0[near] - py, py - y1[near]), 0)
+            away = np.sqrt(dx * dx + dy * dy)
+            # Rounding must not hide a candidate at exactly the reach.
+            point, region = np.nonzero(away <= reach[i : i + step, None] * (1 + 1e-12))
+            found.append((point + i, near[region], away[point, region]))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _merged(counts: np.ndarray, least: int) -> np.ndarray:
+    """For each of the smallest regions the one it belongs to, so that all have ``least`` candidates."""
+    total = np.concatenate((np.zeros(len(counts), dtype=np.int64), counts))
+    for node in range(len(counts) - 1, 0, -1):
+        total[node] = total[2 * node] + total[2 * node + 1]
+    node = np.ones(len(counts), dtype=np.int64)
+    for level in range(len(counts).bit_length() - 2, -1, -1):
+        below = (np.arange(len(counts)) + len(counts)) >> level
+        halves = np.minimum(total[below], total[below ^ 1]) >= least
+        node = np.where((node == below >> 1) & halves, below, node)
+    return node
+
+
+def _regions(points: DataFrame, candidates: DataFrame, k: int) -> Regions:
+    rows = candidates.count()
+    if rows < k:
+        raise ValueError(f"fewer than {k} rows with coordinates to choose neighbours from")
+    depth = min(MAX_REGIONS, max(1, rows // max(REGION_ROWS, 8 * k))).bit_length() - 1
+    wanted = _SAMPLED << depth
+    sampled = candidates.select("cx", "cy")
+    if rows > wanted:
+        sampled = sampled.sample(min(1.0, wanted / rows), seed=1)
+    axis, place = _halving(sampled.toPandas().to_numpy(dtype=float).reshape(-1, 2) if depth else np.zeros((0, 2)), depth)
+    leaves = 1 << depth
+    whole = Regions(axis, place, np.arange(leaves), np.zeros((leaves, 4)), np.ones(leaves, dtype=np.int64))
+
+    @F.pandas_udf("long")
+    def leaf(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(whole.of(x.to_numpy(), y.to_numpy()))
+
+    # One row per region.
+    held = (
+        candidates.groupBy(leaf("cx", "cy").alias("leaf"))
+        .agg(F.count(F.lit(1)), F.min("cx"), F.max("cx"), F.min("cy"), F.max("cy"))
+        .toPandas()
+        .to_numpy(dtype=float)
+    )
+    asked = points.groupBy(leaf("qx", "qy").alias("leaf")).agg(F.count(F.lit(1))).toPandas().to_numpy(dtype=np.int64)
+    at = held[:, 0].astype(int)
+    counts = np.zeros(leaves, dtype=np.int64)
+    counts[at] = held[:, 1]
+    nodes, number = np.unique(_merged(counts, k), return_inverse=True)
+    boxes = np.tile([np.inf, -np.inf, np.inf, -np.inf], (len(nodes), 1))
+    for column, bound in enumerate((np.minimum, np.maximum, np.minimum, np.maximum)):
+        bound.at(boxes[:, column], number[at], held[:, 2 + column])
+    queries = np.zeros(len(nodes), dtype=np.int64)
+    np.add.at(queries, number[asked[:, 0]], asked[:, 1])
+    return Regions(axis, place, number, boxes, np.maximum(1, -(-queries // TASK_POINTS)))
+
+
+def nearest(
+    qx: np.ndarray, qy: np.ndarray, cx: np.ndarray, cy: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The k nearest candidates of each query point: positions of both, and distances.
+
+    Pairs are in order of the query point, then the distance, then the
+    candidate's position, which also decides between equal distances.
+    """
+    k = min(k, len(cx))
+    step = max(1, _DISTANCES // max(1, len(cx)))
+    for i in range(0, len(qx) if k else 0, step):
+        dx, dy = qx[i : i + step, None] - cx, qy[i : i + step, None] - cy
+        away = np.sqrt(dx * dx + dy * dy)
+        limit = np.partition(away, k - 1, axis=1)[:, k - 1]
+        query, candidate = np.nonzero(away <= limit[:, None])
+        distance = away[query, candidate]
+        order = np.lexsort((candidate, distance, query))
+        first = np.searchsorted(query, np.arange(len(limit)))
+        order = order[np.arange(len(order)) - first[query] < k]
+        yield query[order] + i, candidate[order], distance[order]
+
+
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table.column(name).to_numpy() for name in names]
+
+
+def _table(**columns: np.ndarray) -> pa.Table:
+    return pa.table({name: pa.array(values) for name, values in columns.items()})
+
 
-# A list settles when its k-th distance is below the cell side by this margin,
-# which absorbs rounding in the cell assignment ``floor(x / s)``.
-_SETTLE_MARGIN = 1e-6
+def _joined(parts: list[tuple], width: int) -> list[np.ndarray]:
+    return [np.concatenate(part) for part in zip(*parts)] if parts else [np.zeros(0, dtype=np.int64)] * width
 
-# Smallest start level: cells down to 2**-10 of the average-density side.
-_MIN_LEVEL = -10
+
+def _visits(points: DataFrame, candidates: DataFrame, regions: Broadcast, k: int) -> DataFrame:
+    """Points whose neighbours may lie in other regions, with the region to visit.
+
+    ``home`` and ``home_shard`` are the point's own cell, and ``gap`` is how
+    far the other region is away, as a share of the point's reach.
+    """
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        x, y, weight, home, shard = _columns(left, "qx", "qy", "weight", *_CELL)
+        if len(x):
+            reach = np.concatenate([d.reshape(-1, k)[:, -1] for _, _, d in nearest(x, y, *_columns(right, "cx", "cy"), k)])
+            at, region, away = regions.value.within(x, y, reach)
+            at, region, away = (part[region != home[0]] for part in (at, region, away))
+        else:
+            at, region, away, reach = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0), np.ones(0)
+        far = reach[at]
+        return _table(
+            home=home[at], home_shard=shard[at], qx=x[at], qy=y[at], weight=weight[at], reach=far,
+            gap=np.divide(away, far, out=np.zeros(len(far)), where=far > 0),
+            region=region, shard=regions.value.shard(x[at], y[at], region),
+        )
+
+    schema = "home long, home_shard long, qx double, qy double, weight long, reach double, gap double, region long, shard long"
+    return points.groupBy(*_CELL).cogroup(candidates.groupBy(*_CELL)).applyInArrow(search, schema)
+
+
+def _without_slight_visits(visits: DataFrame, rows: float) -> DataFrame:
+    """Leave out visits that touch a region from afar, as long as they concern no more than ``rows`` rows.
+
+    At a gap of one half or more, the farthest neighbour of the list found
+    without the visit is at most twice as far as the true one.
+    """
+    visits = cut_lineage(visits, "visits")
+    slight = visits.where("gap >= 0.5").groupBy(F.floor(F.col("gap") * 1000).alias("step")).agg(F.sum("weight").alias("n"))
+    spared = 1001
+    for step, n in sorted(slight.collect(), reverse=True):
+        rows -= n
+        if rows < 0:
+            break
+        spared = step
+    return visits.where(F.floor(F.col("gap") * 1000) < spared)
+
+
+def neighborhoods(
+    points: DataFrame, candidates: DataFrame, k: int, approx_share: float = 0.0
+) -> tuple[DataFrame, DataFrame]:
+    """Deal points and candidates out into cells that can each be searched on their own.
+
+    ``points`` has distinct ``qx``, ``qy`` and ``weight``, the rows at that
+    point; ``candidates`` has ``cid``, ``cx`` and ``cy``. Both come back with
+    ``region`` and ``shard``, the candidates once for each cell whose points
+    may need them: the k nearest of every point are in its cell.
+    """
+    regions = candidates.sparkSession.sparkContext.broadcast(_regions(points, candidates, k))
+
+    @F.pandas_udf("long")
+    def region(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(regions.value.of(x.to_numpy(), y.to_numpy()))
+
+    @F.pandas_udf("long")
+    def shard(x: pd.Series, y: pd.Series, at: pd.Series) -> pd.Series:
+        return pd.Series(regions.value.shard(x.to_numpy(copy=True), y.to_numpy(copy=True), at.to_numpy()))
+
+    @F.pandas_udf("long")
+    def last_shard(at: pd.Series) -> pd.Series:
+        return pd.Series(regions.value.shards[at.to_numpy()] - 1)
+
+    points = points.withColumn("region", region("qx", "qy")).withColumn("shard", shard("qx", "qy", "region"))
+    own = candidates.withColumn("region", region("cx", "cy")).withColumn(
+        "shard", F.explode(F.sequence(F.lit(0).cast("long"), last_shard("region")))
+    )
+    points, own = cut_lineage(points, "points"), cut_lineage(own, "candidates")
+    visits = _visits(points, own, regions, k)
+    if approx_share > 0:
+        visits = _without_slight_visits(visits, approx_share * (points.agg(F.sum("weight")).first()[0] or 0))
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("cid")
+        x, y, reach, home, shard = _columns(left, "qx", "qy", "reach", "home", "home_shard")
+        cid, cx, cy = _columns(right, "cid", "cx", "cy")
+        found = []
+        for query, candidate, distance in nearest(x, y, cx, cy, k):
+            near = distance <= reach[query]
+            query, candidate = query[near], candidate[near]
+            found.append(np.unique(np.stack((home[query], shard[query], candidate), axis=1), axis=0))
+        home, shard, at = np.unique(np.concatenate(found), axis=0).T if found else np.zeros((3, 0), dtype=np.int64)
+        return _table(cid=cid[at], cx=cx[at], cy=cy[at], region=home, shard=shard)
+
+    schema = "cid long, cx double, cy double, region long, shard long"
+    more = visits.groupBy(*_CELL).cogroup(own.groupBy(*_CELL)).applyInArrow(search, schema).distinct()
+    return points, own.unionByName(more)
 
 
 def _points(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.where(finite(x) & finite(y))
 
 
+def _flat(c: str, name: str) -> Column:
+    # Adding zero turns -0.0 into 0.0, which is the same place.
+    return (F.col(c).cast("double") + F.lit(0.0)).alias(name)
+
+
+def lowest_ids(df: DataFrame, k: int, candidate_id: str, x: str, y: str) -> DataFrame:
+    """``cid``, ``cx``, ``cy`` of the k rows with the lowest ids at each point; no other can be chosen."""
+    at_point = Window.partitionBy("cx", "cy").orderBy("cid")
+    rows = _points(df, x, y).select(F.col(candidate_id).cast("long").alias("cid"), _flat(x, "cx"), _flat(y, "cy"))
+    return rows.withColumn("n", F.row_number().over(at_point)).where(F.col("n") <= k).drop("n")
+
+
+def distinct_points(df: DataFrame, x: str, y: str) -> DataFrame:
+    """``qx``, ``qy`` and ``weight``, the number of rows, of each distinct point."""
+    return _points(df, x, y).groupBy(_flat(x, "qx"), _flat(y, "qy")).agg(F.count(F.lit(1)).alias("weight"))
+
+
 def knn_lists(
     queries: DataFrame,
     candidates: DataFrame,
@@ -52,217 +314,33 @@ def knn_lists(
     candidate_id: str = "sale_id",
     x: str = "lat",
     y: str = "long",
-    by: Sequence[str] = (),
-    points_per_cell: float | None = None,
     approx_share: float = 0.0,
 ) -> DataFrame:
     """For every distinct query point, its k nearest candidate rows.
 
-    Output: ``by``, ``_qx``, ``_qy``, ``rank`` (1..k), ``neighbor_id``,
-    ``distance``, ordered within a point by ``(distance, neighbor_id)``.
-    Fails when a group has fewer than k candidates with finite coordinates.
+    Output: ``_qx``, ``_qy``, ``rank`` (1..k), ``neighbor_id``, ``distance``,
+    ordered within a point by ``(distance, neighbor_id)``. Fails when there are
+    fewer than k candidates with finite coordinates.
 
-    With ``approx_share > 0`` a point whose block holds k candidates but whose
-    k-th distance ``d`` is between ``s`` and ``2 s`` may keep its list: every
-    point outside the block is at least ``s`` away, so the exact k-th
-    distance is at least ``s`` and ``d`` is within twice it. Such lists are
-    accepted while the query rows they cover stay within ``approx_share`` of
-    all query rows; the rest are searched exactly.
+    With ``approx_share > 0``, up to that share of the query rows may get an
+    imperfect list, whose k-th distance is at most twice the exact one.
     """
-    by = list(by)
     if k < 1:
         raise ValueError("k must be at least 1")
-    cand = _points(candidates, x, y).select(
-        *by, F.col(candidate_id).alias("_cid"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
-    )
-    # Only the k lowest ids at one point can be chosen by any query.
-    w_point = Window.partitionBy(*by, "_x", "_y").orderBy("_cid")
-    cand = cand.withColumn("_n", F.row_number().over(w_point)).where(F.col("_n") <= k).drop("_n")
-    cand = cut_lineage(cand, "knn-candidates")
-
-    stats = cand.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min("_x").alias("_x0"),
-        F.max("_x").alias("_x1"),
-        F.min("_y").alias("_y0"),
-        F.max("_y").alias("_y1"),
-    )
-    if by:
-        too_few = stats.where(F.col("_rows") < k).limit(1).count() > 0
-    else:
-        first = stats.first()
-        too_few = first is None or first["_rows"] < k
-    if too_few:
-        raise ValueError(f"fewer than {k} rows with coordinates to choose neighbours from")
-    target = points_per_cell if points_per_cell is not None else max(1.0, k / 2.0)
-    extent = F.greatest(F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0"))
-    area = (F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0"))
-    s0 = F.sqrt(F.greatest(area, extent * extent * 1e-6) * F.lit(target) / F.col("_rows"))
-    # One row per group: recomputed from the materialised candidates when used.
-    box = ["_x0", "_x1", "_y0", "_y1"]
-    groups = stats.select(*by, F.greatest(s0, F.lit(1e-9)).alias("_s0"), *box)
-    if not by:
-        # A single group: its few numbers become literals instead of a join.
-        row = groups.first()
-        single = {c: F.lit(float(row[c])) for c in ["_s0", *box]}
-
-    def with_group(df: DataFrame) -> DataFrame:
-        return df.join(groups, by) if by else df.withColumns(single)
-
-    # Density-adapted start: a point in a coarse cell holding c candidates
-    # starts at a cell side of about s0 * sqrt(target / c), a power of two
-    # times s0, so dense areas are searched with small cells and sparse ones
-    # with large cells, and the pairs per point stay near 9 * target.
-    coarse = with_group(cand).select(
-        *by,
-        F.floor(F.col("_x") / F.col("_s0")).alias("_gx"),
-        F.floor(F.col("_y") / F.col("_s0")).alias("_gy"),
-    ).groupBy(*by, "_gx", "_gy").agg(F.count(F.lit(1)).alias("_density"))
-    points = (
-        _points(queries, x, y)
-        .select(*by, F.col(x).cast("double").alias("_qx"), F.col(y).cast("double").alias("_qy"))
-        .groupBy(*by, "_qx", "_qy")
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    points = with_group(points).withColumns(
-        {
-            "_gx": F.floor(F.col("_qx") / F.col("_s0")),
-            "_gy": F.floor(F.col("_qy") / F.col("_s0")),
-        }
-    )
-    # Once the cell side exceeds the way from a point to the farthest edge of
-    # the candidates' box, the cells around the point hold every candidate.
-    # That also holds for points outside the box.
-    farthest = F.greatest(
-        F.abs(F.col("_qx") - F.col("_x0")),
-        F.abs(F.col("_qx") - F.col("_x1")),
-        F.abs(F.col("_qy") - F.col("_y0")),
-        F.abs(F.col("_qy") - F.col("_y1")),
-    )
-    start_level = F.least(
-        F.lit(0),
-        F.greatest(
-            F.lit(_MIN_LEVEL),
-            F.round(F.log2(F.sqrt(F.lit(target) / F.greatest(F.col("_density"), F.lit(1))))).cast("int"),
-        ),
-    )
-    pending = cut_lineage(
-        points.join(coarse, [*by, "_gx", "_gy"], "left")
-        .withColumn("_density", F.coalesce("_density", F.lit(0)))
-        .select(*by, "_qx", "_qy", "_w", "_s0", farthest.alias("_extent"), start_level.alias("_lvl")),
-        "knn-pending",
-    )
-    budget = 0.0
-    if approx_share > 0:
-        budget = approx_share * float(pending.agg(F.sum("_w")).first()[0] or 0)
-
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
-    cand_groups = with_group(cand)
-    settled = []
-    cached = []
-    levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
-    while levels:
-        side = F.col("_s0") * F.pow(F.lit(2.0), F.col("_lvl").cast("double"))
-        q = (
-            pending.withColumn("_s", side)
-            .withColumn("_o", F.explode(offsets))
-            .select(
-                *by,
-                "_qx",
-                "_qy",
-                "_w",
-                "_lvl",
-                "_s",
-                "_extent",
-                (F.floor(F.col("_qx") / F.col("_s")) + F.col("_o.dx")).alias("_cx"),
-                (F.floor(F.col("_qy") / F.col("_s")) + F.col("_o.dy")).alias("_cy"),
-            )
-        )
-        # Candidates are bucketed only at the cell sides in use this round.
-        c = (
-            cand_groups.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels])))
-            .withColumn("_s", side)
-            .select(
-                *by,
-                "_lvl",
-                "_cid",
-                "_x",
-                "_y",
-                F.floor(F.col("_x") / F.col("_s")).alias("_cx"),
-                F.floor(F.col("_y") / F.col("_s")).alias("_cy"),
-            )
-        )
-        pairs = q.join(c, [*by, "_lvl", "_cx", "_cy"]).withColumn(
-            "distance",
-            F.sqrt(
-                (F.col("_qx") - F.col("_x")) * (F.col("_qx") - F.col("_x"))
-                + (F.col("_qy") - F.col("_y")) * (F.col("_qy") - F.col("_y"))
-            ),
-        )
-        # A list settles only if its k-th distance is below s (or the block
-        # holds every candidate), so farther candidates cannot be part of
-        # a settled list: drop them before ranking. About a third of the
-        # block's area lies within s.
-        reach = 2.0 if budget > 0 else 1.0
-        pairs = pairs.where(
-            (F.col("distance") < F.col("_s") * (reach * (1 - _SETTLE_MARGIN))) | (F.col("_s") > F.col("_extent"))
-        )
-        w_best = Window.partitionBy(*by, "_qx", "_qy").orderBy("distance", "_cid")
-        best = pairs.withColumn("rank", F.row_number().over(w_best)).where(F.col("rank") <= k)
-        w_point_all = Window.partitionBy(*by, "_qx", "_qy")
-        # Kept for this round's two uses; its lineage starts at the pending
-        # points written last round, so a lost block is cheap to recompute.
-        judged = (
-            best.withColumns(
-                {
-                    "_cnt": F.count(F.lit(1)).over(w_point_all),
-                    "_far": F.max("distance").over(w_point_all),
-                }
-            ).withColumn(
-                "_ok",
-                ((F.col("_cnt") == k) & (F.col("_far") < F.col("_s") * (1 - _SETTLE_MARGIN)))
-                | (F.col("_s") > F.col("_extent")),
-            )
-            .persist()
-        )
-        cached.append(judged)
-        if budget > 0:
-            near = (~F.col("_ok")) & (F.col("_cnt") == k) & (F.col("_far") <= 2 * F.col("_s") * (1 - _SETTLE_MARGIN))
-            near_rows = judged.where(near & (F.col("rank") == 1)).agg(F.sum("_w")).first()[0] or 0
-            if 0 < near_rows <= budget:
-                budget -= near_rows
-                judged = judged.withColumn("_ok", F.col("_ok") | near).persist()
-                cached.append(judged)
-        settled.append(
-            judged.where("_ok").select(
-                *by, "_qx", "_qy", F.col("rank").cast("int").alias("rank"), F.col("_cid").alias("neighbor_id"), "distance"
-            )
-        )
-        # Points with no candidate in their block do not appear in ``judged``.
-        done = judged.where("_ok").select(*by, "_qx", "_qy").distinct()
-        # An unsettled point saw ``_cnt`` candidates within s; about
-        # sqrt(k / _cnt) times that radius holds k, so it jumps straight to
-        # that cell side (at least doubling) instead of doubling each round.
-        seen = judged.where(~F.col("_ok") & (F.col("rank") == 1)).select(*by, "_qx", "_qy", "_cnt")
-        step = F.greatest(
-            F.lit(1),
-            F.ceil(F.log2(F.lit(1.25) * F.sqrt(F.lit(float(k)) / F.greatest(F.coalesce("_cnt", F.lit(0)).cast("double"), F.lit(0.5))))),
-        ).cast("int")
-        pending = cut_lineage(
-            pending.join(done, [*by, "_qx", "_qy"], "left_anti")
-            .join(seen, [*by, "_qx", "_qy"], "left")
-            .withColumn("_lvl", F.col("_lvl") + step)
-            .drop("_cnt"),
-            "knn-pending",
-        )
-        levels = sorted(r["_lvl"] for r in pending.select("_lvl").distinct().collect())
-    out = settled[0]
-    for extra in settled[1:]:
-        out = out.unionByName(extra)
-    out = cut_lineage(out, "knn-lists")
-    for df in cached:
-        df.unpersist()
-    return out
+    points = cut_lineage(distinct_points(queries, x, y), "knn-points")
+    lowest = cut_lineage(lowest_ids(candidates, k, candidate_id, x, y), "knn-candidates")
+    points, members = neighborhoods(points, lowest, k, approx_share)
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("cid")
+        qx, qy = _columns(left, "qx", "qy")
+        cid, cx, cy = _columns(right, "cid", "cx", "cy")
+        query, candidate, distance = _joined(list(nearest(qx, qy, cx, cy, k)), 3)
+        rank = (np.arange(len(query)) % k + 1).astype(np.int32)
+        return _table(_qx=qx[query], _qy=qy[query], rank=rank, neighbor_id=cid[candidate], distance=distance.astype(float))
+
+    schema = "_qx double, _qy double, rank int, neighbor_id long, distance double"
+    return cut_lineage(points.groupBy(*_CELL).cogroup(members.groupBy(*_CELL)).applyInArrow(search, schema), "knn-lists")
 
 
 def knn_join(
@@ -273,20 +351,18 @@ def knn_join(
     candidate_id: str = "sale_id",
     x: str = "lat",
     y: str = "long",
-    by: Sequence[str] = (),
     approx_share: float = 0.0,
 ) -> DataFrame:
-    """One row per (query row, rank): ``by``, ``query_id``, ``rank``, ``neighbor_id``, ``distance``.
+    """One row per (query row, rank): ``query_id``, ``rank``, ``neighbor_id``, ``distance``.
 
     Query rows without finite coordinates get no rows. A query row at a point
     shared by more than k candidates may not be in its own list.
     """
-    by = list(by)
-    lists = knn_lists(queries, candidates, k, candidate_id, x, y, by, approx_share=approx_share)
+    lists = knn_lists(queries, candidates, k, candidate_id, x, y, approx_share)
     rows = _points(queries, x, y).select(
-        *by, F.col(query_id), F.col(x).cast("double").alias("_qx"), F.col(y).cast("double").alias("_qy")
+        F.col(query_id), _flat(x, "_qx"), _flat(y, "_qy")
     )
-    return rows.join(lists, [*by, "_qx", "_qy"]).select(*by, query_id, "rank", "neighbor_id", "distance")
+    return rows.join(lists, ["_qx", "_qy"]).select(query_id, "rank", "neighbor_id", "distance")
 
 
 def neighbor_means(
@@ -298,7 +374,6 @@ def neighbor_means(
     candidate_id: str = "sale_id",
     x: str = "lat",
     y: str = "long",
-    by: Sequence[str] = (),
     suffix: str = "_closest15",
 ) -> DataFrame:
     """``queries`` with ``<feature><suffix>``: each feature's mean over the k nearest candidates.
@@ -307,12 +382,11 @@ def neighbor_means(
     coordinates. Means are computed once per distinct point and joined back,
     so every query row is kept exactly once.
     """
-    by = list(by)
-    lists = knn_lists(queries, candidates, k, candidate_id, x, y, by)
-    values = candidates.select(*by, F.col(candidate_id).alias("neighbor_id"), *features)
+    lists = knn_lists(queries, candidates, k, candidate_id, x, y)
+    values = candidates.select(F.col(candidate_id).alias("neighbor_id"), *features)
     per_point = (
-        lists.join(values, [*by, "neighbor_id"])
-        .groupBy(*by, "_qx", "_qy")
+        lists.join(values, "neighbor_id")
+        .groupBy("_qx", "_qy")
         .agg(
             *[
                 F.when(F.count(f) == F.count(F.lit(1)), F.avg(F.col(f).cast("double"))).alias(f"{f}{suffix}")
@@ -320,8 +394,8 @@ def neighbor_means(
             ]
         )
     )
-    keyed = queries.withColumns({"_qx": F.col(x).cast("double"), "_qy": F.col(y).cast("double")})
-    return keyed.join(per_point, [*by, "_qx", "_qy"], "left").drop("_qx", "_qy")
+    keyed = queries.withColumns({"_qx": _flat(x, "_qx"), "_qy": _flat(y, "_qy")})
+    return keyed.join(per_point, ["_qx", "_qy"], "left").drop("_qx", "_qy")
 
 
 def neighbor_summary(
@@ -343,6 +417,6 @@ def neighbor_summary(
         .agg(F.avg("_v").alias("mean_value"), F.max("distance").alias("max_distance"))
     )
     rows = _points(queries, x, y).select(
-        query_id, F.col(x).cast("double").alias("_qx"), F.col(y).cast("double").alias("_qy")
+        query_id, _flat(x, "_qx"), _flat(y, "_qy")
     )
     return rows.join(per_point, ["_qx", "_qy"]).select(query_id, "mean_value", "max_distance")

@@ -4,30 +4,137 @@
 row's place in the shuffle is its MD5 key, so ``floor(p / 100 * n)`` rows are
 taken exactly and the same rows are taken on any cluster.
 
-A global rank would need one task to see every row. Instead the leading hex
-digits of the key put each row in a bucket; bucket counts (a small aggregate)
-give each bucket's offset, rows in buckets wholly before the cut are in, rows
-wholly after are out, and only the one bucket that straddles the cut is
-ranked, by a window over that bucket alone. MD5 is uniform, so buckets are
-even and no bucket can hold a hot key.
+A global rank would need one task to see every row. But MD5 is uniform, so the
+last row taken lies close to ``p`` per cent of the key space. One scan of the
+row ids counts the keys below that point and keeps the few around it; their
+order gives the exact key at the cut, and one filter then marks the rows. Any
+number of draws share the scan.
+
+Splits within groups, whose number is not known, count keys by their leading
+digits instead and rank only the rows that share those of the cut.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from hashlib import md5
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vireo.functions.columns import hash_key
+from vireo.session import cut_lineage
 
+#: How far around its expected place a cut is looked for at first, in standard deviations.
+DEVIATIONS = 6.0
 
-def bucket_digits(rows_per_group: int, target: int = 2000, max_digits: int = 7) -> int:
-    """Hex digits of the bucket prefix so that a bucket holds about ``target`` rows."""
-    if rows_per_group <= target:
-        return 1
-    return max(1, min(max_digits, math.ceil(math.log(rows_per_group / target, 16))))
+
+@dataclass(frozen=True)
+class Cut:
+    """The last key of a draw, as MD5 digest and row id. All digests are above ``b""`` and below ``b"\xff" * 17``."""
+
+    digest: bytes
+    row_id: int = 0
+
+
+def _reach(share: float, rows: int, deviations: float) -> float:
+    """How far around ``share`` of the key space the cut of ``rows`` rows is looked for."""
+    return deviations * (math.sqrt(share * (1 - share) / max(rows, 1)) + 1 / max(rows, 1))
+
+
+def find_cuts(
+    ids: DataFrame, row_id: str, draws: Sequence[tuple[str, float]], deviations: float = DEVIATIONS
+) -> list[Cut]:
+    """The cut of every draw: the key of its last row in shuffle order.
+
+    A draw is a seed text and a percentage. Its rows are the first
+    ``floor(percentage / 100 * n)`` by the MD5 of ``'seed:row_id'``, then
+    ``row_id``. Reads ``ids`` once; only draws whose cut is missed, one in
+    hundreds of millions, are looked for again in a wider range.
+    """
+    texts = ids.select(
+        F.col(row_id).cast("long").alias("row_id"),
+        F.coalesce(F.concat(F.lit(":"), F.col(row_id).cast("string")), F.lit("")).cast("binary").alias("text"),
+    )
+    shares = [percent / 100 for _, percent in draws]
+    middles = [min(int(share * 2**64), 2**64 - 1) for share in shares]
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = 0
+        below = [0] * len(draws)
+        kept: list[list[pa.RecordBatch]] = [[] for _ in draws]
+        for batch in batches:
+            named = batch.column(1).to_pylist()
+            rows += len(named)
+            for i, (seed, _) in enumerate(draws):
+                start = seed.encode()
+                digests = b"".join([md5(start + text).digest() for text in named])
+                key, middle = np.frombuffer(digests, dtype=">u8")[::2].astype(np.uint64), np.uint64(middles[i])
+                under = key < middle
+                below[i] += int(under.sum())
+                away = np.where(under, middle - key, key - middle) / 2.0**64
+                near = np.flatnonzero(away <= _reach(shares[i], rows, deviations))
+                # The range narrows with every batch, so about the square root of all rows is kept.
+                own = [digests[16 * n : 16 * n + 16] for n in near.tolist()]
+                kept[i].append(_near_cut(i, away[near], under[near], own, batch.column(0).take(pa.array(near))))
+        for i, parts in enumerate(kept):
+            yield _near_cut(i, [None], [None], [None], [None], rows, below[i])
+            yield from parts
+
+    scanned = cut_lineage(
+        texts.mapInArrow(around, "draw int, away double, under boolean, digest binary, row_id long, n long, below long"), "cuts"
+    )
+    # One row per draw.
+    totals = {r["draw"]: r for r in scanned.where("digest is null").groupBy("draw").agg(F.sum("n").alias("n"), F.sum("below").alias("below")).collect()}
+    cuts: dict[int, Cut] = {}
+    wanted = []
+    for i, share in enumerate(shares):
+        n = totals[i]["n"] if i in totals else 0
+        take = math.floor(share * float(n))
+        if take in (0, n):
+            cuts[i] = Cut(b"" if take == 0 else b"\xff" * 17)
+        else:
+            wanted.append((i, _reach(share, n, deviations), take - totals[i]["below"]))
+    if wanted:
+        targets = ids.sparkSession.createDataFrame(wanted, "draw int, reach double, place long")
+        near = scanned.where("digest is not null").join(F.broadcast(targets), "draw").where("away <= reach")
+        # About the square root of the rows of a draw.
+        by_draw = Window.partitionBy("draw")
+        placed = near.withColumn("own", F.row_number().over(by_draw.orderBy("digest", F.asc_nulls_first("row_id")))).withColumn(
+            "lower", F.count_if("under").over(by_draw)
+        )
+        for r in placed.where("own - lower = place").select("draw", "digest", "row_id").collect():
+            cuts[r["draw"]] = Cut(bytes(r["digest"]), r["row_id"])
+    missed = [i for i in range(len(draws)) if i not in cuts]
+    if missed:
+        cuts |= dict(zip(missed, find_cuts(ids, row_id, [draws[i] for i in missed], deviations * 8)))
+    return [cuts[i] for i in range(len(draws))]
+
+
+def _near_cut(draw, away, under, digests, row_ids, n=None, below=None) -> pa.RecordBatch:
+    size = len(digests)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([draw] * size, pa.int32()),
+            pa.array(away, pa.float64()),
+            pa.array(under, pa.bool_()),
+            pa.array(digests, pa.binary()),
+            row_ids if isinstance(row_ids, pa.Array) else pa.array(row_ids, pa.int64()),
+            pa.array([n] * size, pa.int64()),
+            pa.array([below] * size, pa.int64()),
+        ],
+        ["draw", "away", "under", "digest", "row_id", "n", "below"],
+    )
+
+
+def up_to(cut: Cut, key: Column, row_id: str) -> Column:
+    """Whether the row with this MD5 key, in hexadecimal, is drawn."""
+    last = F.lit(cut.digest.hex())
+    return (key < last) | ((key == last) & (F.coalesce(F.col(row_id), F.lit(cut.row_id)) <= F.lit(cut.row_id)))
 
 
 def take_by_hash(
@@ -72,46 +179,40 @@ def take_by_hash(
 
 
 def split_exact(
-    df: DataFrame,
-    row_id: str,
-    p: float = 75.0,
-    seed: int = 42,
-    by: Sequence[str] = (),
-    rows_per_group: int | None = None,
-    side: str = "side",
+    df: DataFrame, row_id: str, p: float = 75.0, seed: int = 42, by: Sequence[str] = (), side: str = "side"
 ) -> DataFrame:
     """Seeded split: exactly ``floor(p / 100 * n)`` rows ``'train'``, the rest ``'test'``.
 
-    Rows are ordered by the MD5 of ``'seed:row_id'``, then ``row_id``.
+    Rows are ordered by the MD5 of ``'seed:row_id'``, then ``row_id``. With
+    ``by``, every group is split on its own. ``row_id`` should be unique: rows
+    that repeat it fall on the same side.
     """
     if not 0 <= p <= 100:
         raise ValueError("p must be between 0 and 100")
-    digits = bucket_digits(rows_per_group) if rows_per_group is not None else 3
-    flagged = take_by_hash(df, hash_key([seed], row_id), row_id, p, by=by, digits=digits, flag="_train")
-    return flagged.withColumn(side, F.when(F.col("_train"), "train").otherwise("test")).drop("_train")
+    key = hash_key([seed], row_id)
+    if by:
+        flagged = take_by_hash(df, key, row_id, p, by=by, flag="_train")
+        return flagged.withColumn(side, F.when(F.col("_train"), "train").otherwise("test")).drop("_train")
+    cut = find_cuts(df, row_id, [(str(seed), p)])[0]
+    return df.withColumn(side, F.when(up_to(cut, key, row_id), "train").otherwise("test"))
 
 
 def sample_exact(
-    df: DataFrame,
-    row_id: str,
-    pct: Column | float,
-    trial: Column | int,
-    seed: int = 42,
-    by: Sequence[str] = (),
-    rows_per_group: int | None = None,
+    df: DataFrame, row_id: str, pct: Column | float, trial: Column | int, seed: int = 42, by: Sequence[str] = ()
 ) -> DataFrame:
     """Draw ``floor(pct / 100 * n)`` rows without replacement, per trial.
 
     The order is the MD5 of ``'seed:pct:trial:row_id'``, so every (pct, trial)
     pair gets its own reproducible draw. Rows are drawn, not keys: a repeated
-    house id brings only its drawn rows.
+    house id brings only its drawn rows. With ``by``, ``pct`` and ``trial`` may
+    be columns that are constant within each group.
     """
-    pct_c = pct if isinstance(pct, Column) else F.lit(int(pct))
-    trial_c = trial if isinstance(trial, Column) else F.lit(int(trial))
-    digits = bucket_digits(rows_per_group) if rows_per_group is not None else 3
-    key = hash_key([seed, pct_c, trial_c], row_id)
-    flagged = take_by_hash(df, key, row_id, pct_c, by=by, digits=digits, flag="_drawn")
-    return flagged.where("_drawn").drop("_drawn")
+    if by:
+        pct, trial = (x if isinstance(x, Column) else F.lit(int(x)) for x in (pct, trial))
+        flagged = take_by_hash(df, hash_key([seed, pct, trial], row_id), row_id, pct, by=by, flag="_drawn")
+        return flagged.where("_drawn").drop("_drawn")
+    cut = find_cuts(df, row_id, [(f"{seed}:{int(pct)}:{int(trial)}", pct)])[0]
+    return df.where(up_to(cut, hash_key([seed, int(pct), int(trial)], row_id), row_id))
 
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
@@ -123,8 +224,6 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     sizes (one number per partition) give the offsets. The numbered rows are
     checkpointed first so both passes see the same partitioning.
     """
-    from vireo.session import cut_lineage
-
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = cut_lineage(

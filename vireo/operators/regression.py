@@ -18,8 +18,11 @@ the residual sum, so one factor of a test set scores any number of models.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,74 +35,82 @@ DEFAULT_RCOND = 1e-12
 # Partitions whose factors are merged together before the per-model merge.
 MERGE_FAN_IN = 64
 
+# Factors that a partition holds before it passes them on.
+MAX_FACTORS = 4096
+
+
+def _groups(keys: list[pa.Array], rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal keys side by side, and where each group starts in it."""
+    codes = np.zeros(rows, dtype=np.int64)
+    for key in keys:
+        own = key.dictionary_encode(null_encoding="encode")
+        codes = np.unique(codes * len(own.dictionary) + own.indices.to_numpy(), return_inverse=True)[1]
+    order = np.argsort(codes, kind="stable")
+    return order, np.flatnonzero(np.diff(codes[order], prepend=-1))
+
+
+def add_rows(factor: np.ndarray | None, blocks: list[np.ndarray]) -> np.ndarray:
+    """The square triangular factor of the rows behind ``factor`` and of all blocks."""
+    r = np.linalg.qr(np.vstack(blocks if factor is None else [factor, *blocks]), mode="r")
+    full = np.zeros((r.shape[1], r.shape[1]))
+    full[: len(r)] = r
+    return full
+
 
 def _fold_partitions(by: list[str], width: int, chunk_rows: int):
-    """Build the per-partition fold as a self-contained closure for Python workers."""
+    """Fold the batches of a partition into a factor per group.
+
+    ``chunk_rows`` limits the rows that wait for a factor in all groups
+    together, and ``MAX_FACTORS`` the factors held.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
+        part = context.partitionId() if context is not None else 0
+        factors: dict[tuple, np.ndarray] = {}
+        waiting: dict[tuple, list[np.ndarray]] = {}
+        counts: dict[tuple, int] = {}
+        types: list[pa.DataType] = []
+        held = 0
+
+        def fold_waiting() -> None:
+            for key, blocks in waiting.items():
+                factors[key] = add_rows(factors.get(key), blocks)
+            waiting.clear()
+
+        def result() -> pa.RecordBatch:
+            columns = [pa.array([key[i] for key in factors], type=t) for i, t in enumerate(types)]
+            columns += [
+                pa.array([part] * len(factors), type=pa.int32()),
+                pa.array([r.ravel() for r in factors.values()], type=pa.list_(pa.float64())),
+                pa.array([counts[key] for key in factors], type=pa.int64()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, names=[*by, "_part", "r", "n_rows"])
 
-    def fold(batches):
-        import numpy as np
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        factors: dict = {}
-        pending: dict = {}
-        counts: dict = {}
-
-        def reduce(key):
-            blocks = pending.pop(key)
-            if key in factors:
-                blocks.insert(0, factors[key])
-            r = np.linalg.qr(np.vstack(blocks), mode="r")
-            factors[key] = r
-
-        key_types = {}
         for batch in batches:
-            for k in by:
-                key_types[k] = batch.schema.field(k).type
-            if batch.num_rows == 0:
+            if not batch.num_rows:
                 continue
+            keys = [batch.column(k) for k in by]
+            types = [key.type for key in keys]
             values = np.column_stack(
-                [np.ones(batch.num_rows)]
-                + [batch.column(f"_v{i}").to_numpy(zero_copy_only=False).astype(np.float64) for i in range(width - 1)]
+                [np.ones(batch.num_rows)] + [batch.column(f"_v{i}").to_numpy(zero_copy_only=False) for i in range(width - 1)]
             )
-            if by:
-                keys = list(zip(*[batch.column(k).to_pylist() for k in by]))
-                order = {}
-                for i, k in enumerate(keys):
-                    order.setdefault(k, []).append(i)
-                groups = [(k, np.asarray(ix)) for k, ix in order.items()]
-            else:
-                groups = [((), None)]
-            for key, ix in groups:
-                block = values if ix is None else values[ix]
-                pending.setdefault(key, []).append(block)
-                counts[key] = counts.get(key, 0) + block.shape[0]
-                if sum(b.shape[0] for b in pending[key]) >= chunk_rows:
-                    reduce(key)
-
-        for key in list(pending):
-            reduce(key)
-        if not factors:
-            return
-        arrays, names = [], []
-        for i, k in enumerate(by):
-            arrays.append(pa.array([key[i] for key in factors], type=key_types[k]))
-            names.append(k)
-        flat = []
-        for key in factors:
-            r = factors[key]
-            full = np.zeros((width, width))
-            full[: r.shape[0], :] = r
-            flat.append(full.ravel().tolist())
-        arrays += [
-            pa.array([part] * len(factors), type=pa.int32()),
-            pa.array(flat, type=pa.list_(pa.float64())),
-            pa.array([counts[key] for key in factors], type=pa.int64()),
-        ]
-        names += ["_part", "r", "n_rows"]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+            order, starts = _groups(keys, batch.num_rows)
+            names = zip(*(key.take(pa.array(order[starts])).to_pylist() for key in keys)) if by else [()]
+            for key, block in zip(names, np.split(values[order], starts[1:])):
+                waiting.setdefault(key, []).append(block)
+                counts[key] = counts.get(key, 0) + len(block)
+            held += batch.num_rows
+            if held >= chunk_rows:
+                fold_waiting()
+                held = 0
+                if len(factors) > MAX_FACTORS:
+                    yield result()
+                    factors.clear()
+                    counts.clear()
+        fold_waiting()
+        if factors:
+            yield result()
 
     return fold
 
@@ -125,7 +136,7 @@ def qr_factor(
     df: DataFrame,
     columns: Sequence[str],
     by: Sequence[str] = (),
-    chunk_rows: int = 8192,
+    chunk_rows: int = 65_536,
 ) -> DataFrame:
     """Upper-triangular factor of ``[1, columns...]`` per group, one row per group.
 
@@ -150,20 +161,24 @@ def qr_factor(
         ]
     )
     partial = values.mapInArrow(_fold_partitions(by, width, chunk_rows), part_schema)
+    return merge_factors(partial, by, width)
+
+
+def merge_factors(partial: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """One factor per group from the factors of its parts (``by``, ``_part``, ``r``, ``n_rows``)."""
+    by = list(by)
+    by_fields = [partial.schema[k] for k in by]
     merge = _merge_groups(width)
-    final_schema = T.StructType(by_fields + [T.StructField("r", T.ArrayType(T.DoubleType())), T.StructField("n_rows", T.LongType())])
+    factor = [T.StructField("r", T.ArrayType(T.DoubleType())), T.StructField("n_rows", T.LongType())]
     # First merge within buckets of partitions, so no model ever gathers one
     # factor per partition of a very wide job in a single task.
-    bucketed = partial.withColumn("_bucket", F.col("_part") % MERGE_FAN_IN)
-    level_schema = T.StructType(by_fields + [T.StructField("_bucket", T.IntegerType()), T.StructField("r", T.ArrayType(T.DoubleType())), T.StructField("n_rows", T.LongType())])
-    level1 = bucketed.drop("_part").groupBy(*by, "_bucket").applyInPandas(merge, level_schema)
+    bucketed = partial.withColumn("_bucket", F.col("_part") % MERGE_FAN_IN).drop("_part")
+    level = T.StructType([*by_fields, T.StructField("_bucket", T.IntegerType()), *factor])
+    merged = bucketed.groupBy(*by, "_bucket").applyInPandas(merge, level).drop("_bucket")
     if by:
-        return level1.drop("_bucket").groupBy(*by).applyInPandas(merge, final_schema)
-
-    def merge_all(pdf):
-        return merge(pdf).drop(columns=["_one"])
-
-    return level1.drop("_bucket").withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(merge_all, final_schema)
+        return merged.groupBy(*by).applyInPandas(merge, T.StructType([*by_fields, *factor]))
+    whole = merged.withColumn("_one", F.lit(1)).groupBy("_one")
+    return whole.applyInPandas(lambda pdf: merge(pdf).drop(columns=["_one"]), T.StructType(factor))
 
 
 def fit_linear(
@@ -181,9 +196,14 @@ def fit_linear(
     included); columns are not rescaled, since that would change which
     solution has the least norm.
     """
+    return solve_factors(qr_factor(df, [*features, label], by), by, len(features) + 2, intercept, rcond)
+
+
+def solve_factors(
+    factors: DataFrame, by: Sequence[str], width: int, intercept: bool = True, rcond: float = DEFAULT_RCOND
+) -> DataFrame:
+    """``coefficients`` and ``n_rows`` of each group from its factor of ``[1, features, label]``."""
     by = list(by)
-    width = len(features) + 2
-    factors = qr_factor(df, [*features, label], by)
     terms = list(range(width - 1)) if intercept else list(range(1, width - 1))
 
     def solve(pdf):
@@ -203,7 +223,7 @@ def fit_linear(
         return pd.DataFrame(out)
 
     schema = T.StructType(
-        [df.schema[k] for k in by]
+        [factors.schema[k] for k in by]
         + [T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("n_rows", T.LongType())]
     )
     return factors.mapInPandas(lambda it: (solve(p) for p in it), schema)

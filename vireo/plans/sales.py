@@ -3,8 +3,7 @@
 Training rows are cleaned, collapsed to one row per house and given the mean
 grade, view and waterfront of their 15 nearest houses; test and listing rows
 are repaired instead of dropped. The linear price model is fitted by the
-distributed QR. Everything that several jobs share takes optional ``by``
-columns, so one code path serves one model and a grid of hundreds.
+distributed QR.
 """
 
 from __future__ import annotations
@@ -84,7 +83,7 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- preparation
 
-def prepare_train(df: DataFrame, by: Sequence[str] = (), k: int = NEIGHBOR_K) -> DataFrame:
+def prepare_train(df: DataFrame, k: int = NEIGHBOR_K) -> DataFrame:
     """Raw labelled sales to one clean training row per house id.
 
     Complete rows passing the validity and room-area rules, with a house id,
@@ -92,29 +91,25 @@ def prepare_train(df: DataFrame, by: Sequence[str] = (), k: int = NEIGHBOR_K) ->
     neighbour means are then taken among the collapsed rows only. Fails when
     fewer than ``k`` rows remain.
     """
-    by = list(by)
     kept = cleaning.training_rows(df)
-    collapsed = dedupe.collapse_by_key(kept, "id", "sale_id", "price", by=by).drop("n_sales")
+    collapsed = dedupe.collapse_by_key(kept, "id", "sale_id", "price").drop("n_sales")
     collapsed = cut_lineage(collapsed)
-    enriched = neighbors.neighbor_means(
-        collapsed, collapsed, NEIGHBOR_FEATURES, k, "sale_id", "sale_id", by=by
-    )
+    enriched = neighbors.neighbor_means(collapsed, collapsed, NEIGHBOR_FEATURES, k)
     return enriched.select(
-        *by, "id", "sale_id", "price", *ATTRIBUTES, *[f"{f}_closest15" for f in NEIGHBOR_FEATURES]
+        "id", "sale_id", "price", *ATTRIBUTES, *[f"{f}_closest15" for f in NEIGHBOR_FEATURES]
     )
 
 
-def prepare_test(df: DataFrame, row_id: str = "sale_id", by: Sequence[str] = (), k: int = NEIGHBOR_K) -> DataFrame:
+def prepare_test(df: DataFrame, row_id: str = "sale_id", k: int = NEIGHBOR_K) -> DataFrame:
     """Every row with the training feature columns: repaired, never dropped.
 
     Neighbour means are taken among these same (repaired) rows; nulls stay.
     """
-    by = list(by)
     repaired = cleaning.repair_invalid(df)
-    enriched = neighbors.neighbor_means(repaired, repaired, NEIGHBOR_FEATURES, k, row_id, row_id, by=by)
+    enriched = neighbors.neighbor_means(repaired, repaired, NEIGHBOR_FEATURES, k, row_id, row_id)
     label = ["price"] if "price" in df.columns else []
     return enriched.select(
-        *by, row_id, "id", *label, *ATTRIBUTES, *[f"{f}_closest15" for f in NEIGHBOR_FEATURES]
+        row_id, "id", *label, *ATTRIBUTES, *[f"{f}_closest15" for f in NEIGHBOR_FEATURES]
     )
 
 
