@@ -136,15 +136,15 @@ def resold_houses():
     return rows
 
 
-def test_every_setting_fits_the_houses_it_drew(spark, monkeypatch):
+def test_every_setting_fits_the_houses_it_drew(spark):
     """Representatives, mean prices and neighbour means of resold houses, setting by setting."""
-    monkeypatch.setattr(E.cleaning, "training_rows", lambda df: df)
     rows = resold_houses()
     settings = [(40, 0), (70, 1), (100, 2)]
     seeds = [f"42:{p}:{t}" for p, t in settings]
     df = spark.createDataFrame([tuple(r.values()) for r in rows], list(rows[0]))
     cuts = E.ranking.find_cuts(df, "sale_id", list(zip(seeds, [p for p, _ in settings])))
-    models = {r["setting"]: r for r in E.fit_settings(E._houses(df, seeds, cuts), [p for p, _ in settings], k=5).collect()}
+    houses = E.houses_of_settings(E.drawn_by(df, "sale_id", seeds, cuts), len(settings))
+    models = {r["setting"]: r for r in E.fit_settings(houses, [p for p, _ in settings], k=5).collect()}
     for i, (p, _) in enumerate(settings):
         order = sorted(rows, key=lambda r: hashlib.md5(f"{seeds[i]}:{r['sale_id']}".encode()).digest())
         drawn = sorted(order[: int(p / 100 * len(rows))], key=lambda r: r["sale_id"])

@@ -160,8 +160,9 @@ def sweep_losses(
 ) -> DataFrame:
     """Test mean squared error of every degree, from one train and one test factor per group.
 
-    Output: ``by``, ``degree``, ``n_train``, ``n_test``, ``loss`` (null without
-    test rows). A group with no training rows gets the least-norm model, zero.
+    Output: ``by``, ``degree``, ``n_train``, ``n_test``, ``loss``. The loss is
+    null without test rows, and where the training rows have too few distinct
+    values of ``x`` for a single best polynomial of that degree.
     """
     by = list(by)
     degrees = list(degrees)
@@ -182,10 +183,15 @@ def sweep_losses(
         # Each side is one row (or none): pair them through a constant key.
         key = F.lit(1).alias("_k")
         pairs = ftrain.select(key, "*").join(ftest.select(key, "*"), "_k", "full").drop("_k")
+    complete = train.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    values = complete.groupBy(*by).agg(F.count_distinct(x).alias("n_values"))
+    if by:
+        pairs = pairs.join(values, by, "left")
+    else:
+        pairs = pairs.withColumn("n_values", F.lit(values.first()["n_values"]))
     solve, score = _solve_and_score(width, rcond)
 
     def run(it):
-        import numpy as np
         import pandas as pd
 
         for pdf in it:
@@ -196,8 +202,8 @@ def sweep_losses(
                 n_train = 0 if r_train is None or (isinstance(r_train, float)) else int(rec["n_train"])
                 n_test = 0 if r_test is None or (isinstance(r_test, float)) else int(rec["n_test"])
                 for k in degrees:
-                    c = solve(r_train, k) if n_train else np.zeros(k + 1)
-                    loss = score(r_test, c)[0] / n_test if n_test else None
+                    single = n_train and n_test and rec["n_values"] > k
+                    loss = score(r_test, solve(r_train, k))[0] / n_test if single else None
                     row = {b: rec[b] for b in by}
                     row.update(degree=k, n_train=n_train, n_test=n_test, loss=loss)
                     rows.append(row)

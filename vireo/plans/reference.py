@@ -25,7 +25,7 @@ SAME_RESULT = {
 }
 
 # SQL files that are building blocks rather than queries of their own.
-FRAGMENTS = {"complete_sales", "training_rows"}
+FRAGMENTS = {"complete_sales", "daily_temperatures", "training_rows"}
 
 
 def reference_sql(name: str) -> str:

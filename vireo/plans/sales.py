@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vireo.functions.columns import is_missing, sale_day, sale_year
 from vireo.operators import cleaning, dedupe, neighbors, ranking, regression, stats
+from vireo.operators.sequence import previous_in_key
 from vireo.session import cut_lineage
 from vireo.sources import read_listings, read_sales, table_path, write_table
 
@@ -394,20 +395,21 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return stats.approx_quantiles(df, ["zipcode"], "price", {"median": 0.5, "q90": 0.9}, accuracy)
 
 
-def resale_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive sale pairs of each house sold more than once, with the change in price.
+def sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale of a house but the first, with the one before it in ``_prev``.
 
-    Each sale is paired with the one before it in (day, sale_id) order; the
-    predecessor search runs per house and month, so a house with very many
-    sales does not become one task.
+    Sales are in (day, sale_id) order; the predecessor search runs per house
+    and month, so a house with very many sales does not become one task.
     """
-    from vireo.operators.sequence import previous_in_key
-
     df = sales(spark, data_dir).where(F.col("id").isNotNull() & F.col("date").isNotNull() & F.col("price").isNotNull())
     df = df.select("id", "sale_id", sale_day("date").alias("_day"), "price")
     paired = previous_in_key(df, "id", ["_day", "sale_id"], F.trunc("_day", "month"), ["sale_id", "_day", "price"])
-    paired = paired.where(F.col("_prev").isNotNull())
-    return paired.select(
+    return paired.where(F.col("_prev").isNotNull())
+
+
+def resale_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive sale pairs of each house sold more than once, with the change in price."""
+    return sale_pairs(spark, data_dir).select(
         "id",
         "sale_id",
         F.col("_prev.sale_id").alias("prev_sale_id"),
