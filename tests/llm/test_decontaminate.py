@@ -74,3 +74,11 @@ def test_whole_table_has_every_exact_copy(spark, data_dir):
     texts = [(row[0], plain(row[1])) for row in read("documents")]
     exact = {(doc, i) for doc, text in texts for i, item in items if item in text}
     assert exact and exact <= found
+
+
+def test_short_items_are_searched_when_asked(spark):
+    docs = documents(spark, ["he said: so be it, then", "nothing"])
+    items = spark.createDataFrame([(1, "So be it"), (2, "")], "item_id long, text string")
+    assert benchmark_passages(docs, items).count() == 0
+    found = benchmark_passages(docs, items, min_chars=5).collect()
+    assert [(r.doc_id, r.item_id, r.edits) for r in found] == [(0, 1, 0)]

@@ -53,3 +53,9 @@ def test_odd_texts_and_missing_labels(spark):
     rows = {r.doc_id: r for r in identify_languages(odd, learn_languages(docs)).collect()}
     assert {i for i, r in rows.items() if r.lang_pred == "und"} == {0, 1, 2, 9, 10}
     assert identify_languages(odd.limit(0), learn_languages(docs)).count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark):
+    docs = documents(spark, ["some words", None]).selectExpr("*", "7 as has_letter")
+    got = identify_languages(docs, learn_languages(docs)).collect()
+    assert [(r.has_letter, r.lang_pred) for r in got] == [(7, "und")] * 2

@@ -91,3 +91,13 @@ def test_whole_table(spark, data_dir):
     for row in documents_without_boilerplate(spark, data_dir).collect():
         lines = iter(docs[row.doc_id].split("\n"))
         assert all(line in lines for line in row.text.split("\n")) or row.n_dropped == row.n_lines
+
+
+def test_boilerplate_of_ordinary_documents_goes_from_copies_too(spark):
+    """A footer that ordinary documents have also leaves a group of copies, whose own lines stay."""
+    rng = random.Random(11)
+    footer = " ".join(rng.choices("abcdefgh", k=9))
+    copied = "\n".join(body(rng) for _ in range(3))
+    texts = [f"{copied}\n{footer}"] * 8 + [f"{body(rng)}\n{footer}" for _ in range(6)]
+    got = texts_by_id(without_recurring_lines(documents(spark, texts)))
+    assert got == {i: t.removesuffix(f"\n{footer}") for i, t in enumerate(texts)}

@@ -97,7 +97,9 @@ def test_one_of_each_group_stays(spark):
     rng = random.Random(8)
     base = prose(rng, 200)
     docs = documents(spark, [base, edited(rng, base, 2), base, base, None, "", "x"], [5, 3, 3, 3, None, 1, 2])
-    kept = [(r.doc_id, r.text) for r in one_of_each(docs).collect()]
+    rest = one_of_each(docs.selectExpr("*", "5 as text_key")).collect()
+    assert {r.text_key for r in rest} == {5}
+    kept = [(r.doc_id, r.text) for r in rest]
     assert len(kept) == 4 and {i for i, _ in kept} == {3, None, 1, 2}
 
 

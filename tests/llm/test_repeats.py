@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
-from vireo.llm import segments
+from vireo.llm import repeats, segments
 from vireo.llm.byte_dedup import repeated_strings, shares_prefix, without_repeated_bytes
 from vireo.llm.phrase_dedup import repeated_passages, without_repeated_passages
 from vireo.llm.repeats import maybe_repeated, repeat_filter
@@ -134,3 +134,12 @@ def test_filters_report_what_occurs_often_enough(spark):
         reported = maybe_repeated(filters, hashes.view(np.uint64), number)
         assert reported[counts >= least].all()
         assert reported[counts < least].mean() < 0.05
+
+
+@pytest.mark.parametrize("log2_bits", [20, 32, 33, 40])
+def test_hashes_are_stored_where_they_are_looked_up(log2_bits):
+    """Also in filters of more than 32 bits, which are too large to build here."""
+    hashes = np.random.default_rng(3).integers(0, 2**64, 500, dtype=np.uint64)
+    packed = repeats._packed([hashes], log2_bits)
+    stored = {(b << 16) + int(o) for b, part in zip(*(c.to_pylist() for c in packed.columns)) for o in np.frombuffer(part, dtype=np.uint16)}
+    assert stored == {int(h) >> (64 - log2_bits) for h in hashes}

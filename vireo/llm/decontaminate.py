@@ -92,7 +92,7 @@ class PassageFinder:
             yield (self.items[number][0], *found)
 
 
-def keyed_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
+def keyed_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT, min_chars: int = MIN_CHARS) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     Returns a row for each document and item where the whole item occurs with
@@ -101,8 +101,8 @@ def keyed_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PE
     Letter case and the kind and amount of white space do not matter; places
     count in the text after both are evened out.
 
-    Null and empty texts contain nothing. Items of fewer than 20 characters
-    are too short to name a leak and are not looked for. Repeated rows of
+    Null and empty texts contain nothing. Items of fewer than ``min_chars``
+    characters are too short to name a leak and are not looked for. Repeated rows of
     either table give repeated rows. Items are looked for in blocks of a fixed
     size, one pass over the documents for each.
 
@@ -110,7 +110,7 @@ def keyed_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PE
     apart rows whose ``doc_id`` is null or repeats.
     """
     spark = docs.sparkSession
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select("item_id", "text")
+    items = benchmark.where(F.length("text") >= max(1, min_chars)).select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_CHARS))
     schema = "doc_id long, item_id long, edits int, start int, end int, text_key long"
@@ -118,7 +118,7 @@ def keyed_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PE
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().to_pylist()
         texts = [(r["item_id"], plain(r["text"])) for r in mine]
-        wanted = spark.sparkContext.broadcast([t for t in texts if len(t[1]) >= MIN_CHARS])
+        wanted = spark.sparkContext.broadcast([t for t in texts if len(t[1]) >= max(1, min_chars)])
 
         def find(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
             finder = PassageFinder(wanted.value, percent) if wanted.value else None
@@ -138,9 +138,9 @@ def keyed_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PE
     return found
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT, min_chars: int = MIN_CHARS) -> DataFrame:
     """``keyed_passages`` without the hash of the text."""
-    return keyed_passages(docs, benchmark, percent).drop("text_key")
+    return keyed_passages(docs, benchmark, percent, min_chars).drop("text_key")
 
 
 def leaked_passages(spark, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vireo.llm.segments import unused_name
 from vireo.llm.textscan import slices
 from vireo.sources import table_path
 
@@ -187,8 +188,8 @@ def identify_languages(docs: DataFrame, tagger: ByteTagger) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from the whole ``text`` alone.
 
     A null text, one without any letter, and every text where no language was
-    learned are ``und`` with score 0. Other columns pass through; ``docs`` may
-    not have the two new ones.
+    learned are ``und`` with score 0. Rows that are repeated are named one by
+    one. Other columns pass through; ``docs`` may not have the two new ones.
     """
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
@@ -197,7 +198,7 @@ def identify_languages(docs: DataFrame, tagger: ByteTagger) -> DataFrame:
         for batch in batches:
             for row, data, offsets in slices(batch.column("text")):
                 part = batch.slice(row, len(offsets) - 1)
-                known = part.column("has_letter").to_numpy(zero_copy_only=False) & bool(model.value.languages)
+                known = part.column(part.num_columns - 1).to_numpy(zero_copy_only=False) & bool(model.value.languages)
                 share = np.zeros((len(part), len(names)))
                 share[:, :-1] = model.value.probabilities(data, offsets)
                 best = np.where(known, share.argmax(axis=1), len(names) - 1)
@@ -208,7 +209,7 @@ def identify_languages(docs: DataFrame, tagger: ByteTagger) -> DataFrame:
                 )
 
     schema = docs.schema.add("lang_pred", "string").add("score", "double")
-    return docs.withColumn("has_letter", has_letter()).mapInArrow(predict, schema)
+    return docs.withColumn(unused_name(docs, "has_letter"), has_letter()).mapInArrow(predict, schema)
 
 
 def document_languages(spark, data_dir: str) -> DataFrame:

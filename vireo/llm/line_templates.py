@@ -46,7 +46,8 @@ def _lines_of_copies(hits: DataFrame, min_documents: int) -> DataFrame:
     if enough documents, or half of those with the one, have them next to each
     other. Boilerplate, of one line or several, ends where its last line is
     followed by something else in most documents; a copy goes on to the ends of
-    the text, or to an edit, where the other copies go on.
+    the text, or to an edit, where the other copies go on. A line that enough
+    documents with mostly other text have is boilerplate in copies as well.
     """
     near = lambda solid, i: F.get(solid, i)["line"]
     solid = F.col("solid")
@@ -73,6 +74,10 @@ def _lines_of_copies(hits: DataFrame, min_documents: int) -> DataFrame:
         pairs.where(F.col("n") < min_documents).join(usual.hint("rebalance"), ["line", "side"])
         .where("2 * n < total").select("line", "side", "next", "ends")
     )
+    common = (
+        sides.where("not mostly and side = 0").select("line", "doc", "text_key").distinct()
+        .groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("line")
+    )
     text = Window.partitionBy("doc", "text_key")
     broken = F.col("ends").isNotNull()
     return (
@@ -82,6 +87,7 @@ def _lines_of_copies(hits: DataFrame, min_documents: int) -> DataFrame:
         .withColumn("alone", F.max(broken).over(text) & ~F.max(F.col("next").isNotNull() & ~broken).over(text))
         .withColumn("framed", F.max(F.coalesce("ends", F.lit(False))).over(Window.partitionBy("doc", "text_key", "stretch")))
         .where("side = 0 and not alone and not framed")
+        .join(common.hint("rebalance"), "line", "left_anti")
         .select("doc", "text_key", "place")
     )
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from vireo.llm.blocks import block_members, documents_with_components, set_components
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
+from vireo.llm.segments import unused_name
 from vireo.llm.textscan import Words, mix, powers, runs, slices, window_hashes
 from vireo.session import cut_lineage
 from vireo.sources import table_path
@@ -244,9 +245,10 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     texts have no near duplicates and stay.
     """
     stays = near_duplicates(docs).where("stays").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(stays["_id"]) & (keyed["_text_key"] == stays["_key"])
-    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    key = unused_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(stays["_id"]) & (keyed[key] == stays["_key"])
+    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)
 
 
 def similar_documents(spark, data_dir: str) -> DataFrame:

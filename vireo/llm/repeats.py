@@ -42,8 +42,10 @@ def maybe_repeated(filters: list[np.ndarray], hashes: np.ndarray, number: int =
 
 
 def _packed(hashes: list[np.ndarray], log2_bits: int) -> pa.RecordBatch:
-    at = np.sort(_positions(np.concatenate(hashes), log2_bits).astype(np.uint32))
-    block = at >> np.uint32(16)
+    at = _positions(np.concatenate(hashes), log2_bits)
+    # Half the width sorts faster and is enough for all but very large filters.
+    at = np.sort(at.astype(np.uint32) if log2_bits <= 32 else at)
+    block = at >> at.dtype.type(16)
     first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1]))) if len(at) else np.zeros(0, int)
     ends = np.append(first, len(at)).astype(np.int32) * 2
     offsets = pa.Array.from_buffers(

@@ -269,6 +269,14 @@ def document_key() -> tuple[Column, Column]:
     return F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), F.xxhash64("text").alias("text_key")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def repeated_windows(docs: DataFrame, units: Units, search: Search, log2_bits: int = LOG2_BITS) -> DataFrame:
     """Runs of repeated windows: ``doc``, ``text_key``, ``start`` and ``windows`` (their number).
 
