@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_result
-from vireo.plans import cities, listings, readings, sales
+from vireo.plans import cities, houses, listings, readings, sales, stations
 from vireo.plans.reference import all_reference_sql
 from vireo.streaming import jobs
 
@@ -24,6 +24,8 @@ QUERIES = {
         "knn_self_join", "neighbor_mean", "csv_scan",
     ]},
     **{n: getattr(cities, n) for n in ["unify_country_names", "fill_missing_days", "heat_waves"]},
+    **{n: getattr(stations, n) for n in ["city_trend", "station_breaks"]},
+    **{n: getattr(houses, n) for n in ["house_history", "time_to_sale"]},
     **{n: getattr(listings, n) for n in ["listings_previously_sold", "house_latest_state", "listing_comparables"]},
     **{n: getattr(jobs, n) for n in [
         "merge_readings", "stream_dedupe_readings", "arrivals_by_day", "stream_clean_readings",

@@ -229,18 +229,17 @@ def solve_factors(
     return factors.mapInPandas(lambda it: (solve(p) for p in it), schema)
 
 
-def linear_prediction(coefs: Sequence[float], features: Sequence[str], intercept: bool = True) -> Column:
-    """Intercept plus the dot product, in doubles; null when any feature is null or NaN."""
-    coefs = [float(c) for c in coefs]
-    start = 0
-    acc = F.lit(0.0)
-    if intercept:
-        acc = F.lit(coefs[0])
-        start = 1
+def linear_prediction(coefs: Sequence[float] | Column, features: Sequence[str], intercept: bool = True) -> Column:
+    """Intercept plus the dot product, in doubles; null when any feature is null or NaN.
+
+    ``coefs`` are numbers, or an array column where every row has a model of its own.
+    """
+    terms = [coefs[i] if isinstance(coefs, Column) else F.lit(float(coefs[i])) for i in range(len(features) + intercept)]
+    acc = terms.pop(0) if intercept else F.lit(0.0)
     missing = F.lit(False)
-    for c, f in zip(coefs[start:], features):
+    for c, f in zip(terms, features):
         x = F.col(f).cast("double")
-        acc = acc + F.lit(c) * x
+        acc = acc + c * x
         missing = missing | x.isNull() | F.isnan(x)
     return F.when(~missing, acc)
 

@@ -63,3 +63,31 @@ def last_marked_before(
         .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
         .drop("_carry", "_seg")
     )
+
+
+def largest_shift(df: DataFrame, by: Sequence[str], order: str, value: str, shortest: int) -> DataFrame:
+    """Where the level of each group's series changes most, and by how much.
+
+    The series is cut into two parts of at least ``shortest`` rows so that the
+    values lie closest to the mean of their part (least squares, the earliest
+    of equal cuts). Output: ``by``, the series' length ``n``, ``start`` (the
+    ``order`` of the later part's first row) and ``shift`` (its mean minus the
+    earlier part's). Both are null for series that are too short or constant.
+    A series must fit in one task.
+    """
+    whole = Window.partitionBy(*by)
+    before = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    x = F.col("_x")
+    centred = df.select(*by, order, (F.col(value) - F.avg(value).over(whole)).alias("_x"), F.count(F.lit(1)).over(whole).alias("n"))
+    sums = centred.select(
+        *by, order, "n", F.count(F.lit(1)).over(before).alias("_n0"), F.sum(x).over(before).alias("_s0"), F.sum(x).over(whole).alias("_s"),
+        F.sum(x * x).over(whole).alias("_squares"), (F.max(x).over(whole) - F.min(x).over(whole)).alias("_range"),
+    )
+    n0, n1 = F.col("_n0"), F.col("n") - F.col("_n0")
+    s0, s1 = F.col("_s0"), F.col("_s") - F.col("_s0")
+    cut = (n0 >= shortest) & (n1 >= shortest) & (F.col("_range") > 1e-9)
+    rest = F.when(cut, F.greatest(F.col("_squares") - s0 * s0 / n0 - s1 * s1 / n1, F.lit(0.0)))
+    cuts = sums.select(*by, "n", F.when(cut, F.struct(F.col(order).alias("start"), (s1 / n1 - s0 / n0).alias("shift"))).alias("_cut"), rest.alias("_rest"))
+    best = F.col("_rest") <= F.min("_rest").over(whole) * (1 + 1e-9)
+    earliest = cuts.select(*by, "n", F.when(best, F.col("_cut")).alias("_cut")).groupBy(*by, "n").agg(F.min("_cut").alias("_cut"))
+    return earliest.select(*by, "n", "_cut.start", "_cut.shift")
