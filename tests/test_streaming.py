@@ -99,12 +99,29 @@ def test_merge_is_idempotent_and_independent_of_batching(spark, raw, scratch):
     parts = jobs.reading_batches(raw, 3)
     for batch in parts + parts[1:2]:
         jobs.merge_readings_batch(spark, two, batch)
-    from vireo.sources import read_latest
-
-    a, b = read_latest(spark, one).toPandas(), read_latest(spark, two).toPandas()
+    a, b = jobs.merged_readings(spark, one).toPandas(), jobs.merged_readings(spark, two).toPandas()
     assert_same_rows(a, b)
 
 
+def test_merge_leaves_other_months_alone(spark, raw, scratch):
+    table = os.path.join(scratch, "table")
+    rows = raw.where("Date is not null")
+    jobs.merge_readings_batch(spark, table, rows)
+    before = jobs.merged_readings(spark, table)
+    day = rows.agg(F.max("Date")).first()[0]
+    late = rows.where(F.col("Date") == day).withColumns({"Temp": F.lit(1.5), "recorded_at": F.lit("2030-01-01").cast("timestamp_ntz")})
+    jobs.merge_readings_batch(spark, table, late)
+    jobs.merge_readings_batch(spark, table, late.limit(0))
+    after = jobs.merged_readings(spark, table)
+    changed = after.exceptAll(before)
+    assert {(r["Date"], r["Temp"]) for r in changed.collect()} == {(day, 1.5)}
+    assert after.count() == before.count()
+    files = set(after.inputFiles()) - set(before.inputFiles())
+    assert 0 < len(files) < len(set(after.inputFiles()))
+    empty = jobs.merged_readings(spark, os.path.join(scratch, "none"))
+    assert (empty.columns, empty.count()) == (jobs.MERGE_COLUMNS, 0)
+
+
 def test_incremental_stats_equal_full_recompute_and_ignore_repeats(spark, raw, scratch):
     path = os.path.join(scratch, "stats")
     parts = jobs.reading_batches(raw, 2)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from vireo.functions.columns import sale_day
 from vireo.plans import sales as S
 from vireo.session import scratch_path
-from vireo.sources import read_latest
-from vireo.streaming.tables import upsert_latest
+from vireo.sources import read_slices
+from vireo.streaming.tables import month_number, upsert_latest
 
 #: Attributes whose changes start a new period of a house.
 TRACKED = ["bedrooms", "bathrooms", "sqft_living", "grade", "yr_renovated"]
@@ -38,8 +38,8 @@ def merge_house_records(spark: SparkSession, records: DataFrame, table: str) ->
     the larger record number. So neither the order of the batches nor a batch
     that comes twice changes the result, and late records find their place.
     """
-    upsert_latest(spark, table, records, ["id", "day"], ["is_sale", "record_id"])
-    return house_periods(read_latest(spark, table))
+    upsert_latest(spark, table, records, ["id", "day"], ["is_sale", "record_id"], month_number("day"))
+    return house_periods(read_slices(spark, table, records.schema))
 
 
 def house_periods(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from vireo.sources.readers import (
     table_path,
 )
 from vireo.sources.schemas import LISTINGS_SCHEMA, READINGS_SCHEMA, SALES_SCHEMA
-from vireo.sources.sinks import read_latest, write_partitioned, write_table, write_version
+from vireo.sources.sinks import read_latest, read_slices, write_partitioned, write_slices, write_table, write_version
 
 __all__ = [
     "CSV_TEXT_AS_IS",
@@ -24,9 +24,11 @@ __all__ = [
     "read_listings",
     "read_readings",
     "read_sales",
+    "read_slices",
     "require_columns",
     "table_path",
     "write_partitioned",
+    "write_slices",
     "write_table",
     "write_version",
 ]

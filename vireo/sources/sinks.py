@@ -3,13 +3,18 @@
 A versioned table is a folder of ``version=N`` sub-folders; readers take the
 highest complete version. Merges write a new version instead of rewriting
 files in place, so a failed merge leaves the previous version readable.
+
+A sliced table is for merges that touch a small part of a large table. Its rows
+lie in slices, calendar months for example, and a version is a short list that says
+which merge stored each slice last. A merge writes only the slices it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -67,3 +72,29 @@ def write_version(df: DataFrame, path: str) -> int:
     version = 0 if current is None else current + 1
     df.write.mode("overwrite").parquet(f"{path}/version={version}")
     return version
+
+
+def _live_slices(spark: SparkSession, path: str) -> dict[int, int]:
+    """The merge that stored each slice last; one entry per slice, so few."""
+    live = read_latest(spark, f"{path}/slices")
+    return {} if live is None else {r["slice"]: r["merge"] for r in live.collect()}
+
+
+def read_slices(spark: SparkSession, path: str, schema: T.StructType, only: Collection[int] | None = None) -> DataFrame:
+    """The rows of a sliced table, or of some of its slices; empty where nothing is stored."""
+    live = _live_slices(spark, path)
+    folders = [f"{path}/rows/merge={merge}/slice={part}" for part, merge in live.items() if only is None or part in only]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def write_slices(df: DataFrame, path: str, slices: Collection[int]) -> None:
+    """Replace ``slices`` of a sliced table by the rows of ``df``, whose column ``slice`` says where each belongs."""
+    spark = df.sparkSession
+    latest = latest_version(spark, f"{path}/slices")
+    merge = 0 if latest is None else latest + 1
+    # Rebalanced, small slices share a task and a large one is split over several.
+    df.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(f"{path}/rows/merge={merge}")
+    live = _live_slices(spark, path) | dict.fromkeys(slices, merge)
+    write_version(spark.createDataFrame(sorted(live.items()), "slice int, merge int").coalesce(1), f"{path}/slices")

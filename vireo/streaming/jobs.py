@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from vireo.operators import cleaning, ranking
 from vireo.session import scratch_path
-from vireo.sources import READINGS_SCHEMA, read_latest, read_readings, table_path
+from vireo.sources import READINGS_SCHEMA, read_latest, read_readings, read_slices, table_path
 from vireo.sources.sinks import path_exists
 from vireo.streaming import tables
 
@@ -72,7 +72,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """All batch folders of a streamed table (empty with ``schema`` if none yet)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch")
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,15 +158,16 @@ def run_dedupe_readings(
 
     Within a micro-batch each new key keeps its smallest reading_id (a
     partial aggregate). Keys already kept by earlier batches are removed by
-    an anti-join with the output itself, which is the store of seen keys;
-    it is read with partition pruning on the batch number, so a replayed
-    batch sees exactly the keys it saw the first time and overwrites its own
-    folder. Rows without a date pass unchanged.
+    an anti-join with the output itself, which is the store of seen keys.
+    Only the months that the batch has and only earlier batches are read, so a
+    replayed batch sees exactly the keys it saw the first time and overwrites
+    its own folder. Rows without a date pass unchanged.
     """
     from vireo.operators.dedupe import first_by_key
 
     stream = readings_stream(spark, folder, glob, files_per_batch).select(*DEDUPE_COLUMNS)
     keys = ["Country", "City", "Date"]
+    seen_keys = "Country string, City string, Date date"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -175,10 +176,12 @@ def run_dedupe_readings(
         firsts = first_by_key(dated, keys, ["reading_id"], pick="min")
         fresh = firsts
         if path_exists(session, out):
-            seen = session.read.parquet(out).where(F.col("batch") < batch_id).select(*keys)
+            months = [r[0] for r in dated.select(tables.month_number("Date")).distinct().collect()]
+            stored = session.read.schema(f"{seen_keys}, batch long, month int").parquet(out)
+            seen = stored.where((F.col("batch") < batch_id) & F.col("month").isin(months)).select(*keys)
             fresh = firsts.join(seen, keys, "left_anti")
-        kept = fresh.unionByName(batch.where(F.col("Date").isNull()))
-        kept.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        kept = fresh.unionByName(batch.where(F.col("Date").isNull())).withColumn("month", tables.month_number("Date"))
+        kept.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(_batch_dir(out, batch_id))
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
@@ -327,10 +330,15 @@ def reading_batches(readings: DataFrame, n_batches: int) -> list[DataFrame]:
     return out
 
 
-def merge_readings_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
+def merge_readings_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
     """Upsert one batch keyed by (Country, City, Date): latest recorded_at, then larger reading_id, wins."""
     rows = batch.where(F.col("Date").isNotNull()).select(*MERGE_COLUMNS)
-    return tables.upsert_latest(spark, table, rows, ["Country", "City", "Date"], ["recorded_at", "reading_id"])
+    tables.upsert_latest(spark, table, rows, ["Country", "City", "Date"], ["recorded_at", "reading_id"], tables.month_number("Date"))
+
+
+def merged_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a table that :func:`merge_readings_batch` keeps."""
+    return read_slices(spark, table, T.StructType([READINGS_SCHEMA[c] for c in MERGE_COLUMNS]))
 
 
 def merge_readings(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
@@ -339,7 +347,7 @@ def merge_readings(spark: SparkSession, data_dir: str, n_batches: int = 4) -> Da
     raw = read_readings(spark, table_path(data_dir, "city_readings"))
     for batch in reading_batches(raw, n_batches):
         merge_readings_batch(spark, table, batch)
-    return read_latest(spark, table).select(*MERGE_COLUMNS)
+    return merged_readings(spark, table)
 
 
 def incremental_group_stats(spark: SparkSession, data_dir: str, limit: float = 50.0) -> DataFrame:

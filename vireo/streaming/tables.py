@@ -11,23 +11,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vireo.sources.sinks import latest_version, read_latest, write_version
+from vireo.sources.sinks import latest_version, read_latest, read_slices, write_slices, write_version
 
 
-def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
-    """Merge ``batch`` into the table at ``path``: per key the row with the largest ``order`` wins.
+def month_number(date: str) -> Column:
+    """Calendar months counted through the years, for slicing a table by month."""
+    return F.year(date) * 12 + F.month(date)
+
+
+def upsert_latest(
+    spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str], part: Column
+) -> None:
+    """Merge ``batch`` into the sliced table at ``path``: per key the row with the largest ``order`` wins.
 
     Merging the same batch twice, or splitting it differently, gives the same
     table, because the result depends only on the union of rows merged.
+    ``part``, an integer that follows from the keys, says in which slice a row
+    lies. Only the slices that the batch touches are read and written.
     """
-    current = read_latest(spark, path)
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    others = [c for c in rows.columns if c not in keys]
-    best = rows.groupBy(*keys).agg(
+    batch = batch.withColumn("slice", part)
+    touched = {r["slice"] for r in batch.select("slice").distinct().collect()}
+    if not touched:
+        return
+    schema = batch.drop("slice").schema
+    rows = read_slices(spark, path, schema, touched).withColumn("slice", part).unionByName(batch)
+    others = [c for c in schema.names if c not in keys]
+    best = rows.groupBy(*keys, "slice").agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order])).alias("_row")
     )
-    merged = best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
-    return write_version(merged, path)
+    write_slices(best.select(*keys, "slice", *[F.col(f"_row.{c}").alias(c) for c in others]), path, touched)
 
 
 def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str]) -> int:
@@ -85,24 +97,24 @@ def merge_moments_batch(
 ) -> bool:
     """Fold one batch's moments into the stored table, once per ``batch_id``.
 
-    The stored table lives at ``path/stats`` and the ids of merged batches at
-    ``path/log``, both versioned in step. A batch already in the log is
-    ignored. Returns whether the batch was merged.
+    The stored table lives at ``path/stats`` and the id of the batch that made
+    each version at ``path/log``, both versioned in step. A batch already in
+    the log is ignored. Returns whether the batch was merged.
     """
     stats_path, log_path = f"{path}/stats", f"{path}/log"
     version = latest_version(spark, log_path)
-    merged_ids: set[str] = set()
     current = None
     if version is not None:
-        merged_ids = {r["batch_id"] for r in spark.read.parquet(f"{log_path}/version={version}").collect()}
+        # Entries above the latest complete version come from a merge that failed.
+        merged = spark.read.schema("batch_id string, version int").parquet(log_path).where(F.col("version") <= version)
+        if not merged.where(F.col("batch_id") == batch_id).isEmpty():
+            return False
         current = spark.read.parquet(f"{stats_path}/version={version}")
-    if batch_id in merged_ids:
-        return False
     fresh = moments(batch, by, value)
     combined = fresh if current is None else combine_moments(current, fresh, by)
     new_version = 0 if version is None else version + 1
     combined.write.mode("overwrite").parquet(f"{stats_path}/version={new_version}")
-    log = spark.createDataFrame([(b,) for b in sorted(merged_ids | {batch_id})], "batch_id string")
+    log = spark.createDataFrame([(batch_id,)], "batch_id string")
     log.coalesce(1).write.mode("overwrite").parquet(f"{log_path}/version={new_version}")
     return True
 
