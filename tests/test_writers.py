@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from tests.compare import assert_same_rows
 from vireo.plans import listings as L
 from vireo.plans import readings as R
 from vireo.plans import sales as S
@@ -93,3 +96,20 @@ def test_csv_keeps_microseconds(spark, scratch):
     rows = spark.sql("select timestamp_ntz'2020-01-02 08:00:00.123456' as at")
     rows.write.options(**CSV_TEXT_AS_IS).csv(f"{scratch}/csv")
     assert csv_scan(spark, f"{scratch}/csv", rows.schema).collect() == rows.collect()
+
+
+@pytest.mark.parametrize(
+    "write, query",
+    [
+        (S.write_house_sales, S.ingest_house_sales),
+        (S.write_price_model, S.ols_fit),
+        (R.write_readings, R.ingest_readings),
+        (R.write_clean_readings, R.clean_readings),
+        (L.write_prepared_listings, L.prepare_listings),
+    ],
+)
+def test_stored_tables_equal_their_queries(spark, data_dir, scratch, write, query):
+    write(spark, data_dir, f"{scratch}/table")
+    expected = query(spark, data_dir)
+    stored = spark.read.parquet(f"{scratch}/table").select(expected.columns)
+    assert_same_rows(stored.toPandas(), expected.toPandas(), rel=1e-6)

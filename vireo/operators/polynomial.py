@@ -20,10 +20,6 @@ from vireo.functions.poly import DAY_DOMAIN, horner, powers, scaled_day
 from vireo.operators.regression import DEFAULT_RCOND, qr_factor
 
 
-# Parts over which models are dealt when each meets every data set.
-MODEL_PARTS = 32
-
-
 def check_degree(degree: int) -> None:
     if int(degree) != degree or degree < 1:
         raise ValueError("polynomial degree must be a positive integer")
@@ -225,14 +221,16 @@ def model_scores(models: DataFrame, factors: DataFrame, model_by: Sequence[str],
     """Mean squared error of every model on every factored data set.
 
     ``models`` has ``coefficients``; ``factors`` has ``r`` and ``n_rows``;
-    both are one small row per group. The models are dealt over a fixed number
-    of parts and every data set is sent to each part, so the work grows with
-    the number of groups squared, never with rows, and is spread evenly.
+    both are one small row per group. The models are dealt over as many parts
+    as shuffles have partitions and every data set is sent to each part, so the
+    work grows with the number of groups squared, never with rows, and is
+    spread evenly.
     """
     _, score = _solve_and_score(degree + 2, DEFAULT_RCOND)
-    part = F.pmod(F.xxhash64(*model_by), F.lit(MODEL_PARTS)).cast("int")
+    n_parts = int(models.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(*model_by), F.lit(n_parts)).cast("int")
     m = models.select(*model_by, "coefficients", part.alias("_part"))
-    parts = F.explode(F.sequence(F.lit(0), F.lit(MODEL_PARTS - 1)))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
     pairs = factors.select(*data_by, "r", "n_rows", parts.alias("_part")).join(m, "_part")
 
     def run(it):

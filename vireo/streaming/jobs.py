@@ -354,11 +354,10 @@ def incremental_group_stats(spark: SparkSession, data_dir: str, limit: float = 5
     """Statistics of the older half stored first, then the newer half merged in."""
     path = scratch_path(spark, "incremental-stats")
     raw = read_readings(spark, table_path(data_dir, "city_readings"))
-    n = raw.count()
-    positioned = ranking.global_position(raw, [F.col("reading_id")])
-    old = positioned.where(F.col("position") <= n // 2).drop("position")
-    new = positioned.where(F.col("position") > n // 2).drop("position")
-    for batch_id, part in (("old", old), ("new", new)):
+    ids = raw.select("reading_id")
+    middle = ranking.global_position(ids, [F.col("reading_id")]).where(F.col("position") == ids.count() // 2).first()
+    older = F.lit(False) if middle is None else F.col("reading_id") <= middle["reading_id"]
+    for batch_id, part in (("old", raw.where(older)), ("new", raw.where(~older))):
         tables.merge_moments_batch(spark, path, batch_id, cleaning.clean_readings(part, limit), GROUP, "Temp")
     return tables.present_moments(tables.read_moments(spark, path), GROUP).select(
         "Country", "Month", "n", "TempMean", "TempStd"
