@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
 
 import pytest
 
@@ -28,6 +30,47 @@ def test_templates_with_variable_fields(spark):
     assert got == {i: f"{b}\n" if i >= 6 else b for i, b in enumerate(bodies)}
 
 
+def test_short_lines_with_a_changing_name_go(spark):
+    rng = random.Random(13)
+    bodies = [body(rng) for _ in range(12)]
+    names = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo"]
+    lines = [f"Photo and text by {names[i % 6]} with thanks" if i < 6 else f"Seen by {i} and {names[i % 6]} {body(rng)[:8]} there" for i in range(12)]
+    got = texts_by_id(without_recurring_lines(documents(spark, [f"{b}\n{x}" for b, x in zip(bodies, lines)])))
+    assert got == {i: b if i < 6 else f"{b}\n{lines[i]}" for i, b in enumerate(bodies)}
+
+
+def plain_templates(line):
+    """The templates of a line as tuples, with None for what may vary."""
+    tokens = re.split(" +", re.sub("[0-9]+", "0", line.strip(" ")))
+    n = len(tokens)
+    if not line.strip():
+        return []
+    if n < 6:
+        return [tuple(tokens)]
+    if n < 15:
+        return [(*tokens[:i], None, *tokens[i + 1 :]) for i in range(3, n)]
+    half = 3 + (n - 3) // 2
+    return [(n, *tokens[:half], None), (n, *tokens[:3], None, *tokens[half:])]
+
+
+def test_ordinary_documents_lose_exactly_the_recurring_templates(spark, data_dir):
+    docs = texts_by_id(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    having = defaultdict(set)
+    for doc_id, text in docs.items():
+        for line in (text or "").split("\n"):
+            for template in plain_templates(line):
+                having[template].add(doc_id)
+    got, ordinary, losing = texts_by_id(documents_without_boilerplate(spark, data_dir)), 0, 0
+    for doc_id, text in docs.items():
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if not any(len(having[t]) >= 5 for t in plain_templates(x))]
+        if 2 * (sum(map(len, lines)) - sum(map(len, kept))) <= sum(map(len, lines)):
+            ordinary += 1
+            losing += len(kept) < len(lines)
+            assert got[doc_id] == (None if text is None else "\n".join(kept)), doc_id
+    assert ordinary > len(docs) / 2 and losing
+
+
 def test_rare_and_blank_lines_stay(spark):
     rng = random.Random(2)
     rare = ["only four times seen\nRare.", ""]

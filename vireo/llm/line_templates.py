@@ -1,9 +1,10 @@
 """Drop lines whose template recurs across documents, with DataFrame functions only.
 
 Lines descend a tree of fixed depth: first by their number of tokens, then by
-their leading tokens. In a leaf, digits are generalised, and a longer line
-stands under both halves of what is left of it, so that one more field may
-vary. A template that enough documents have is boilerplate.
+their leading tokens. In a leaf, digits are generalised, and one more field may
+vary: a line stands under a template for each later token, with that token left
+open, and a longer line under both halves of what is left of it. A template
+that enough documents have is boilerplate.
 """
 
 from __future__ import annotations
@@ -19,22 +20,29 @@ from vireo.sources import table_path
 MIN_DOCUMENTS = 5
 #: Leading tokens that lead to a leaf; a shorter line has a leaf of its own.
 LEADING_TOKENS = 3
+#: Tokens after the leading ones from which one of them may vary.
+OPEN_TOKENS = 3
 #: Tokens after the leading ones from which a line stands under both halves.
 HALVED_TOKENS = 12
 
 
-def _templates(line: Column) -> Column:
+def _tokens(line: Column) -> Column:
+    return F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " +")
+
+
+def _templates(line: Column, tokens: Column) -> Column:
     """The templates that a line stands under, as hashes."""
-    tokens = F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " +")
     n = F.size(tokens)
     leaf = lambda branch, start, length: F.xxhash64(
         n, F.lit(branch), F.slice(tokens, 1, LEADING_TOKENS), F.slice(tokens, start, length)
     )
     rest = n - LEADING_TOKENS
     half = F.floor(rest / 2).cast("int")
+    without = lambda i: F.xxhash64(n, i, F.slice(tokens, 1, i), F.slice(tokens, i + 2, n))
     return (
         F.when((n < LEADING_TOKENS) & ~line.rlike(r"[^\s\p{Z}]"), F.array().cast("array<bigint>"))
-        .when(rest < HALVED_TOKENS, F.array(leaf(0, F.lit(LEADING_TOKENS + 1), F.greatest(rest, F.lit(0)))))
+        .when(rest < OPEN_TOKENS, F.array(leaf(0, F.lit(LEADING_TOKENS + 1), F.greatest(rest, F.lit(0)))))
+        .when(rest < HALVED_TOKENS, F.transform(F.sequence(F.lit(LEADING_TOKENS), n - 1), without))
         .otherwise(F.array(leaf(1, F.lit(LEADING_TOKENS + 1), half), leaf(2, half + LEADING_TOKENS + 1, rest - half)))
     )
 
@@ -108,8 +116,11 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS)
     ``n_dropped``.
     """
     lines = cut_lineage(
-        docs.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("place", "line")).select(
-            "doc", "text_key", "place", F.length("line").alias("chars"), _templates(F.col("line")).alias("templates")
+        docs.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .withColumn("tokens", _tokens(F.col("line")))
+        .select(
+            "doc", "text_key", "place", F.length("line").alias("chars"),
+            _templates(F.col("line"), F.col("tokens")).alias("templates"),
         ),
         "lines",
     )
