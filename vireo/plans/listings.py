@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vireo.functions.columns import sale_day
 from vireo.operators import neighbors
 from vireo.plans import sales as S
+from vireo.session import freeing_intermediates
 from vireo.sources import read_latest, write_table, write_version
 
 
@@ -32,6 +33,7 @@ def prepare_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@freeing_intermediates()
 def write_prepared_listings(spark: SparkSession, data_dir: str, out: str) -> str:
     return write_table(prepare_listings_rows(spark, data_dir), out)
 
@@ -43,6 +45,7 @@ def price_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("listing_id", "id", "predicted_price")
 
 
+@freeing_intermediates()
 def write_priced_listings(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
     """Store the coefficient table and the priced listings."""
     coefs = S.price_coefficients(S.preprocess_train(spark, data_dir))

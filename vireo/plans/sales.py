@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vireo.functions.columns import is_missing, sale_day, sale_year
 from vireo.operators import cleaning, dedupe, neighbors, ranking, regression, stats
 from vireo.operators.sequence import previous_in_key
-from vireo.session import cut_lineage
+from vireo.session import cut_lineage, freeing_intermediates
 from vireo.sources import read_listings, read_sales, table_path, write_table
 
 SALES = "house_sales"
@@ -307,6 +307,7 @@ def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, price_coefficients(preprocess_train(spark, data_dir)))
 
 
+@freeing_intermediates()
 def write_price_model(spark: SparkSession, data_dir: str, out: str) -> str:
     return write_table(ols_fit(spark, data_dir), out)
 
@@ -363,6 +364,7 @@ def feature_report(spark: SparkSession, data_dir: str, p: float = 75.0, seed: in
     return stats.correlation_with(prepared, MODEL_FEATURES, "price").withColumn("n_rows", F.lit(n).cast("bigint"))
 
 
+@freeing_intermediates()
 def write_feature_report(spark: SparkSession, data_dir: str, out: str, p: float = 75.0, seed: int = 42) -> dict[str, str]:
     """Store the correlation table and the scatter points, one output folder per feature."""
     prepared = _report_rows(spark, data_dir, p, seed)

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Intermediate tables written in the innermost ``freeing_intermediates`` block.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -46,4 +52,29 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    written = _intermediates.get()
+    if written is not None:
+        written.append(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def freeing_intermediates() -> Iterator[None]:
+    """Delete the tables that ``cut_lineage`` wrote inside the block when it ends.
+
+    For jobs that store their result: DataFrames made inside cannot be read
+    afterwards. Large inputs need it, since intermediate tables otherwise stay
+    under the shared folder. Also a decorator for functions that return no
+    DataFrame. Blocks may be nested; each frees its own tables.
+    """
+    written: list[str] = []
+    outer = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        if written:
+            context = SparkSession.active().sparkContext
+            for path in written:
+                folder = context._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
