@@ -14,7 +14,7 @@ from vireo.llm.language_id import UNKNOWN, has_letter, identify_languages, learn
 from vireo.llm.line_templates import without_recurring_lines
 from vireo.llm.ngram_join import one_of_each
 from vireo.llm.piece_tokens import encode_pieces
-from vireo.session import cut_lineage
+from vireo.session import freeing_intermediates, scratch_path
 from vireo.sources import table_path
 
 
@@ -64,8 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` under ``data_dir``."""
+    """Apply all stages to the ``documents`` under ``data_dir``.
+
+    Each stage stores its result under the shared folder and frees its
+    intermediate tables before the next one starts. Rows with a null or repeated
+    ``doc_id`` are documents of their own, told apart by their text. An empty
+    table gives an empty result.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
-        docs = cut_lineage(stage(spark, docs, data_dir), f"corpus-{number}")
+        kept = scratch_path(spark, f"corpus-{number}")
+        with freeing_intermediates():
+            stage(spark, docs, data_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return docs
