@@ -140,3 +140,11 @@ def test_moments_merge_matches_direct(spark):
     got = {r["g"]: (r["n"], r["mean"], r["m2"]) for r in merged.collect()}
     assert got["x"][0] == 3 and got["x"][1] == pytest.approx(7 / 3) and got["x"][2] == pytest.approx(4.666666666666667)
     assert got["y"] == (1, 5.0, 0.0) and got["z"][0] == 2 and got["z"][2] == pytest.approx(2.0)
+
+
+@pytest.mark.parametrize("job", ["arrivals_by_day"])
+def test_a_table_of_several_files_streams_like_one_file(spark, raw, data_dir, scratch, job):
+    raw.repartition(3).write.parquet(table_path(scratch, "city_readings"))
+    got, expected = (getattr(jobs, job)(spark, folder) for folder in (scratch, data_dir))
+    assert expected.count()
+    assert_same_rows(got.toPandas(), expected.toPandas())

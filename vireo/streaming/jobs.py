@@ -33,6 +33,14 @@ def readings_stream(spark: SparkSession, folder: str, glob: str | None = None, f
     return reader.parquet(folder)
 
 
+def stored_readings(data_dir: str) -> str:
+    """Where to stream the stored readings from, whether they are one file or a folder of files.
+
+    A stream takes a single file only from a pattern, so this is one that fits just the table.
+    """
+    return table_path(data_dir, "city_reading[s]")
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -141,7 +149,7 @@ def run_arrivals_by_day(
 def arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings received per arrival day and country over the stored readings stream."""
     out = scratch_path(spark, "stream-arrivals")
-    run_arrivals_by_day(spark, data_dir, f"{out}/days", f"{out}/_checkpoint", glob=READINGS_FILES)
+    run_arrivals_by_day(spark, stored_readings(data_dir), f"{out}/days", f"{out}/_checkpoint")
     return read_latest(spark, f"{out}/days").select("arrival_day", "Country", "n_readings", "n_late", "n_clean")
 
 
