@@ -118,7 +118,7 @@ def run_group_stats(
 def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-month statistics maintained by the streaming job over the stored readings."""
     out = scratch_path(spark, "stream-stats")
-    run_group_stats(spark, data_dir, f"{out}/stats", f"{out}/_checkpoint", glob=READINGS_FILES)
+    run_group_stats(spark, stored_readings(data_dir), f"{out}/stats", f"{out}/_checkpoint")
     return read_latest(spark, f"{out}/stats").select("Country", "Month", "n", "TempMean", "TempStd")
 
 
