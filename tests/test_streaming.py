@@ -142,7 +142,9 @@ def test_moments_merge_matches_direct(spark):
     assert got["y"] == (1, 5.0, 0.0) and got["z"][0] == 2 and got["z"][2] == pytest.approx(2.0)
 
 
-@pytest.mark.parametrize("job", ["arrivals_by_day", "stream_group_stats"])
+@pytest.mark.parametrize(
+    "job", ["arrivals_by_day", "stream_group_stats", "stream_watermark_stats", "stream_clean_readings", "stream_dedupe_readings"]
+)
 def test_a_table_of_several_files_streams_like_one_file(spark, raw, data_dir, scratch, job):
     raw.repartition(3).write.parquet(table_path(scratch, "city_readings"))
     got, expected = (getattr(jobs, job)(spark, folder) for folder in (scratch, data_dir))

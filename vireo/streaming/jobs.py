@@ -19,7 +19,6 @@ from vireo.sources import READINGS_SCHEMA, read_latest, read_readings, read_slic
 from vireo.sources.sinks import path_exists
 from vireo.streaming import tables
 
-READINGS_FILES = "city_readings.parquet"
 GROUP = ["Country", "Month"]
 
 
@@ -86,7 +85,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table produced by streaming the stored readings through the cleaner."""
     out = scratch_path(spark, "stream-clean")
-    run_clean_readings(spark, data_dir, out, f"{out}/_checkpoint", glob=READINGS_FILES)
+    run_clean_readings(spark, stored_readings(data_dir), out, f"{out}/_checkpoint")
     schema = cleaning.with_day_of_year(spark.createDataFrame([], READINGS_SCHEMA)).schema
     return read_batches(spark, f"{out}/clean", schema).select(*schema.names)
 
@@ -198,7 +197,7 @@ def run_dedupe_readings(
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings streamed through the city-day de-duplicator."""
     out = scratch_path(spark, "stream-dedupe")
-    run_dedupe_readings(spark, data_dir, f"{out}/kept", f"{out}/_checkpoint", glob=READINGS_FILES)
+    run_dedupe_readings(spark, stored_readings(data_dir), f"{out}/kept", f"{out}/_checkpoint")
     schema = T.StructType([READINGS_SCHEMA[c] for c in DEDUPE_COLUMNS])
     return read_batches(spark, f"{out}/kept", schema).select(*DEDUPE_COLUMNS)
 
@@ -294,7 +293,7 @@ def run_watermark_stats(
 def stream_watermark_stats(spark: SparkSession, data_dir: str, allowance_days: int = 7) -> DataFrame:
     """Monthly country statistics emitted as each month closes over the stored readings stream."""
     out = scratch_path(spark, "stream-watermark")
-    run_watermark_stats(spark, data_dir, f"{out}/closed", f"{out}/_checkpoint", glob=READINGS_FILES, allowance_days=allowance_days)
+    run_watermark_stats(spark, stored_readings(data_dir), f"{out}/closed", f"{out}/_checkpoint", allowance_days=allowance_days)
     return spark.read.parquet(f"{out}/closed").select(*WATERMARK_COLUMNS)
 
 
