@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from vireo.operators import neighbors
+from vireo.session import cut_lineage
 
 
 def points(spark, rows, partitions=4):
@@ -154,3 +155,18 @@ def test_approximate_lists_are_close(spark):
         else:
             assert d[-1] <= 2 * exp[q][-1][0] + 1e-12
     assert perfect >= 0.99 * len(got)
+
+
+def test_means_store_no_neighbour_lists(spark, monkeypatch):
+    stored = {}
+
+    def counting(df, name="stage"):
+        table = cut_lineage(df, name)
+        stored[name] = table.count()
+        return table
+
+    monkeypatch.setattr(neighbors, "cut_lineage", counting)
+    rows = [(i, float(i % 30), float(i // 30), i % 7) for i in range(600)]
+    df = spark.createDataFrame(rows, "sale_id long, lat double, long double, grade long")
+    assert neighbors.neighbor_means(df, df, ["grade"]).count() == 600
+    assert max(stored.values()) < 2 * 600

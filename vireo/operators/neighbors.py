@@ -216,7 +216,8 @@ def _visits(points: DataFrame, candidates: DataFrame, regions: Broadcast, k: int
         )
 
     schema = "home long, home_shard long, qx double, qy double, weight long, reach double, gap double, region long, shard long"
-    return points.groupBy(*_CELL).cogroup(candidates.groupBy(*_CELL)).applyInArrow(search, schema)
+    places = candidates.select("cx", "cy", *_CELL)
+    return points.groupBy(*_CELL).cogroup(places.groupBy(*_CELL)).applyInArrow(search, schema)
 
 
 def _without_slight_visits(visits: DataFrame, rows: float) -> DataFrame:
@@ -242,9 +243,9 @@ def neighborhoods(
     """Deal points and candidates out into cells that can each be searched on their own.
 
     ``points`` has distinct ``qx``, ``qy`` and ``weight``, the rows at that
-    point; ``candidates`` has ``cid``, ``cx`` and ``cy``. Both come back with
-    ``region`` and ``shard``, the candidates once for each cell whose points
-    may need them: the k nearest of every point are in its cell.
+    point; ``candidates`` has ``cid``, ``cx``, ``cy`` and any other columns. Both
+    come back with ``region`` and ``shard``, the candidates once for each cell whose
+    points may need them: the k nearest of every point are in its cell.
     """
     regions = candidates.sparkSession.sparkContext.broadcast(_regions(points, candidates, k))
 
@@ -266,6 +267,7 @@ def neighborhoods(
     )
     points, own = cut_lineage(points, "points"), cut_lineage(own, "candidates")
     visits = _visits(points, own, regions, k)
+    columns = candidates.columns
     if approx_share > 0:
         visits = _without_slight_visits(visits, approx_share * (points.agg(F.sum("weight")).first()[0] or 0))
 
@@ -279,9 +281,10 @@ def neighborhoods(
             query, candidate = query[near], candidate[near]
             found.append(np.unique(np.stack((home[query], shard[query], candidate), axis=1), axis=0))
         home, shard, at = np.unique(np.concatenate(found), axis=0).T if found else np.zeros((3, 0), dtype=np.int64)
-        return _table(cid=cid[at], cx=cx[at], cy=cy[at], region=home, shard=shard)
+        found = right.select(columns).take(pa.array(at))
+        return found.append_column("region", pa.array(home)).append_column("shard", pa.array(shard))
 
-    schema = "cid long, cx double, cy double, region long, shard long"
+    schema = own.select(*columns, *_CELL).schema
     more = visits.groupBy(*_CELL).cogroup(own.groupBy(*_CELL)).applyInArrow(search, schema).distinct()
     return points, own.unionByName(more)
 
@@ -295,10 +298,18 @@ def _flat(c: str, name: str) -> Column:
     return (F.col(c).cast("double") + F.lit(0.0)).alias(name)
 
 
-def lowest_ids(df: DataFrame, k: int, candidate_id: str, x: str, y: str) -> DataFrame:
-    """``cid``, ``cx``, ``cy`` of the k rows with the lowest ids at each point; no other can be chosen."""
+def lowest_ids(df: DataFrame, k: int, candidate_id: str, x: str, y: str, values: Sequence[str] = ()) -> DataFrame:
+    """``cid``, ``cx``, ``cy`` of the k rows with the lowest ids at each point; no other can be chosen.
+
+    Columns named in ``values`` come along as numbers, as ``value_<name>``.
+    """
     at_point = Window.partitionBy("cx", "cy").orderBy("cid")
-    rows = _points(df, x, y).select(F.col(candidate_id).cast("long").alias("cid"), _flat(x, "cx"), _flat(y, "cy"))
+    rows = _points(df, x, y).select(
+        F.col(candidate_id).cast("long").alias("cid"),
+        _flat(x, "cx"),
+        _flat(y, "cy"),
+        *(F.col(v).cast("double").alias(f"value_{v}") for v in values),
+    )
     return rows.withColumn("n", F.row_number().over(at_point)).where(F.col("n") <= k).drop("n")
 
 
@@ -365,6 +376,45 @@ def knn_join(
     return rows.join(lists, ["_qx", "_qy"]).select(query_id, "rank", "neighbor_id", "distance")
 
 
+def _point_means(
+    queries: DataFrame, candidates: DataFrame, values: Sequence[str], k: int, candidate_id: str, x: str, y: str
+) -> DataFrame:
+    """For every distinct query point, what its k nearest candidates have in ``values``.
+
+    Output: ``_qx``, ``_qy``, ``max_distance``, and for each value its mean over
+    those neighbours that have one, ``mean_<name>``, and how many do,
+    ``known_<name>``. Lists of neighbours never leave the task that finds them.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    points = cut_lineage(distinct_points(queries, x, y), "knn-points")
+    lowest = cut_lineage(lowest_ids(candidates, k, candidate_id, x, y, values), "knn-candidates")
+    points, members = neighborhoods(points, lowest, k)
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("cid")
+        qx, qy = _columns(left, "qx", "qy")
+        columns = [right.column(f"value_{v}") for v in values]
+        known = [column.is_valid().to_numpy() for column in columns]
+        numbers = [column.fill_null(0.0).to_numpy() for column in columns]
+        found = [[np.zeros(0)] for _ in range(1 + 2 * len(values))]
+        for _, candidate, distance in nearest(qx, qy, *_columns(right, "cx", "cy"), k):
+            near = candidate.reshape(-1, k)
+            found[0].append(distance.reshape(-1, k)[:, -1])
+            for i, (has, number) in enumerate(zip(known, numbers)):
+                count = has[near].sum(axis=1)
+                found[1 + 2 * i].append(number[near].sum(axis=1) / np.maximum(count, 1))
+                found[2 + 2 * i].append(count)
+        farthest, *rest = (np.concatenate(part) for part in found)
+        out = {"_qx": qx, "_qy": qy, "max_distance": farthest}
+        for v, mean, count in zip(values, rest[::2], rest[1::2]):
+            out |= {f"mean_{v}": pa.array(mean, mask=count == 0), f"known_{v}": count.astype(np.int64)}
+        return _table(**out)
+
+    schema = "_qx double, _qy double, max_distance double" + "".join(f", `mean_{v}` double, `known_{v}` long" for v in values)
+    return cut_lineage(points.groupBy(*_CELL).cogroup(members.groupBy(*_CELL)).applyInArrow(search, schema), "knn-means")
+
+
 def neighbor_means(
     queries: DataFrame,
     candidates: DataFrame,
@@ -382,17 +432,9 @@ def neighbor_means(
     coordinates. Means are computed once per distinct point and joined back,
     so every query row is kept exactly once.
     """
-    lists = knn_lists(queries, candidates, k, candidate_id, x, y)
-    values = candidates.select(F.col(candidate_id).alias("neighbor_id"), *features)
-    per_point = (
-        lists.join(values, "neighbor_id")
-        .groupBy("_qx", "_qy")
-        .agg(
-            *[
-                F.when(F.count(f) == F.count(F.lit(1)), F.avg(F.col(f).cast("double"))).alias(f"{f}{suffix}")
-                for f in features
-            ]
-        )
+    means = _point_means(queries, candidates, features, k, candidate_id, x, y)
+    per_point = means.select(
+        "_qx", "_qy", *[F.when(F.col(f"known_{f}") == k, F.col(f"mean_{f}")).alias(f"{f}{suffix}") for f in features]
     )
     keyed = queries.withColumns({"_qx": _flat(x, "_qx"), "_qy": _flat(y, "_qy")})
     return keyed.join(per_point, ["_qx", "_qy"], "left").drop("_qx", "_qy")
@@ -409,13 +451,8 @@ def neighbor_summary(
     y: str = "long",
 ) -> DataFrame:
     """Per query row: mean of ``value`` over its k nearest candidates and the k-th distance."""
-    lists = knn_lists(queries, candidates, k, candidate_id, x, y)
-    values = candidates.select(F.col(candidate_id).alias("neighbor_id"), F.col(value).cast("double").alias("_v"))
-    per_point = (
-        lists.join(values, "neighbor_id")
-        .groupBy("_qx", "_qy")
-        .agg(F.avg("_v").alias("mean_value"), F.max("distance").alias("max_distance"))
-    )
+    means = _point_means(queries, candidates, [value], k, candidate_id, x, y)
+    per_point = means.select("_qx", "_qy", F.col(f"mean_{value}").alias("mean_value"), "max_distance")
     rows = _points(queries, x, y).select(
         query_id, _flat(x, "_qx"), _flat(y, "_qy")
     )
