@@ -9,8 +9,9 @@ import string
 import numpy as np
 
 from tests.llm.rows import ODD_TEXTS, documents, edited, prose
-from vireo.llm import blocks
+from vireo.llm import blocks, ngram_join
 from vireo.llm.ngram_join import InvertedLists, linked_groups, near_duplicates, one_of_each, similar_documents
+from vireo.session import cut_lineage
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -110,3 +111,21 @@ def test_empty_table(spark):
 def test_whole_table(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(map(tuple, similar_documents(spark, data_dir).collect())) == expected([tuple(r) for r in rows])
+
+
+def test_whole_sets_are_stored_only_for_documents_that_meet(spark, monkeypatch):
+    stored = []
+
+    def keeping(df, name):
+        stored.append(cut_lineage(df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(blocks, "cut_lineage", keeping)
+    monkeypatch.setattr(ngram_join, "cut_lineage", keeping)
+    rng = random.Random(9)
+    letters = string.ascii_lowercase
+    texts = [" ".join("".join(rng.choices(letters, k=8)) for _ in range(600)) for _ in range(300)]
+    texts.append(texts[0] + " more")
+    # The filter has fewer bits than there are shingles, so all of them seem to repeat.
+    assert near_duplicates(documents(spark, texts), log2_bits=16).where("component_id <> doc_id").count() == 1
+    assert sum(table.where("body is not null").count() for table in stored if "body" in table.columns) < 30

@@ -6,7 +6,8 @@ time. How sets are compared is up to the caller.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vireo.llm.components import connected_components
+from vireo.llm.repeats import maybe_repeated, repeat_filter
+from vireo.llm.textscan import text_bytes
 from vireo.session import cut_lineage
 
 #: Items of the sets that one task holds for a search; larger blocks are cut into pairs of shards.
@@ -24,6 +27,16 @@ BLOCK_ITEMS = 2_000_000
 Link = Callable[[list[pa.Buffer], np.ndarray], np.ndarray]
 
 
+def set_key(items: np.ndarray) -> bytes:
+    """The key of a set, given its sorted items."""
+    return hashlib.blake2b(items, digest_size=16).digest()
+
+
+def _key_hashes(keys: pa.Array) -> np.ndarray:
+    """The first half of each key as a number."""
+    return text_bytes(keys)[0].view(np.uint64)[::2]
+
+
 def _links(table: pa.Table, link: Link) -> pa.Table:
     keys = table.column("set_key").to_pylist()
     pairs = []
@@ -52,7 +65,7 @@ def _search(members: DataFrame, sets: DataFrame, link: Link) -> DataFrame:
         .select("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "component")
     )
     return (
-        cells.join(sets.where("body is not null").select("set_key", "body"), "set_key")
+        cells.join(sets.select("set_key", "body"), "set_key")
         .dropDuplicates(["set_key", "block", "i", "j"])
         .groupBy("block", "i", "j")
         .applyInArrow(lambda table: _links(table, link), "a binary, b binary")
@@ -63,28 +76,67 @@ def block_members(sets: DataFrame) -> DataFrame:
     """The blocks of each set: ``block``, ``set_key`` and ``n_items``.
 
     ``sets`` has ``set_key``, ``n_items`` and ``shared``, the keys to look up,
-    which may be null in all but one row of a set. A block is named by its
-    smallest member, and keys that lead to the same one share a block.
+    which may be null in all but one row of a set. A block is named by one of
+    its members, and keys that lead to the same one share a block.
     """
-    postings = sets.select("set_key", "n_items", F.explode("shared").alias("key"))
+    # There may be a fifth as many postings as words, so they hold nothing but two numbers.
+    sets = sets.where("shared is not null").withColumn("set", F.xxhash64("set_key"))
+    postings = sets.select("set", F.explode("shared").alias("key"))
     blocks = (
         postings.groupBy("key")
-        .agg(F.min("set_key").alias("block"), F.max("set_key").alias("last"))
+        .agg(F.min("set").alias("block"), F.max("set").alias("last"))
         .where("block <> last")
         .drop("last")
     )
     # Dealt out on their own, the small sides of joins let Spark split a very
     # common key or a very large group over several tasks.
-    return cut_lineage(
-        postings.join(blocks.hint("rebalance"), "key").select("block", "set_key", "n_items").distinct(), "members"
-    )
+    found = postings.join(blocks.hint("rebalance"), "key").select("block", "set").distinct()
+    named = sets.select("set", "set_key", "n_items").distinct()
+    return cut_lineage(found.join(named, "set").select("block", "set_key", "n_items"), "members")
+
+
+def member_bodies(
+    docs: DataFrame,
+    members: DataFrame,
+    sets: Callable[[pa.Array], Iterator[np.ndarray]],
+    bodies: Callable[[list[np.ndarray]], list[bytes]],
+    log2_bits: int,
+) -> DataFrame:
+    """``set_key`` and ``body`` of the sets that are in a block.
+
+    Most keys of most sets only seem to repeat. Whole sets are stored just for
+    those that do share one, so ``text`` is read once more: ``sets`` gives the
+    set of each text, and ``bodies`` what is compared. A few other sets may
+    come along.
+    """
+    # Few enough for a smaller filter; 16 bits are the least it can have.
+    bits = max(16, log2_bits - 3)
+    meeting = repeat_filter(members.select("set_key"), lambda batch: iter([_key_hashes(batch.column(0))]), bits, (1,))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
+        for batch in batches:
+            found = {}
+            for items in sets(batch.column(0)):
+                key = set_key(items)
+                # A task sends a set once, however many copies it reads.
+                if len(items) and key not in sent and maybe_repeated(meeting.value, _key_hashes(pa.array([key])))[0]:
+                    sent.add(key)
+                    found[key] = items
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(found)), pa.array(bodies(list(found.values())), pa.binary())], ["set_key", "body"]
+                )
+
+    stored = cut_lineage(docs.select("text").mapInArrow(compared, "set_key binary, body binary"), "sets")
+    meeting.destroy()
+    return stored
 
 
 def set_components(members: DataFrame, sets: DataFrame, link: Link) -> DataFrame:
     """Connect similar sets: ``node`` and ``component`` for each set that has a link.
 
-    ``sets`` has ``set_key`` and ``body``, what ``link`` compares; it may be
-    null in all but one row of a set. Each set is first searched in one block
+    ``sets`` has ``set_key`` and ``body``, what ``link`` compares. Each set is first searched in one block
     only; that connects most groups, and blocks whose members are all
     connected need no more searching.
     """

@@ -15,7 +15,6 @@ Shingles are compared as 64-bit hashes.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -27,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.blocks import block_members, documents_with_components, set_components
+from vireo.llm.blocks import block_members, documents_with_components, member_bodies, set_components, set_key
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
 from vireo.llm.segments import unused_name
 from vireo.llm.textscan import Words, mix, powers, runs, slices, window_hashes
@@ -197,7 +196,7 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
         for batch in batches:
-            sizes, keys, shared, bodies = [], [], [], []
+            sizes, keys, shared = [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 again = shingles[maybe_repeated(seen.value, shingles)]
                 once = len(shingles) - len(again)
@@ -206,35 +205,32 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
                 common = maybe_repeated(seen.value, again, 1)
                 again = np.concatenate((again[~common], again[common]))
                 look_up = again[: max(0, first - once)]
-                key = hashlib.blake2b(shingles, digest_size=16).digest() if len(look_up) else None
+                key = set_key(shingles) if len(look_up) else None
                 keys.append(key)
                 # A task sends a set once, however many copies it reads.
                 new = key is not None and key not in sent
                 sent.add(key)
                 shared.append(look_up.view(np.int64) if new else None)
-                bodies.append(shingles.tobytes() if new else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.array(shared, pa.list_(pa.int64())),
-                    pa.array(bodies, pa.binary()),
                     batch.column(2),
                 ],
-                ["doc_id", "n_items", "set_key", "shared", "body", "text_key"],
+                ["doc_id", "n_items", "set_key", "shared", "text_key"],
             )
 
     described = cut_lineage(
-        texts.mapInArrow(
-            describe, "doc_id long, n_items long, set_key binary, shared array<long>, body binary, text_key long"
-        ),
+        texts.mapInArrow(describe, "doc_id long, n_items long, set_key binary, shared array<long>, text_key long"),
         "shingles",
     )
     seen.destroy()
     # Equal sets are one from here on; only different ones are compared.
-    sets = described.where("set_key is not null")
-    component = set_components(block_members(sets), sets, _link)
+    members = block_members(described.where("set_key is not null"))
+    bodies = member_bodies(docs, members, shingle_sets, lambda sets: [s.tobytes() for s in sets], log2_bits)
+    component = set_components(members, bodies, _link)
     return documents_with_components(described, component).withColumnRenamed("n_items", "n_shingles")
 
 

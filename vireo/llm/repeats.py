@@ -55,17 +55,18 @@ def _packed(hashes: list[np.ndarray], log2_bits: int) -> pa.RecordBatch:
 
 
 def _merge(batches: Iterator[pa.RecordBatch], times: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    most = max(times)
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, offsets in zip(batch.column(0).to_pylist(), batch.column(1)):
             at, new = np.unique(np.frombuffer(offsets.as_buffer(), dtype=np.uint16), return_counts=True)
             count = counts.setdefault(block, np.zeros(_BLOCK, dtype=np.uint8))
-            count[at] = np.minimum(count[at] + new, most)
+            count[at] = np.minimum(count[at] + new, 255)
 
     # Packed one by one: a task of a small input holds the counts of all blocks.
     def packed(count: np.ndarray, number: int) -> bytes:
-        often = count >= times[number]
+        # Where many hashes share a position, more of them are needed to stand out.
+        usual = count.mean() if number else 0
+        often = count >= min(255, times[number] + int(usual + usual**0.5))
         return np.packbits(often.reshape(-1, _COARSE).any(axis=1) if number else often, bitorder="little").tobytes()
 
     for number in range(len(times)):
@@ -84,8 +85,10 @@ def repeat_filter(
 ) -> Broadcast:
     """Build a filter for each of ``times`` over every hash that ``hashes`` yields for the batches of ``rows``.
 
-    A filter reports what may occur at least so many times, up to 255. Those
-    after the first have an eighth of its size.
+    The first filter reports what may occur at least so many times, up to 255.
+    Those after it have an eighth of its size and are for telling frequent
+    hashes from others: with more hashes than bits they ask for more, so that
+    chance does not make everything frequent.
     """
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,6 @@ one of ten million.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.blocks import block_members, documents_with_components, set_components
+from vireo.llm.blocks import block_members, documents_with_components, member_bodies, set_components, set_key
 from vireo.llm.ngram_join import shingle_sets
 from vireo.llm.repeats import LOG2_BITS, maybe_repeated, repeat_filter
 from vireo.llm.textscan import mix, text_bytes
@@ -153,13 +152,8 @@ def _link(bodies: list[pa.Buffer], known: np.ndarray) -> np.ndarray:
     return similar_groups(sketches, [np.frombuffer(body, dtype=np.uint64, offset=_REGISTERS) for body in bodies], known)
 
 
-def _set_key(shingles: np.ndarray) -> bytes:
-    return hashlib.blake2b(shingles, digest_size=16).digest()
-
-
-def _key_hashes(keys: pa.Array) -> np.ndarray:
-    """The first half of each key as a number."""
-    return text_bytes(keys)[0].view(np.uint64)[::2]
+def _bodies(sets: list[np.ndarray]) -> list[bytes]:
+    return [sketch.tobytes() + s.tobytes() for sketch, s in zip(registers(sets), sets)]
 
 
 def _sketched(column: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
@@ -205,7 +199,7 @@ def sketched_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFram
                 keys, shared = [None] * len(sets), [None] * len(sets)
                 for at, i in enumerate(n for n, s in enumerate(sets) if len(s)):
                     if again[at].any():
-                        keys[i] = _set_key(sets[i])
+                        keys[i] = set_key(sets[i])
                         # A task sends a set once, however many copies it reads.
                         if keys[i] not in sent:
                             sent.add(keys[i])
@@ -229,26 +223,8 @@ def sketched_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFram
         "sketches",
     )
     seen.destroy()
-    # The bands of many sets only seem to repeat. Whole sets are shuffled just
-    # for those that do share one, which are few enough for a smaller filter.
     members = block_members(described.where("set_key is not null"))
-    meeting = repeat_filter(members.select("set_key"), lambda batch: iter([_key_hashes(batch.column(0))]), log2_bits - 3, (1,))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = set()
-        for batch in batches:
-            sets = {}
-            for shingles in shingle_sets(batch.column(0), SHINGLE_WORDS):
-                key = _set_key(shingles)
-                if len(shingles) and key not in sent and maybe_repeated(meeting.value, _key_hashes(pa.array([key])))[0]:
-                    sent.add(key)
-                    sets[key] = shingles
-            if sets:
-                bodies = [sketch.tobytes() + s.tobytes() for sketch, s in zip(registers(list(sets.values())), sets.values())]
-                yield pa.RecordBatch.from_arrays([pa.array(list(sets)), pa.array(bodies, pa.binary())], ["set_key", "body"])
-
-    bodies = cut_lineage(docs.select("text").mapInArrow(compared, "set_key binary, body binary"), "sets")
-    meeting.destroy()
+    bodies = member_bodies(docs, members, lambda texts: shingle_sets(texts, SHINGLE_WORDS), _bodies, log2_bits)
     component = set_components(members, bodies, _link)
     return documents_with_components(described, component).withColumnRenamed("n_items", "n_shingles")
 
