@@ -10,7 +10,16 @@ import numpy as np
 
 from tests.llm.rows import ODD_TEXTS, documents, edited, prose
 from vireo.llm import blocks, ngram_join
-from vireo.llm.ngram_join import InvertedLists, linked_groups, near_duplicates, one_of_each, similar_documents
+from vireo.llm.ngram_join import (
+    FURTHER,
+    InvertedLists,
+    least_overlap,
+    least_shared,
+    linked_groups,
+    near_duplicates,
+    one_of_each,
+    similar_documents,
+)
 from vireo.session import cut_lineage
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -129,3 +138,26 @@ def test_whole_sets_are_stored_only_for_documents_that_meet(spark, monkeypatch):
     # The filter has fewer bits than there are shingles, so all of them seem to repeat.
     assert near_duplicates(documents(spark, texts), log2_bits=16).where("component_id <> doc_id").count() == 1
     assert sum(table.where("body is not null").count() for table in stored if "body" in table.columns) < 30
+
+
+def test_partners_share_as_many_looked_up_shingles_as_required():
+    rng = np.random.default_rng(11)
+    for size in [1, 2, 4, 5, 20, 64, 300, 1000]:
+        for other in range(-(-size * 75 // 100), size + 1, max(1, size // 40)):
+            common = -(-75 * (size + other) // 175)
+            if common > other:
+                continue
+            pool = rng.permutation(size + other - common)
+            # The order of lookups is that of the numbers; both sets hold the first ``common`` of the pool.
+            a, b = np.sort(pool[:size]), np.sort(np.concatenate([pool[:common], pool[size:]]))
+            looked_up = [s[: len(s) - least_overlap(len(s)) + 1 + len(s) // FURTHER] for s in (a, b)]
+            assert len(np.intersect1d(*looked_up)) >= max(least_shared(len(a)), least_shared(len(b)))
+
+
+def test_documents_that_share_a_passage_do_not_meet(spark):
+    sets = spark.createDataFrame(
+        [(b"a", 9, 2, [1, 2, 3]), (b"b", 9, 2, [1, 2, 4]), (b"c", 9, 2, [3, 5, 6])],
+        "set_key binary, n_items long, least long, shared array<long>",
+    )
+    assert {bytes(r.set_key) for r in blocks.block_members(sets).collect()} == {b"a", b"b"}
+    assert {bytes(r.set_key) for r in blocks.block_members(sets.drop("least")).collect()} == {b"a", b"b", b"c"}

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vireo.llm.components import connected_components
@@ -77,8 +77,11 @@ def block_members(sets: DataFrame) -> DataFrame:
 
     ``sets`` has ``set_key``, ``n_items`` and ``shared``, the keys to look up,
     which may be null in all but one row of a set. A block is named by one of
-    its members, and keys that lead to the same one share a block.
+    its members, and keys that lead to the same one share a block. Sets of which
+    fewer than ``least`` keys lead to others, 1 if there is no such column, are in no block.
     """
+    if "least" not in sets.columns:
+        sets = sets.withColumn("least", F.lit(1))
     # There may be a fifth as many postings as words, so they hold nothing but two numbers.
     sets = sets.where("shared is not null").withColumn("set", F.xxhash64("set_key"))
     postings = sets.select("set", F.explode("shared").alias("key"))
@@ -90,9 +93,10 @@ def block_members(sets: DataFrame) -> DataFrame:
     )
     # Dealt out on their own, the small sides of joins let Spark split a very
     # common key or a very large group over several tasks.
-    found = postings.join(blocks.hint("rebalance"), "key").select("block", "set").distinct()
-    named = sets.select("set", "set_key", "n_items").distinct()
-    return cut_lineage(found.join(named, "set").select("block", "set_key", "n_items"), "members")
+    found = postings.join(blocks.hint("rebalance"), "key").groupBy("block", "set").agg(F.count(F.lit(1)).alias("keys"))
+    found = found.withColumn("keys", F.sum("keys").over(Window.partitionBy("set")))
+    named = sets.select("set", "set_key", "n_items", "least").distinct()
+    return cut_lineage(found.join(named, "set").where("keys >= least").select("block", "set_key", "n_items"), "members")
 
 
 def member_bodies(

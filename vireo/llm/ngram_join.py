@@ -2,7 +2,9 @@
 
 Two documents link when their sets of 5-word shingles have a Jaccard
 similarity of 0.75 or more. A linked pair shares at least one of the first
-quarter of each set, in any order that holds for all documents. The order here
+quarter of each set, in any order that holds for all documents, and one more for
+every further shingle looked at. So a sixteenth more are looked up, and documents
+that share fewer with all others together are left alone. The order here
 puts shingles that occur once first, so a document without a near copy has
 nothing to look up, and common ones last, so documents that only share a
 well-known passage seldom meet. Documents that do share such a shingle meet in a block,
@@ -40,6 +42,9 @@ MIN_PERCENT = 75
 #: Shingles that occur so many times are looked up last.
 COMMON_TIMES = 5
 
+#: One in so many shingles is looked up beyond the first quarter.
+FURTHER = 16
+
 #: Weight of a long list's binary search against a step of the heap.
 _PROBE_WEIGHT = 0.01
 
@@ -70,6 +75,14 @@ def least_overlap(size: int, percent: int = MIN_PERCENT) -> int:
     return -(-size * percent // 100)
 
 
+def least_shared(size: int) -> int:
+    """Shingles that a set of ``size`` shares with any partner among those that both look up.
+
+    A smaller partner looks up fewer, so this counts with the smallest.
+    """
+    return 1 + least_overlap(size) // FURTHER
+
+
 class InvertedLists:
     """For each shingle of a block, the list of the documents that have it, in order of their sizes.
 
@@ -200,12 +213,12 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
             for shingles in shingle_sets(batch.column(1)):
                 again = shingles[maybe_repeated(seen.value, shingles)]
                 once = len(shingles) - len(again)
-                first = len(shingles) - least_overlap(len(shingles)) + 1 if len(shingles) else 0
+                first = len(shingles) - least_overlap(len(shingles)) + 1 + len(shingles) // FURTHER
                 sizes.append(len(shingles))
                 common = maybe_repeated(seen.value, again, 1)
                 again = np.concatenate((again[~common], again[common]))
                 look_up = again[: max(0, first - once)]
-                key = set_key(shingles) if len(look_up) else None
+                key = set_key(shingles) if len(look_up) >= least_shared(len(shingles)) else None
                 keys.append(key)
                 # A task sends a set once, however many copies it reads.
                 new = key is not None and key not in sent
@@ -216,14 +229,15 @@ def near_duplicates(docs: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
+                    pa.array(map(least_shared, sizes), pa.int64()),
                     pa.array(shared, pa.list_(pa.int64())),
                     batch.column(2),
                 ],
-                ["doc_id", "n_items", "set_key", "shared", "text_key"],
+                ["doc_id", "n_items", "set_key", "least", "shared", "text_key"],
             )
 
     described = cut_lineage(
-        texts.mapInArrow(describe, "doc_id long, n_items long, set_key binary, shared array<long>, text_key long"),
+        texts.mapInArrow(describe, "doc_id long, n_items long, set_key binary, least long, shared array<long>, text_key long"),
         "shingles",
     )
     seen.destroy()
