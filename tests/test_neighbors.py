@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vireo.operators import neighbors
 from vireo.session import cut_lineage
@@ -170,3 +171,13 @@ def test_means_store_no_neighbour_lists(spark, monkeypatch):
     df = spark.createDataFrame(rows, "sale_id long, lat double, long double, grade long")
     assert neighbors.neighbor_means(df, df, ["grade"]).count() == 600
     assert max(stored.values()) < 2 * 600
+
+
+def test_cells_are_searched_by_tasks_numbered_by_their_work(spark):
+    places = spark.range(20_000).select(
+        F.col("id").alias("cid"), F.rand(1).alias("cx"), F.rand(2).alias("cy")
+    ).localCheckpoint()
+    points = places.select(F.col("cx").alias("qx"), F.col("cy").alias("qy"), F.lit(1).cast("long").alias("weight"))
+    found = [neighbors.neighborhoods(points, places, k)[2] for k in (15, 300)]
+    # Sixteen regions of about 1,250 candidates; eight larger ones for long lists, with more work in each.
+    assert found == [2, 6]

@@ -91,3 +91,22 @@ def test_global_position_is_gapless_with_a_hot_key(spark):
     assert pos == list(range(1, 3001))
     first_null = min(r["position"] for r in out if r["k"] is None)
     assert first_null == 2001
+
+
+def test_leading_keys_equal_md5_for_every_length():
+    texts = [b"", b":0", b":-17", b":7000000001", b":" + b"9" * 40]
+    keys = ranking.LeadingKeys(texts)
+    for seed in (b"", b"42", b"42:10:0", b"42:100:9", b"s" * 60):
+        assert keys.of(seed).tolist() == [int.from_bytes(hashlib.md5(seed + text).digest()[:8], "big") for text in texts]
+    assert ranking.LeadingKeys([]).of(b"42").tolist() == []
+
+
+def test_many_draws_over_few_ids_are_dealt_out_to_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_KEYS", 1000)
+    ids = spark.range(500).coalesce(1)
+    assert ranking.spread(ids, 500, 10).rdd.getNumPartitions() == 5
+    assert ranking.spread(ids, 500, 1).rdd.getNumPartitions() == 1
+    draws = [(str(n), 30.0) for n in range(10)]
+    for (seed, _), cut in zip(draws, ranking.find_cuts(ids, "id", draws)):
+        order = sorted((hashlib.md5(f"{seed}:{i}".encode()).digest(), i) for i in range(500))
+        assert (cut.digest, cut.row_id) == order[149]
