@@ -181,3 +181,9 @@ def test_cells_are_searched_by_tasks_numbered_by_their_work(spark):
     found = [neighbors.neighborhoods(points, places, k)[2] for k in (15, 300)]
     # Sixteen regions of about 1,250 candidates; eight larger ones for long lists, with more work in each.
     assert found == [2, 6]
+
+
+def test_points_are_never_copied_whole_to_every_task(spark):
+    df = cut_lineage(points(spark, [(i, i * 0.5, i * 0.25, 1.0) for i in range(40)]))
+    plan = neighbors.neighbor_means(df, df, ["grade"], 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

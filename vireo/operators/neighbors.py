@@ -395,7 +395,7 @@ def knn_join(
     rows = _points(queries, x, y).select(
         F.col(query_id), _flat(x, "_qx"), _flat(y, "_qy")
     )
-    return rows.join(lists, ["_qx", "_qy"]).select(query_id, "rank", "neighbor_id", "distance")
+    return rows.join(lists.hint("merge"), ["_qx", "_qy"]).select(query_id, "rank", "neighbor_id", "distance")
 
 
 def _point_means(
@@ -458,8 +458,9 @@ def neighbor_means(
     per_point = means.select(
         "_qx", "_qy", *[F.when(F.col(f"known_{f}") == k, F.col(f"mean_{f}")).alias(f"{f}{suffix}") for f in features]
     )
+    # There may be as many points as rows: a broadcast copy of them would fill the memory of every executor.
     keyed = queries.withColumns({"_qx": _flat(x, "_qx"), "_qy": _flat(y, "_qy")})
-    return keyed.join(per_point, ["_qx", "_qy"], "left").drop("_qx", "_qy")
+    return keyed.join(per_point.hint("merge"), ["_qx", "_qy"], "left").drop("_qx", "_qy")
 
 
 def neighbor_summary(
@@ -478,4 +479,4 @@ def neighbor_summary(
     rows = _points(queries, x, y).select(
         query_id, _flat(x, "_qx"), _flat(y, "_qy")
     )
-    return rows.join(per_point, ["_qx", "_qy"]).select(query_id, "mean_value", "max_distance")
+    return rows.join(per_point.hint("merge"), ["_qx", "_qy"]).select(query_id, "mean_value", "max_distance")
