@@ -52,3 +52,11 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (c, ra, rb)
             else:
                 assert x == y or str(x) == str(y), (c, ra, rb)
+
+
+def sums_before_shuffle(df) -> bool:
+    """Whether a task sums up rows by key before a shuffle, which holds every key it meets in memory."""
+    steps = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [i for i, step in enumerate(steps) if "Exchange" in step]
+    assert shuffles
+    return any("Aggregate" in step for step in steps[shuffles[0] :])

@@ -90,11 +90,13 @@ def read_slices(spark: SparkSession, path: str, schema: T.StructType, only: Coll
 
 
 def write_slices(df: DataFrame, path: str, slices: Collection[int]) -> None:
-    """Replace ``slices`` of a sliced table by the rows of ``df``, whose column ``slice`` says where each belongs."""
+    """Replace ``slices`` of a sliced table by the rows of ``df``, whose column ``slice`` says where each belongs.
+
+    Rows are stored where they are: each partition of ``df`` writes a file for every slice it has rows of.
+    """
     spark = df.sparkSession
     latest = latest_version(spark, f"{path}/slices")
     merge = 0 if latest is None else latest + 1
-    # Rebalanced, small slices share a task and a large one is split over several.
-    df.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(f"{path}/rows/merge={merge}")
+    df.write.mode("overwrite").partitionBy("slice").parquet(f"{path}/rows/merge={merge}")
     live = _live_slices(spark, path) | dict.fromkeys(slices, merge)
     write_version(spark.createDataFrame(sorted(live.items()), "slice int, merge int").coalesce(1), f"{path}/slices")

@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 
 from vireo.sources.sinks import latest_version, read_latest, read_slices, write_slices, write_version
 
+#: Rows that one task merges into a sliced table.
+TASK_ROWS = 500_000
+
 
 def month_number(date: str) -> Column:
     """Calendar months counted through the years, for slicing a table by month."""
     return F.year(date) * 12 + F.month(date)
 
 
+def _rows_by_slice(df: DataFrame) -> dict[int, int]:
+    """How many rows each slice has; one entry per slice, so few."""
+    return {r["slice"]: r["count"] for r in df.groupBy("slice").count().collect()}
+
+
 def upsert_latest(
     spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str], part: Column
 ) -> None:
@@ -29,17 +37,23 @@ def upsert_latest(
     ``part``, an integer that follows from the keys, says in which slice a row
     lies. Only the slices that the batch touches are read and written.
     """
+    schema = batch.schema
     batch = batch.withColumn("slice", part)
-    touched = {r["slice"] for r in batch.select("slice").distinct().collect()}
-    if not touched:
+    arrived = _rows_by_slice(batch)
+    if not arrived:
         return
-    schema = batch.drop("slice").schema
-    rows = read_slices(spark, path, schema, touched).withColumn("slice", part).unionByName(batch)
+    stored = read_slices(spark, path, schema, arrived).withColumn("slice", part)
+    held = {s: n + arrived[s] for s, n in _rows_by_slice(stored).items()}
+    sizes = list((arrived | held).values())
+    # Dealt out by slice, rows are merged and stored by the same task; only a very large slice takes several.
+    shards = -(-max(sizes) // TASK_ROWS)
+    rows = stored.unionByName(batch).withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards)))
+    rows = rows.repartition(-(-sum(sizes) // TASK_ROWS), "slice", "shard")
     others = [c for c in schema.names if c not in keys]
-    best = rows.groupBy(*keys, "slice").agg(
+    best = rows.groupBy("slice", "shard", *keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order])).alias("_row")
     )
-    write_slices(best.select(*keys, "slice", *[F.col(f"_row.{c}").alias(c) for c in others]), path, touched)
+    write_slices(best.select(*keys, "slice", *[F.col(f"_row.{c}").alias(c) for c in others]), path, arrived)
 
 
 def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str]) -> int:
