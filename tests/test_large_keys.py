@@ -7,12 +7,17 @@ import datetime as dt
 from pyspark.sql import Row
 
 from tests.compare import sums_before_shuffle
+from vireo.plans import readings
 from vireo.sources import read_slices
 from vireo.streaming import tables
 
 DAY = dt.date(2020, 1, 31)
 
 
+def test_resent_readings_are_dealt_out_by_day_first(spark, data_dir):
+    assert not sums_before_shuffle(readings.resent_readings(spark, data_dir))
+
+
 def test_merged_rows_are_dealt_out_by_slice_first(spark, scratch, monkeypatch):
     stored = []
     monkeypatch.setattr(tables, "write_slices", lambda df, path, slices: stored.append(df))

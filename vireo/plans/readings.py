@@ -16,6 +16,9 @@ from vireo.sources import read_readings, table_path, write_partitioned, write_ta
 HOME_COUNTRY = "Tamaris"
 READINGS = "city_readings"
 
+#: Readings that one task compares with their copies.
+TASK_READINGS = 500_000
+
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings table with its declared schema."""
@@ -204,6 +207,8 @@ def approx_distinct_cities(spark: SparkSession, data_dir: str, rsd: float = 0.01
 def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-days reported more than once, with how their copies differ."""
     rows = readings(spark, data_dir).where(F.col("Date").isNotNull())
+    # Most city-days have one reading, so summing up before the shuffle would only fill the memory of the tasks.
+    rows = rows.repartition(max(1, -(-rows.count() // TASK_READINGS)), "Country", "City", "Date")
     grouped = rows.groupBy("Country", "City", "Date").agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.min("reading_id").alias("first_reading_id"),
