@@ -187,3 +187,24 @@ def test_points_are_never_copied_whole_to_every_task(spark):
     df = cut_lineage(points(spark, [(i, i * 0.5, i * 0.25, 1.0) for i in range(40)]))
     plan = neighbors.neighbor_means(df, df, ["grade"], 3)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("steps", [7, 100_000])
+def test_nearest_of_many_points_equals_brute_force(steps):
+    rng = np.random.default_rng(5)
+    # On a coarse grid most distances are equal, so the order of candidates decides.
+    (qx, qy), (cx, cy) = (np.round(rng.random((2, n)) * steps) / steps for n in (400, 900))
+    query, candidate, distance = (np.concatenate(part) for part in zip(*neighbors.nearest(qx, qy, cx, cy, 15)))
+    away = np.sqrt((qx[:, None] - cx) ** 2 + (qy[:, None] - cy) ** 2)
+    expected = np.argsort(away, axis=1, kind="stable")[:, :15]
+    assert np.array_equal(query, np.repeat(np.arange(400), 15))
+    assert np.array_equal(candidate.reshape(-1, 15), expected)
+    assert np.array_equal(distance.reshape(-1, 15), np.take_along_axis(away, expected, axis=1))
+
+
+def test_points_close_together_search_few_candidates():
+    cx, cy = np.random.default_rng(6).random((2, 10_000))
+    x, y = 0.5 + np.arange(5) / 1000, np.full(5, 0.5)
+    near = neighbors._in_reach(x, y, cx, cy, 15)
+    assert len(near) < 200
+    assert set(near) >= set(np.concatenate([candidate for _, candidate, _ in neighbors.nearest(x, y, cx, cy, 15)]))

@@ -48,6 +48,9 @@ _SAMPLED = 32
 #: Distances that a search holds at once.
 _DISTANCES = 1 << 21
 
+#: Points close together that look for their neighbours among the same candidates.
+_GROUP = 24
+
 #: Cells of the usual size that one task searches, and most tasks.
 TASK_CELLS = 8
 MAX_TASKS = 2_000
@@ -164,6 +167,28 @@ def _regions(points: DataFrame, candidates: DataFrame, k: int) -> Regions:
     return Regions(axis, place, number, boxes, np.maximum(1, -(-queries // TASK_POINTS)))
 
 
+def _close_together(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    """Positions of the points in groups of neighbours: strips along one axis, cut along the other."""
+    groups = -(-len(x) // _GROUP)
+    strip = np.empty(len(x), dtype=np.int64)
+    strip[np.argsort(x)] = np.arange(len(x)) * math.ceil(math.sqrt(groups)) // len(x)
+    return np.array_split(np.lexsort((y, strip)), groups)
+
+
+def _in_reach(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray, k: int) -> np.ndarray:
+    """Positions of all candidates that may be among the k nearest of any of these points.
+
+    With k candidates within r of a centre, a point h away from it has k within
+    r + h, and those are within r + 2 h of the centre.
+    """
+    mx, my = x[len(x) // 2], y[len(y) // 2]
+    h = np.sqrt((x - mx) ** 2 + (y - my) ** 2).max()
+    dx, dy = cx - mx, cy - my
+    away = np.sqrt(dx * dx + dy * dy)
+    # Rounding must not hide a candidate at exactly that distance.
+    return np.flatnonzero(away <= (np.partition(away, k - 1)[k - 1] + 2 * h) * (1 + 1e-9) + 1e-150)
+
+
 def nearest(
     qx: np.ndarray, qy: np.ndarray, cx: np.ndarray, cy: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -173,17 +198,26 @@ def nearest(
     candidate's position, which also decides between equal distances.
     """
     k = min(k, len(cx))
-    step = max(1, _DISTANCES // max(1, len(cx)))
+    step = max(_GROUP, _DISTANCES // max(1, k))
     for i in range(0, len(qx) if k else 0, step):
-        dx, dy = qx[i : i + step, None] - cx, qy[i : i + step, None] - cy
-        away = np.sqrt(dx * dx + dy * dy)
-        limit = np.partition(away, k - 1, axis=1)[:, k - 1]
-        query, candidate = np.nonzero(away <= limit[:, None])
-        distance = away[query, candidate]
-        order = np.lexsort((candidate, distance, query))
-        first = np.searchsorted(query, np.arange(len(limit)))
-        order = order[np.arange(len(order)) - first[query] < k]
-        yield query[order] + i, candidate[order], distance[order]
+        x, y = qx[i : i + step], qy[i : i + step]
+        candidate, distance = np.empty((len(x), k), dtype=np.int64), np.empty((len(x), k))
+        for group in _close_together(x, y):
+            near = _in_reach(x[group], y[group], cx, cy, k)
+            dx, dy = x[group, None] - cx[near], y[group, None] - cy[near]
+            away = np.sqrt(dx * dx + dy * dy)
+            limit = np.partition(away, k - 1, axis=1)[:, k - 1 : k]
+            chosen = away <= limit
+            if np.count_nonzero(chosen) > k * len(group):
+                # Of candidates at the same limit the first ones are taken.
+                last = away == limit
+                room = k - np.count_nonzero(away < limit, axis=1)
+                chosen &= ~last | (np.cumsum(last, axis=1) <= room[:, None])
+            at = np.nonzero(chosen)[1].reshape(-1, k)
+            away = away[chosen].reshape(-1, k)
+            order = np.argsort(away, axis=1, kind="stable")
+            candidate[group], distance[group] = near[np.take_along_axis(at, order, axis=1)], np.take_along_axis(away, order, axis=1)
+        yield np.repeat(np.arange(len(x)), k) + i, candidate.ravel(), distance.ravel()
 
 
 def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
