@@ -110,6 +110,35 @@ def test_short_neighbour_lists_are_searched_again(spark, data_dir, monkeypatch):
     assert curve[12, 3]["loss"] == pytest.approx(single["loss"], rel=1e-6)
 
 
+def test_only_houses_with_short_lists_are_searched_again(spark, monkeypatch):
+    """Of 14 listed houses a sample of half of them mostly has five, but not always."""
+    rng = np.random.default_rng(3)
+    # Made-up houses.
+    places = rng.uniform(0, 1, (300, 2))
+    rows = [(i, i, float(rng.integers(100, 900)), *(float(v) for v in (*place, *rng.integers(1, 9, len(S.ATTRIBUTES) - 2)))) for i, place in enumerate(places)]
+    names = ["lat", "long", *(a for a in S.ATTRIBUTES if a not in ("lat", "long"))]
+    df = spark.createDataFrame(rows, ["id", "sale_id", "price", *names])
+    cuts = E.ranking.find_cuts(df, "sale_id", [("a", 50), ("b", 50)])
+    houses = E.houses_of_settings(E.drawn_by(df, "sale_id", ["a", "b"], cuts), 2)
+    searched = []
+    search = E.neighbors.neighborhoods
+
+    def counted(points, *rest):
+        searched.append(points.count())
+        return search(points, *rest)
+
+    monkeypatch.setattr(E.neighbors, "neighborhoods", counted)
+    models = []
+    for lists in (14, 300):
+        monkeypatch.setattr(E, "_listed", lambda pct, k: lists)
+        models.append({r["setting"]: r for r in E.fit_settings(houses, [50, 50], k=5).collect()})
+    assert searched[0] == searched[-1] > 250
+    assert 0 < searched[1] < 100
+    for i in range(2):
+        assert models[0][i]["n_rows"] == models[1][i]["n_rows"] == 150
+        assert np.allclose(models[0][i]["coefficients"], models[1][i]["coefficients"], rtol=1e-6)
+
+
 def test_trial_summary_matches_numpy(spark, data_dir, monkeypatch):
     rows = [(10, t, 5, 5, 5, float(loss), var) for t, (loss, var) in enumerate([(4, 1.0), (8, None), (6, 3.0)])]
     rows += [(20, 0, 5, 5, 5, None, None), (30, 0, 5, 5, 5, 7.0, 2.0)]
